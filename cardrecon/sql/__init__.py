@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return, one ``.sql`` file per report.
+
+Each file reads the tables as views named after them.  The test suite runs these in DuckDB
+and compares them with the Spark results.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Map of report name to its reference SQL text."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
