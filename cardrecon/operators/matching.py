@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.config import CREDIT_PAYOUT, CREDIT_SALE, DEBIT_PAYOUT, DEBIT_SALE
-from cardrecon.functions.codes import blank_to_null, is_valid_unique, strip_zeros, trimmed
+from cardrecon.functions.codes import is_valid_unique, strip_zeros, trimmed
 
 MODES = {
     # mode: (guard on U, guard on A)
@@ -75,7 +75,7 @@ def payout_match_keys(payouts: DataFrame, mode: str) -> DataFrame:
             .withColumn("_m_kind", F.when(F.col("kind").isin(CREDIT_PAYOUT, DEBIT_PAYOUT), F.col("kind")))
             .withColumn("_m_tag", tag)
             .withColumn("_m_key", F.when(F.col("_m_tag") == "U", strip_zeros("unique_no"))
-                        .when(F.col("_m_tag") == "A", blank_to_null("auth_code")))
+                        .when(F.col("_m_tag") == "A", trimmed("auth_code")))
             .withColumn("_m_date", F.when(F.col("_m_tag") == "U", _guarded_date(guard_u, F.col("sale_date")))
                         .otherwise(_guarded_date(guard_a, F.col("sale_date"))))
             .withColumn("_m_amount", F.when(F.col("_m_tag") == "U",
@@ -92,7 +92,7 @@ def sale_match_keys(sales: DataFrame, mode: str, columns=SALE_COLUMNS, prefix: s
     u = F.struct(F.lit("U").alias("tag"), strip_zeros("unique_no").alias("key"),
                  _guarded_date(guard_u, F.col("sale_date")).alias("date"),
                  _guarded_amount(guard_u, is_debit, F.col("amount_minor")).alias("amount"))
-    a = F.struct(F.lit("A").alias("tag"), blank_to_null("auth_code").alias("key"),
+    a = F.struct(F.lit("A").alias("tag"), trimmed("auth_code").alias("key"),
                  _guarded_date(guard_a, F.col("sale_date")).alias("date"),
                  _guarded_amount(guard_a, is_debit, F.col("amount_minor")).alias("amount"))
     present = [c for c in columns if c in sales.columns]
