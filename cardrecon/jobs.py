@@ -528,3 +528,43 @@ def monthly_merchant_payouts(spark, folder) -> DataFrame:
 def payout_lag_percentiles(spark, folder) -> DataFrame:
     """Approximate sale-to-first-payout delay percentiles per merchant and card kind."""
     return audits.payout_lag_percentiles(_t(spark, folder).payout_history)
+
+
+# --- Streaming -------------------------------------------------------------------------------
+
+def _fresh_store(spark, job: str):
+    """A new store (and stream checkpoint) under the session's checkpoint folder."""
+    import uuid
+
+    from cardrecon.session import checkpoint_dir
+    from cardrecon.store import TableStore
+
+    root = f"{checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    return TableStore(spark, f"{root}/store"), f"{root}/stream"
+
+
+def ingest_stream(spark, folder) -> DataFrame:
+    """Per-file outcome of streaming the landing files into a fresh store, each file once."""
+    from cardrecon.streaming.jobs import feed_rows_stream, ingest_stream as run
+
+    t = _t(spark, folder)
+    store, ckpt = _fresh_store(spark, "ingest-stream")
+    store.commit("seed", replaces={"file_log": t.file_log, "card_sales": t.card_sales, "payouts": t.payouts})
+    run(feed_rows_stream(spark, folder, glob="feed_files.parquet"), store, ckpt, LOAD_AS_OF)
+    return store.read("load_report").select(*ingest.REPORT_COLUMNS)
+
+
+def reconcile_stream(spark, folder) -> DataFrame:
+    """Per-sale outcome of running the post-load follow-up incrementally over the staged sales."""
+    from cardrecon.streaming.jobs import reconcile_stream as run
+
+    t = _t(spark, folder)
+    store, ckpt = _fresh_store(spark, "reconcile-stream")
+    attempts = t.coupon_attempts
+    store.commit("seed", replaces={"coupon_attempts": attempts, "attempts_at_start": attempts,
+                                   "erp_payments": t.erp_payments, "payers": t.payers})
+    sales_schema = t.card_sales.schema
+    stream = (spark.readStream.schema(sales_schema).option("pathGlobFilter", "card_sales.parquet")
+              .option("maxFilesPerTrigger", 1).parquet(folder))
+    run(stream, store, ckpt)
+    return store.read("reconcile_log").select("sale_id", "status", "coupon", "payer_id", "customer_name")

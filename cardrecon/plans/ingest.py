@@ -17,12 +17,19 @@ MSG_UNREADABLE = "unreadable gzip body"
 MSG_TOO_SHORT = "fewer than 3 non-blank lines"
 
 
-def _classified(files: DataFrame, file_log: DataFrame) -> DataFrame:
-    """Considered files with logical name, kind, skip flag and, when not skipped, error message."""
+def _classified(files: DataFrame, file_log: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Considered files with logical name, kind and skip flag.
+
+    A file is skipped when its logical name was loaded successfully, or when another file
+    with that logical name (in this batch, or ``seen`` earlier) was modified before it.
+    """
     feed = (files.filter(is_feed_name())
             .withColumn("logical_name", logical_name()).withColumn("kind", kind_from_name()))
     logged = (file_log.filter(F.col("state") == "PROCESADO").select(F.col("file_name").alias("_logged")).distinct())
-    first = feed.groupBy(F.col("logical_name").alias("_ln")).agg(
+    names = feed.select("logical_name", "modified_at", "file_name")
+    if seen is not None:
+        names = names.unionByName(seen.select("logical_name", "modified_at", "file_name"))
+    first = names.groupBy(F.col("logical_name").alias("_ln")).agg(
         F.min(F.struct("modified_at", "file_name")).alias("_first"))
     feed = (feed.join(logged, F.col("logical_name") == F.col("_logged"), "left")
             .join(first, F.col("logical_name") == F.col("_ln"), "left")
@@ -56,13 +63,13 @@ def parsed_by_kind(lines: DataFrame, with_bad_flag: bool = True) -> dict:
                            with_bad_flag=with_bad_flag) for k in FEED_KINDS}
 
 
-def plan_load(files: DataFrame, file_log: DataFrame):
+def plan_load(files: DataFrame, file_log: DataFrame, seen: DataFrame | None = None):
     """Classify the files and parse the loadable ones.
 
     Returns ``(report, parsed)`` where ``report`` has one row per considered file and
     ``parsed`` maps each kind to its parsed detail lines (with ``bad_date``).
     """
-    classified = _with_framing(_classified(files, file_log))
+    classified = _with_framing(_classified(files, file_log, seen))
     lines = _detail_lines(classified)
     parsed = parsed_by_kind(lines)
     bad = None
@@ -84,3 +91,112 @@ def ingest_report(files: DataFrame, file_log: DataFrame) -> DataFrame:
     return plan_load(files, file_log)[0]
 
 
+
+
+SALE_STAGE_COLUMNS = [("sale_id", "long"), ("kind", "string"), ("sale_date", "date"), ("pay_date", "date"),
+                      ("merchant_id", "long"), ("amount_minor", "long"), ("installments", "int"),
+                      ("unique_no", "string"), ("auth_code", "string"), ("status", "string"),
+                      ("status_at", "timestamp"), ("cost_center", "string"), ("customer_name", "string"),
+                      ("file_name", "string"), ("loaded_at", "timestamp")]
+PAYOUT_STAGE_COLUMNS = [("settlement_id", "long"), ("kind", "string"), ("merchant_id", "long"),
+                        ("parent_merchant_id", "long"), ("process_date", "string"), ("sale_date", "date"),
+                        ("pay_date", "date"), ("amount_minor", "long"), ("unique_no", "string"),
+                        ("auth_code", "string"), ("installment_no", "int"), ("installments", "int"),
+                        ("retention_code", "string"), ("file_name", "string"), ("loaded_at", "timestamp")]
+LOG_COLUMNS = [("log_id", "long"), ("file_name", "string"), ("kind", "string"), ("state", "string"),
+               ("error", "string"), ("rows_loaded", "long"), ("loaded_at", "timestamp")]
+
+
+def _conform(df: DataFrame, columns) -> DataFrame:
+    """Select ``columns`` in order, casting, with NULL for columns the input lacks."""
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns])
+
+
+def _file_offsets(report: DataFrame, kinds) -> DataFrame:
+    """Per processed file of ``kinds``: the running count of rows before it (files in name order).
+
+    One row per file, so the window runs over the file list only, never over lines.
+    """
+    from pyspark.sql import Window
+
+    files = report.filter((F.col("outcome") == "processed") & F.col("kind").isin(*kinds)) \
+        .select("file_name", "logical_name", "rows_loaded")
+    w = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    return files.withColumn("_offset", F.coalesce(F.sum("rows_loaded").over(w), F.lit(0)))
+
+
+def _staged(parsed: dict, report: DataFrame, kinds, id_col: str, base_id: DataFrame, loaded_at) -> DataFrame:
+    offsets = F.broadcast(_file_offsets(report, kinds).withColumnRenamed("file_name", "_of"))
+    out = None
+    for k in kinds:
+        part = parsed[k].drop("bad_date").withColumn("kind", F.lit(k))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    out = out.join(offsets, F.col("file_name") == F.col("_of"))
+    out = out.withColumn("_one", F.lit(1)).join(F.broadcast(base_id.withColumn("_one", F.lit(1))), "_one")
+    ts = F.lit(loaded_at).cast("timestamp")
+    return (out.withColumn(id_col, F.col("_base") + F.col("_offset") + F.col("line_no") - 1)
+            .withColumn("file_name", F.col("logical_name"))
+            .withColumn("loaded_at", ts).withColumn("status_at", ts))
+
+
+def _max_id(df: DataFrame, col: str) -> DataFrame:
+    return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long").alias("_base"))
+
+
+def load_changes(files: DataFrame, file_log: DataFrame, sales: DataFrame, payouts: DataFrame, loaded_at,
+                 seen: DataFrame | None = None):
+    """Everything a load writes, as DataFrames.
+
+    Returns a dict with ``report`` (per-file outcome), ``sales`` and ``payouts`` (rows to
+    stage, sales as PENDIENTE), ``file_log`` (one entry per processed or failed file) and
+    ``quarantine`` (failed files and lines with a bad date, with a reason).  ``sales`` and
+    ``payouts`` are the current staged tables, used for new ids.
+    """
+    report, parsed = plan_load(files, file_log, seen)
+    staged_sales = _staged(parsed, report, ("CCN", "CDN"), "sale_id", _max_id(sales, "sale_id"), loaded_at)
+    staged_sales = _conform(staged_sales.withColumn("status", F.lit("PENDIENTE")), SALE_STAGE_COLUMNS)
+    staged_payouts = _staged(parsed, report, ("LCN", "LDN"), "settlement_id", _max_id(payouts, "settlement_id"),
+                             loaded_at)
+    staged_payouts = _conform(staged_payouts, PAYOUT_STAGE_COLUMNS)
+    logged = report.filter(F.col("outcome").isin("processed", "error"))
+    from pyspark.sql import Window
+
+    base = _max_id(file_log, "log_id")
+    log = (logged.withColumn("_n", F.row_number().over(Window.orderBy("file_name")))
+           .withColumn("_one", F.lit(1)).join(F.broadcast(base.withColumn("_one", F.lit(1))), "_one")
+           .select((F.col("_base") + F.col("_n")).alias("log_id"), F.col("logical_name").alias("file_name"), "kind",
+                   F.when(F.col("outcome") == "processed", F.lit("PROCESADO")).otherwise(F.lit("ERROR")).alias("state"),
+                   F.col("message").alias("error"),
+                   F.when(F.col("outcome") == "processed", F.col("rows_loaded")).alias("rows_loaded"),
+                   F.lit(loaded_at).cast("timestamp").alias("loaded_at")))
+    log = _conform(log, LOG_COLUMNS)
+    bad_lines = None
+    for k, df in parsed.items():
+        part = df.filter(F.col("bad_date")).select("file_name", "line_no", F.lit(f"{k} line with an impossible date")
+                                                   .alias("reason"))
+        bad_lines = part if bad_lines is None else bad_lines.unionByName(part)
+    failed = report.filter(F.col("outcome") == "error").select("file_name", F.lit(None).cast("int").alias("line_no"),
+                                                                F.col("message").alias("reason"))
+    quarantine = failed.unionByName(bad_lines).withColumn("quarantined_at", F.lit(loaded_at).cast("timestamp"))
+    return {"report": report, "sales": staged_sales, "payouts": staged_payouts, "file_log": log,
+            "quarantine": quarantine}
+
+
+def load_files(store, files: DataFrame, loaded_at, batch_id: str, seen_table: str | None = None) -> DataFrame:
+    """Load landing files into a :class:`cardrecon.store.TableStore` in one commit and return the report.
+
+    The store must hold ``card_sales``, ``payouts`` and ``file_log``.  A batch id already
+    committed is skipped; a file already logged as processed is skipped, so reruns load
+    nothing new.  The report (and, with ``seen_table``, the files seen) is committed too.
+    """
+    from cardrecon.session import reliable_checkpoint
+
+    seen = store.read(seen_table) if seen_table and seen_table in store.tables() else None
+    ch = load_changes(files, store.read("file_log"), store.read("card_sales"), store.read("payouts"), loaded_at, seen)
+    report = reliable_checkpoint(ch["report"])
+    appends = {"card_sales": ch["sales"], "payouts": ch["payouts"], "file_log": ch["file_log"],
+               "quarantine": ch["quarantine"], "load_report": report}
+    if seen_table:
+        appends[seen_table] = files.select("file_name", logical_name().alias("logical_name"), "modified_at")
+    store.commit(batch_id, appends=appends)
+    return report

@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
