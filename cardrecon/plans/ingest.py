@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardrecon.config import FEED_KINDS
 from cardrecon.functions.files import is_feed_name, kind_from_name, logical_name
-from cardrecon.sources.feeds import parse_lines
-from cardrecon.sources.landing import framed_files
+from cardrecon.sources.feeds import bad_date_any_kind, parse_lines
+from cardrecon.sources.landing import decoded_text, nonblank_lines
 
 REPORT_COLUMNS = ["file_name", "logical_name", "kind", "outcome", "rows_loaded", "rows_bad", "message"]
 
@@ -38,52 +38,58 @@ def _classified(files: DataFrame, file_log: DataFrame, seen: DataFrame | None =
     return feed
 
 
-def _with_framing(feed: DataFrame) -> DataFrame:
-    framed = framed_files(feed.filter(~F.col("_skip")).select("file_name", "body"))
-    framed = framed.select(F.col("file_name").alias("_f"), "lines", "n_lines")
-    out = feed.join(framed, F.col("file_name") == F.col("_f"), "left").drop("_f")
+def _framed_report_rows(files: DataFrame, file_log: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """One row per considered file with outcome, message, its non-blank ``lines`` and counts.
+
+    Each file row is decoded, split and checked once; bad-date lines are counted with array
+    functions inside the row, so the report needs no explode and no join back.  Skipped
+    files are not decoded.
+    """
+    feed = _classified(files, file_log, seen)
+    feed = feed.withColumn("body", F.when(~F.col("_skip"), F.col("body")))
+    framed = decoded_text(feed).drop("body")
+    framed = framed.withColumn("lines", nonblank_lines()).withColumn("n_lines", F.size("lines")).drop("text")
     error = (F.when(~F.col("kind").isin(*FEED_KINDS) | F.col("kind").isNull(), F.lit(MSG_UNKNOWN_KIND))
              .when(F.col("lines").isNull(), F.lit(MSG_UNREADABLE))
              .when(F.col("n_lines") < 3, F.lit(MSG_TOO_SHORT)))
-    return (out.withColumn("message", F.when(~F.col("_skip"), error))
-            .withColumn("outcome", F.when(F.col("_skip"), F.lit("skipped"))
-                        .when(F.col("message").isNotNull(), F.lit("error")).otherwise(F.lit("processed"))))
-
-
-def _detail_lines(files: DataFrame) -> DataFrame:
-    processed = files.filter(F.col("outcome") == "processed")
+    framed = (framed.withColumn("message", F.when(~F.col("_skip"), error))
+              .withColumn("outcome", F.when(F.col("_skip"), F.lit("skipped"))
+                          .when(F.col("message").isNotNull(), F.lit("error")).otherwise(F.lit("processed"))))
+    processed = F.col("outcome") == "processed"
+    detail = F.slice("lines", 2, F.col("n_lines") - 2)
+    bad = F.size(F.filter(detail, lambda x: bad_date_any_kind(F.col("kind"), x)))
+    return (framed
+            .withColumn("rows_loaded", F.when(processed, F.col("n_lines") - 2).otherwise(F.lit(0)).cast("long"))
+            .withColumn("rows_bad", F.when(processed, bad).otherwise(F.lit(0)).cast("long")))
+
+
+def _detail_lines(framed: DataFrame) -> DataFrame:
+    processed = framed.filter(F.col("outcome") == "processed")
     ex = processed.select("file_name", "kind", "n_lines", F.posexplode("lines").alias("_pos", "text"))
     return (ex.filter((F.col("_pos") > 0) & (F.col("_pos") < F.col("n_lines") - 1))
             .select("file_name", "kind", (F.col("_pos") + 1).cast("int").alias("line_no"), "text"))
 
 
-def parsed_by_kind(lines: DataFrame, with_bad_flag: bool = True) -> dict:
-    """Parse the detail lines of each kind with its layout."""
-    return {k: parse_lines(lines.filter(F.col("kind") == k), k, keep=("file_name", "line_no"),
-                           with_bad_flag=with_bad_flag) for k in FEED_KINDS}
+def parsed_by_kind(lines: DataFrame) -> dict:
+    """Parse the detail lines of each kind with its layout (keeping file_name, line_no, bad_date)."""
+    return {k: parse_lines(lines.filter(F.col("kind") == k), k, keep=("file_name", "line_no", "bad_date"))
+            for k in FEED_KINDS}
 
 
-def plan_load(files: DataFrame, file_log: DataFrame, seen: DataFrame | None = None):
-    """Classify the files and parse the loadable ones.
+def plan_load(files: DataFrame, file_log: DataFrame, seen: DataFrame | None = None, materialize=None):
+    """Classify the files and cut their detail lines.
 
-    Returns ``(report, parsed)`` where ``report`` has one row per considered file and
-    ``parsed`` maps each kind to its parsed detail lines (with ``bad_date``).
+    Returns ``(report, lines)``: ``report`` has one row per considered file; ``lines`` holds
+    the detail lines of processed files (file_name, kind, line_no, text, bad_date).
+    ``materialize`` (e.g. a reliable checkpoint) may store the decoded files once so that
+    the report and every table written from the lines reuse them.
     """
-    classified = _with_framing(_classified(files, file_log, seen))
-    lines = _detail_lines(classified)
-    parsed = parsed_by_kind(lines)
-    bad = None
-    for k, df in parsed.items():
-        part = df.groupBy("file_name").agg(F.count(F.when(F.col("bad_date"), 1)).alias("_bad"))
-        bad = part if bad is None else bad.unionByName(part)
-    bad = bad.select(F.col("file_name").alias("_bf"), "_bad")
-    report = (classified.join(bad, F.col("file_name") == F.col("_bf"), "left")
-              .withColumn("rows_loaded", F.when(F.col("outcome") == "processed", F.col("n_lines") - 2)
-                          .otherwise(F.lit(0)).cast("long"))
-              .withColumn("rows_bad", F.when(F.col("outcome") == "processed", F.coalesce(F.col("_bad"), F.lit(0)))
-                          .otherwise(F.lit(0)).cast("long"))
-              .select(*REPORT_COLUMNS))
-    return report, parsed
+    framed = _framed_report_rows(files, file_log, seen)
+    if materialize is not None:
+        framed = materialize(framed)
+    report = framed.select(*REPORT_COLUMNS)
+    lines = _detail_lines(framed).withColumn("bad_date", bad_date_any_kind())
+    return report, lines
 
 
 def ingest_report(files: DataFrame, file_log: DataFrame) -> DataFrame:
@@ -152,7 +158,10 @@ def load_changes(files: DataFrame, file_log: DataFrame, sales: DataFrame, payout
     ``quarantine`` (failed files and lines with a bad date, with a reason).  ``sales`` and
     ``payouts`` are the current staged tables, used for new ids.
     """
-    report, parsed = plan_load(files, file_log, seen)
+    from cardrecon.session import reliable_checkpoint
+
+    report, lines = plan_load(files, file_log, seen, materialize=reliable_checkpoint)
+    parsed = parsed_by_kind(lines)
     staged_sales = _staged(parsed, report, ("CCN", "CDN"), "sale_id", _max_id(sales, "sale_id"), loaded_at)
     staged_sales = _conform(staged_sales.withColumn("status", F.lit("PENDIENTE")), SALE_STAGE_COLUMNS)
     staged_payouts = _staged(parsed, report, ("LCN", "LDN"), "settlement_id", _max_id(payouts, "settlement_id"),
@@ -189,11 +198,9 @@ def load_files(store, files: DataFrame, loaded_at, batch_id: str, seen_table: st
     committed is skipped; a file already logged as processed is skipped, so reruns load
     nothing new.  The report (and, with ``seen_table``, the files seen) is committed too.
     """
-    from cardrecon.session import reliable_checkpoint
-
     seen = store.read(seen_table) if seen_table and seen_table in store.tables() else None
     ch = load_changes(files, store.read("file_log"), store.read("card_sales"), store.read("payouts"), loaded_at, seen)
-    report = reliable_checkpoint(ch["report"])
+    report = ch["report"]
     appends = {"card_sales": ch["sales"], "payouts": ch["payouts"], "file_log": ch["file_log"],
                "quarantine": ch["quarantine"], "load_report": report}
     if seen_table:

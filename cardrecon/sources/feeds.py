@@ -27,6 +27,29 @@ def _typed(raw: Column, typ: str) -> Column:
     raise ValueError(typ)
 
 
+def bad_date_expr(kind: str, text) -> Column:
+    """True when a date field of the ``kind`` layout is non-blank but not a valid date.
+
+    ``text`` may be a column name or a Column (such as a lambda variable over an array).
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    bad = F.lit(False)
+    for _, pos, width, typ in LAYOUTS[kind]:
+        if typ.startswith("date:"):
+            raw = _raw_field(t, pos, width)
+            bad = bad | (raw.isNotNull() & _typed(raw, typ).isNull())
+    return bad
+
+
+def bad_date_any_kind(kind="kind", text="text") -> Column:
+    """:func:`bad_date_expr` chosen by each line's kind, so every kind is checked in one pass."""
+    k = F.col(kind) if isinstance(kind, str) else kind
+    out = F.lit(False)
+    for name in LAYOUTS:
+        out = F.when(k == name, bad_date_expr(name, text)).otherwise(out)
+    return out
+
+
 def parse_lines(lines: DataFrame, kind: str, text: str = "text", keep=("file_name", "line_no"),
                 with_bad_flag: bool = False) -> DataFrame:
     """One typed row per detail line of a feed kind.
