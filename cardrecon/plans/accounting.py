@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrecon.config import (CREDIT_PAYOUT, CREDIT_SALE, DEBIT_PAYOUT, DEFAULT_EXCLUDED_MERCHANTS, Accounts,
@@ -56,30 +56,18 @@ def daily_postings(payouts: DataFrame, sales: DataFrame, merchants: DataFrame, d
                    excluded=DEFAULT_EXCLUDED_MERCHANTS, accounts: Accounts = Accounts()) -> DataFrame:
     """Postings for one pay date: units per card kind, document class and merchant.
 
-    ``merchant_total`` is additive per merchant; ``group_total`` repeats the class total on
-    every merchant row except for ZA and ZB, which post per merchant.  Only dedupe groups
-    that hold a line paid on ``day`` can qualify, so the history is first narrowed to those
-    groups with a null-safe semi-join before matching.
+    The day's payout lines are matched (fallback guarded) and deduplicated to one line per
+    unique number, auth code and sale date (and amount for debit), preferring a missing
+    document type.  ``merchant_total`` is additive per merchant; ``group_total`` repeats the
+    class total on every merchant row except for ZA and ZB, which post per merchant.  Only the
+    day's lines are read from the history, so the work follows the day, not the archive.
     """
     keep = (F.col("kind") == CREDIT_PAYOUT) | ((F.col("kind") == DEBIT_PAYOUT) & not_excluded("merchant_id", excluded))
-    p = payouts.filter(keep)
-    amount_key = F.when(F.col("kind") == DEBIT_PAYOUT, F.col("amount_minor"))
-    keyed = p.withColumn("_ak", amount_key)
-    day_keys = (keyed.filter(F.col("pay_date") == F.lit(day))
-                .select(*[F.col(c).alias(f"_d_{c}") for c in ("kind", "unique_no", "auth_code", "sale_date", "_ak")])
-                .distinct())
-    cond = None
-    for c in ("kind", "unique_no", "auth_code", "sale_date", "_ak"):
-        term = F.col(c).eqNullSafe(F.col(f"_d_{c}"))
-        cond = term if cond is None else cond & term
-    candidates = keyed.join(day_keys, cond, "left_semi").drop("_ak")
-    chosen = dedupe_matches(candidates, sales, payload=("settlement_id", "pay_date", "amount_minor", "merchant_id"))
-    chosen = chosen.filter(F.col("pay_date") == F.lit(day))
+    day_lines = payouts.filter(keep & (F.col("pay_date") == F.lit(day)))
+    chosen = dedupe_matches(day_lines, sales, payload=("settlement_id", "amount_minor", "merchant_id"))
     chosen = chosen.withColumn("doc_class", doc_class(F.col("kind"), F.col("doc_type")))
     per_merchant = chosen.groupBy("kind", "doc_class", "merchant_id").agg(
         F.coalesce(F.sum(units("amount_minor")), F.lit(0)).cast("long").alias("merchant_total"))
-    from pyspark.sql import Window
-
     class_total = F.sum("merchant_total").over(Window.partitionBy("kind", "doc_class"))
     per_merchant = per_merchant.withColumn(
         "group_total", F.when(F.col("doc_class").isin("ZA", "ZB"), F.col("merchant_total"))
