@@ -102,11 +102,10 @@ def reprocess_coupons(store, corrections: DataFrame, batch_id: str | None = None
     outcome = reliable_checkpoint(reconciliation.reprocess_coupons(corrections, store.read("erp_payments")))
     ok = outcome.filter("success")
     if not ok.isEmpty():
-        base = attempts.agg(F.coalesce(F.max("attempt_id"), F.lit(0)).alias("_base"))
+        base = lifecycle.max_value(attempts, "attempt_id")
         sale_dates = sales.select(F.col("sale_id").alias("_s"), F.col("sale_date"), F.col("kind"))
         new = (ok.join(sale_dates, F.col("sale_id") == F.col("_s"), "left")
-               .withColumn("_one", F.lit(1)).join(F.broadcast(base.withColumn("_one", F.lit(1))), "_one")
-               .select((F.col("_base") + F.col("sale_id")).alias("attempt_id"), "sale_id", "coupon",
+               .select((F.lit(base) + F.col("sale_id")).alias("attempt_id"), "sale_id", "coupon",
                        strip_zeros("coupon").alias("coupon_clean"), "sale_date",
                        F.lit("CAJA").alias("coupon_source"), F.lit(REPROCESSED).alias("state"),
                        F.lit(None).cast("string").alias("payer_id"), F.lit(None).cast("string").alias("response")))

@@ -131,22 +131,21 @@ def _file_offsets(report: DataFrame, kinds) -> DataFrame:
     return files.withColumn("_offset", F.coalesce(F.sum("rows_loaded").over(w), F.lit(0)))
 
 
-def _staged(parsed: dict, report: DataFrame, kinds, id_col: str, base_id: DataFrame, loaded_at) -> DataFrame:
+def _staged(parsed: dict, report: DataFrame, kinds, id_col: str, base_id: int, loaded_at) -> DataFrame:
     offsets = F.broadcast(_file_offsets(report, kinds).withColumnRenamed("file_name", "_of"))
     out = None
     for k in kinds:
         part = parsed[k].drop("bad_date").withColumn("kind", F.lit(k))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     out = out.join(offsets, F.col("file_name") == F.col("_of"))
-    out = out.withColumn("_one", F.lit(1)).join(F.broadcast(base_id.withColumn("_one", F.lit(1))), "_one")
     ts = F.lit(loaded_at).cast("timestamp")
-    return (out.withColumn(id_col, F.col("_base") + F.col("_offset") + F.col("line_no") - 1)
+    return (out.withColumn(id_col, F.lit(base_id) + F.col("_offset") + F.col("line_no") - 1)
             .withColumn("file_name", F.col("logical_name"))
             .withColumn("loaded_at", ts).withColumn("status_at", ts))
 
 
-def _max_id(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long").alias("_base"))
+def _max_id(df: DataFrame, col: str) -> int:
+    return int(df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0])
 
 
 def load_changes(files: DataFrame, file_log: DataFrame, sales: DataFrame, payouts: DataFrame, loaded_at,
@@ -172,8 +171,7 @@ def load_changes(files: DataFrame, file_log: DataFrame, sales: DataFrame, payout
 
     base = _max_id(file_log, "log_id")
     log = (logged.withColumn("_n", F.row_number().over(Window.orderBy("file_name")))
-           .withColumn("_one", F.lit(1)).join(F.broadcast(base.withColumn("_one", F.lit(1))), "_one")
-           .select((F.col("_base") + F.col("_n")).alias("log_id"), F.col("logical_name").alias("file_name"), "kind",
+           .select((F.lit(base) + F.col("_n")).alias("log_id"), F.col("logical_name").alias("file_name"), "kind",
                    F.when(F.col("outcome") == "processed", F.lit("PROCESADO")).otherwise(F.lit("ERROR")).alias("state"),
                    F.col("message").alias("error"),
                    F.when(F.col("outcome") == "processed", F.col("rows_loaded")).alias("rows_loaded"),

@@ -83,17 +83,16 @@ def new_coupon_attempts(sales: DataFrame, attempts: DataFrame) -> DataFrame:
                          F.col("_c.coupon_source").alias("coupon_source"))
     existing = attempts.select(F.col("coupon").alias("_ec"), F.col("sale_date").alias("_ed"))
     new = first.join(existing, (F.col("coupon") == F.col("_ec")) & (F.col("sale_date") == F.col("_ed")), "left_anti")
-    max_id = attempts.agg(F.coalesce(F.max("attempt_id"), F.lit(0)).alias("_max"))
-    new = _with_scalar(new, max_id)
-    return new.select((F.col("_max") + F.col("sale_id")).alias("attempt_id"), "sale_id", "coupon",
+    max_id = max_value(attempts, "attempt_id")
+    return new.select((F.lit(max_id) + F.col("sale_id")).alias("attempt_id"), "sale_id", "coupon",
                       F.lit(None).cast("string").alias("coupon_clean"), "sale_date", "coupon_source",
                       F.lit(None).cast("string").alias("state"), F.lit(None).cast("string").alias("payer_id"),
                       F.lit(None).cast("string").alias("response"))
 
 
-def _with_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (broadcast equi-join on a constant)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+def max_value(df: DataFrame, column: str) -> int:
+    """The largest value of a numeric id column (0 for an empty table), read as one scalar."""
+    return int(df.agg(F.coalesce(F.max(column), F.lit(0))).first()[0])
 
 
 def merge_coupons(sales: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -66,19 +66,17 @@ def debit_statement(payouts, sales, attempts, web_orders, start, end) -> DataFra
 
 
 def credit_statement_totals(statement: DataFrame) -> DataFrame:
-    """Received in the period, receivable at each coupon's highest installment, sales once per coupon."""
-    received = statement.agg(F.coalesce(F.sum("paid"), _zero()).alias("received"))
+    """Received in the period, receivable at each coupon's highest installment, sales once per coupon.
+
+    One aggregation per coupon, then one over the coupons; no join.
+    """
     per_coupon = statement.groupBy("coupon").agg(
+        F.sum("paid").alias("_paid"),
         F.max(F.struct("installment_no", "owed")).alias("_r"),
         F.max(F.when(F.col("sold_in_period"), F.struct("installment_no", "sale_total"))).alias("_s"))
-    sums = per_coupon.agg(F.coalesce(F.sum("_r.owed"), _zero()).alias("receivable"),
-                          F.coalesce(F.sum("_s.sale_total"), _zero()).alias("sales"))
-    return _one_row(received, sums).select("received", "receivable", "sales")
-
-
-def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two one-row aggregates side by side (an equi-join on a constant key)."""
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return per_coupon.agg(F.coalesce(F.sum("_paid"), _zero()).cast("long").alias("received"),
+                          F.coalesce(F.sum("_r.owed"), _zero()).cast("long").alias("receivable"),
+                          F.coalesce(F.sum("_s.sale_total"), _zero()).cast("long").alias("sales"))
 
 
 def debit_statement_totals(statement: DataFrame) -> DataFrame:
@@ -99,38 +97,40 @@ def statement_export(statement_with_cumulative: DataFrame) -> DataFrame:
 
 
 def period_balances(payouts: DataFrame, sales: DataFrame, start, end) -> DataFrame:
-    """Per card kind: period sales, received and receivable from archived payout lines."""
+    """Per card kind: period sales, received and receivable from archived payout lines.
+
+    The matched measures and the credit-only measures are aggregated separately, stacked
+    with a zero row per kind, and summed per kind: no join between the aggregates.
+    """
     def in_period(c):
         return F.col(c).between(F.lit(start), F.lit(end))
 
-    numeric = F.coalesce(is_numeric("unique_no"), F.lit(False))
-
     def major(c):
         return F.col(c).cast("decimal(20,0)") / F.lit(100)
 
+    numeric = F.coalesce(is_numeric("unique_no"), F.lit(False))
+    dec = "decimal(30,2)"
     m = match_payouts(payouts.filter(F.col("kind").isin(CREDIT_PAYOUT, DEBIT_PAYOUT)), sales, "fallback_guarded",
                       sale_columns=("sale_id", "sale_date", "amount_minor"))
-    m = m.withColumn("_numeric", numeric)
     from_matches = m.groupBy("kind").agg(
-        F.sum(F.when(F.col("_numeric") & in_period("s_sale_date"), major("s_amount_minor"))).alias("sales"),
+        F.sum(F.when(numeric & in_period("s_sale_date"), major("s_amount_minor"))).cast(dec).alias("sales"),
         F.sum(F.when((F.col("kind") == DEBIT_PAYOUT) & in_period("pay_date"), major("amount_minor")))
-        .alias("debit_received"))
+        .cast(dec).alias("received"),
+        F.lit(None).cast(dec).alias("credit_receivable"))
     credit = (payouts.filter((F.col("kind") == CREDIT_PAYOUT) & numeric & in_period("pay_date"))
-              .agg(F.sum(major("amount_minor")).alias("credit_received"),
+              .groupBy("kind")
+              .agg(F.lit(None).cast(dec).alias("sales"), F.sum(major("amount_minor")).cast(dec).alias("received"),
                    F.sum(F.coalesce((F.col("installments") - F.col("installment_no")) * major("amount_minor"),
-                                    F.lit(0))).alias("credit_receivable"))
-              .withColumn("kind", F.lit(CREDIT_PAYOUT)))
+                                    F.lit(0))).cast(dec).alias("credit_receivable")))
     spark = payouts.sparkSession
-    kinds = spark.createDataFrame([(CREDIT_PAYOUT,), (DEBIT_PAYOUT,)], "kind string")
-    out = kinds.join(from_matches, "kind", "left").join(credit, "kind", "left")
-    zero = F.lit(0).cast("decimal(30,2)")
-    s = F.coalesce(F.col("sales").cast("decimal(30,2)"), zero)
-    received = F.when(F.col("kind") == CREDIT_PAYOUT, F.col("credit_received")).otherwise(F.col("debit_received"))
-    received = F.coalesce(received.cast("decimal(30,2)"), zero)
-    receivable = F.when(F.col("kind") == CREDIT_PAYOUT,
-                        F.coalesce(F.col("credit_receivable").cast("decimal(30,2)"), zero)) \
-        .otherwise(F.greatest(zero, s - received).cast("decimal(30,2)"))
-    return out.select("kind", s.alias("sales"), received.alias("received"), receivable.alias("receivable"))
+    zero = spark.createDataFrame([(CREDIT_PAYOUT,), (DEBIT_PAYOUT,)], "kind string").select(
+        "kind", *[F.lit(0).cast(dec).alias(c) for c in ("sales", "received", "credit_receivable")])
+    stacked = zero.unionByName(from_matches.filter(F.col("kind").isin(CREDIT_PAYOUT, DEBIT_PAYOUT))).unionByName(credit)
+    totals = stacked.groupBy("kind").agg(*[F.sum(c).cast(dec).alias(c) for c in ("sales", "received",
+                                                                                 "credit_receivable")])
+    receivable = F.when(F.col("kind") == CREDIT_PAYOUT, F.col("credit_receivable")) \
+        .otherwise(F.greatest(F.lit(0).cast(dec), F.col("sales") - F.col("received"))).cast(dec)
+    return totals.select("kind", "sales", "received", receivable.alias("receivable"))
 
 
 def credit_totals_by_doc(payouts: DataFrame, sales: DataFrame, start, end) -> DataFrame:
