@@ -10,15 +10,20 @@ from cardrecon.functions.codes import as_number, report_coupon, strip_zeros
 from cardrecon.functions.text import doc_code_of
 
 
-def attach_coupon(matched: DataFrame, attempts: DataFrame, coupon_col: str = "coupon") -> DataFrame:
+def attach_coupon(matched: DataFrame, attempts: DataFrame, coupon_col: str = "coupon", narrow: bool = False) -> DataFrame:
     """Left join each matched payout to the coupon attempts of its matched sale.
 
     Attempts join on their zero-stripped coupon, the matched sale's date and its id; the
     payout's coupon is the report coupon.  Rows are not deduplicated.  Attempt columns come
-    back as ``a_attempt_id``, ``a_payer_id`` and ``a_response``.
+    back as ``a_attempt_id``, ``a_payer_id`` and ``a_response``.  With ``narrow`` (matches of a
+    day or a period), attempts are first cut down to the matched sales.
     """
     if coupon_col not in matched.columns:
         matched = matched.withColumn(coupon_col, report_coupon())
+    if narrow:
+        from cardrecon.operators.dims import narrow_to
+
+        attempts = narrow_to(attempts, matched.select(F.col("s_sale_id").alias("sale_id")), "sale_id")
     a = attempts.select(
         strip_zeros("coupon").alias("_a_coupon"),
         F.col("sale_date").alias("_a_sale_date"),

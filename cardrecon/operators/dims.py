@@ -16,3 +16,18 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def narrow_to(big: DataFrame, keys: DataFrame, on, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Keep the rows of ``big`` whose ``on`` columns appear in ``keys``, without shuffling ``big``.
+
+    Used when a report is scoped to a day or a period: the scoped side's distinct keys are
+    broadcast (after a row-count check) and ``big`` is filtered as it is scanned.  Beyond the
+    limit ``big`` is returned unchanged and the report's own join does the work.
+    """
+    cols = [on] if isinstance(on, str) else list(on)
+    distinct = keys.select(*cols).dropna().distinct()
+    n = distinct.limit(limit + 1).count()
+    if n > limit:
+        return big
+    return big.join(F.broadcast(distinct), cols, "left_semi")

@@ -107,14 +107,22 @@ def sale_match_keys(sales: DataFrame, mode: str, columns=SALE_COLUMNS, prefix: s
 
 
 def match_payouts(payouts: DataFrame, sales: DataFrame, mode: str = "fallback_guarded",
-                  sale_columns=SALE_COLUMNS, prefix: str = "s_") -> DataFrame:
+                  sale_columns=SALE_COLUMNS, prefix: str = "s_", narrow: bool = False) -> DataFrame:
     """Left join of payout lines to the sales they match under ``mode``.
 
     One row per (payout row, matching sale row); a payout without a match keeps one row with
     NULL sale columns.  Sale columns come back prefixed with ``s_``.
+
+    With ``narrow`` (for payouts scoped to a day or a period), the sale keys are first
+    filtered by a broadcast of the payouts' distinct keys, when that set is provably small,
+    so the sale history is scanned but never shuffled.
     """
+    from cardrecon.operators.dims import narrow_to
+
     left = payout_match_keys(payouts, mode)
     right = sale_match_keys(sales, mode, sale_columns, prefix)
+    if narrow:
+        right = narrow_to(right, left, _KEYS)
     return left.join(right, on=_KEYS, how="left").drop(*_KEYS)
 
 

@@ -9,22 +9,29 @@ from cardrecon.config import BUCKETS, DEFAULT_EXCLUDED_MERCHANTS, STATUS_PRIORIT
 from cardrecon.functions.codes import effective_merchant, not_excluded
 from cardrecon.functions.text import career_of
 from cardrecon.operators.coupons import best_attempt, min_doc_type_by_operation_text
-from cardrecon.operators.dims import bounded_broadcast
+from cardrecon.operators.dims import bounded_broadcast, narrow_to
 
 SD, FICA = "SD", "FICA"
 
 
 def attach_erp_context(sales: DataFrame, attempts: DataFrame, erp_payments: DataFrame,
-                       cost_centers: DataFrame, priority=STATUS_PRIORITY) -> DataFrame:
+                       cost_centers: DataFrame, priority=STATUS_PRIORITY, narrow: bool = False) -> DataFrame:
     """Add coupon_clean and career of the best attempt, the lowest ERP document type and
     cost-centre membership to each sale.
 
     The ERP is aggregated per operation before the join; cost centres are a fixed, small
-    list, deduplicated and broadcast behind a size check.
+    list, deduplicated and broadcast behind a size check.  With ``narrow`` (sales of one
+    day), attempts and ERP rows are first cut down to that day's sales and coupons.
     """
+    if narrow:
+        attempts = narrow_to(attempts, sales, "sale_id")
     best = best_attempt(attempts, priority).select(
         F.col("sale_id").alias("_b_sale_id"), F.col("coupon_clean").alias("coupon_clean"),
         career_of("response").alias("career"))
+    if narrow:
+        coupons = best.select(F.col("coupon_clean").alias("_op_text"))
+        erp_payments = narrow_to(erp_payments.withColumn("_op_text", F.col("operation_no").cast("string")),
+                                 coupons, "_op_text").drop("_op_text")
     erp = min_doc_type_by_operation_text(erp_payments)
     centers = bounded_broadcast(cost_centers.select(F.col("cost_center").alias("_cc")).distinct())
     out = (sales.join(best, F.col("sale_id") == F.col("_b_sale_id"), "left").drop("_b_sale_id")
@@ -41,9 +48,9 @@ def profile_expr():
 
 
 def classify_profile(sales: DataFrame, attempts: DataFrame, erp_payments: DataFrame,
-                     cost_centers: DataFrame) -> DataFrame:
+                     cost_centers: DataFrame, narrow: bool = False) -> DataFrame:
     """Add ``profile``: SD when in a listed cost centre, ERP type FA or career SD; else FICA."""
-    ctx = attach_erp_context(sales, attempts, erp_payments, cost_centers)
+    ctx = attach_erp_context(sales, attempts, erp_payments, cost_centers, narrow=narrow)
     return ctx.withColumn("profile", F.coalesce(profile_expr(), F.lit(FICA)))
 
 

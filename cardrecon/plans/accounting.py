@@ -64,7 +64,7 @@ def daily_postings(payouts: DataFrame, sales: DataFrame, merchants: DataFrame, d
     """
     keep = (F.col("kind") == CREDIT_PAYOUT) | ((F.col("kind") == DEBIT_PAYOUT) & not_excluded("merchant_id", excluded))
     day_lines = payouts.filter(keep & (F.col("pay_date") == F.lit(day)))
-    chosen = dedupe_matches(day_lines, sales, payload=("settlement_id", "amount_minor", "merchant_id"))
+    chosen = dedupe_matches(day_lines, sales, payload=("settlement_id", "amount_minor", "merchant_id"), narrow=True)
     chosen = chosen.withColumn("doc_class", doc_class(F.col("kind"), F.col("doc_type")))
     per_merchant = chosen.groupBy("kind", "doc_class", "merchant_id").agg(
         F.coalesce(F.sum(units("amount_minor")), F.lit(0)).cast("long").alias("merchant_total"))

@@ -13,6 +13,7 @@ from cardrecon.config import APPROVED, CLOSE_PRIORITY, DEFAULT_EXCLUDED_MERCHANT
 from cardrecon.functions.codes import not_excluded
 from cardrecon.functions.text import doc_code_of
 from cardrecon.operators.coupons import ATTEMPT_COLUMNS, best_attempt, extract_coupons
+from cardrecon.operators.dims import narrow_to
 from cardrecon.plans.reconciliation import latest_open_day
 
 HISTORY_COLUMNS = ["sale_id", "kind", "sale_date", "pay_date", "merchant_id", "amount_minor", "installments",
@@ -36,7 +37,7 @@ def close_day_rows(sales: DataFrame, attempts: DataFrame, day, profile_sale_ids:
     rows = sales.filter((F.col("sale_date") == F.lit(day)) & F.col("status").isin(APPROVED, REPROCESSED))
     if profile_sale_ids is not None:
         rows = rows.join(profile_sale_ids, "sale_id", "left_semi")
-    best = best_attempt(attempts, CLOSE_PRIORITY).select(F.col("sale_id").alias("_b_sale_id"),
+    best = best_attempt(narrow_to(attempts, rows, "sale_id"), CLOSE_PRIORITY).select(F.col("sale_id").alias("_b_sale_id"),
                                                          doc_code_of("response").alias("doc_type"))
     out = rows.join(best, F.col("sale_id") == F.col("_b_sale_id"), "inner")
     return out.select(*HISTORY_COLUMNS)

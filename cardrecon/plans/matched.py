@@ -24,7 +24,8 @@ def credit_period_pairs(payouts: DataFrame, sales: DataFrame, start, end) -> Dat
     join output proportional to the period.
     """
     p = payouts.filter((F.col("kind") == CREDIT_PAYOUT) & F.col("pay_date").between(F.lit(start), F.lit(end)))
-    return match_pairs(p, sales, "unguarded")
+    return (match_payouts(p, sales, "unguarded", sale_columns=("sale_id",), narrow=True)
+            .select("settlement_id", F.col("s_sale_id").alias("sale_id")))
 
 
 def coupon_attempts_of_matches(payouts: DataFrame, sales: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -51,14 +52,14 @@ def doc_types_of_matches(payouts: DataFrame, sales: DataFrame, attempts: DataFra
                       "doc_type", "doc_type_sale_only")
 
 
-def dedupe_matches(payouts: DataFrame, sales: DataFrame, payload=("settlement_id",)) -> DataFrame:
+def dedupe_matches(payouts: DataFrame, sales: DataFrame, payload=("settlement_id",), narrow: bool = False) -> DataFrame:
     """One fallback-guarded match per (kind, unique_no, auth_code, sale_date[, amount for debit]).
 
     The kept row has the greatest document type, a missing type ranking above all, and is
     then reported as Z5.  A grouped max over a struct picks it, so hot groups aggregate
     map-side.  ``payload`` names payout columns carried from the kept row.
     """
-    m = match_payouts(payouts, sales, "fallback_guarded", sale_columns=("sale_id", "doc_type"))
+    m = match_payouts(payouts, sales, "fallback_guarded", sale_columns=("sale_id", "doc_type"), narrow=narrow)
     m = m.withColumn("amount_key", F.when(F.col("kind") == DEBIT_PAYOUT, F.col("amount_minor")))
     keys = ["kind", "unique_no", "auth_code", "sale_date", "amount_key"]
     order = F.struct(F.col("s_doc_type").isNull().alias("_null"), F.col("s_doc_type").alias("_doc"),

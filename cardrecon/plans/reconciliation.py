@@ -13,6 +13,7 @@ from cardrecon.functions.formats import card_label
 from cardrecon.functions.money import units
 from cardrecon.functions.text import repair_name, with_response_fields
 from cardrecon.operators.coupons import best_attempt, extract_coupons, lookup_erp
+from cardrecon.operators.dims import narrow_to
 from cardrecon.operators.profiles import FICA, SD, attach_erp_context, classify_profile
 
 
@@ -57,7 +58,7 @@ def daily_status(sales, attempts, erp, cost_centers, day, profile=None,
     rows = _day_sales(sales, day, excluded)
     profile_ok = F.lit(True)
     if profile is not None:
-        rows = classify_profile(rows, attempts, erp, cost_centers)
+        rows = classify_profile(rows, attempts, erp, cost_centers, narrow=True)
         profile_ok = F.col("profile") == profile
     return rows.agg(*_bucket_measures(profile_ok))
 
@@ -70,7 +71,7 @@ def daily_status_trend(sales: DataFrame, excluded=DEFAULT_EXCLUDED_MERCHANTS) ->
 
 def profile_totals(sales, attempts, erp, cost_centers, day, excluded=DEFAULT_EXCLUDED_MERCHANTS) -> DataFrame:
     """Per profile (SD and FICA always present) plus a TOTAL row: counts and units of one day."""
-    rows = classify_profile(_day_sales(sales, day, excluded), attempts, erp, cost_centers)
+    rows = classify_profile(_day_sales(sales, day, excluded), attempts, erp, cost_centers, narrow=True)
     approved = F.col("status").isin(APPROVED, REPROCESSED)
     measures = [
         F.count(F.lit(1)).alias("sales_count"), _units_if(F.lit(True)).alias("sales_units"),
@@ -110,7 +111,7 @@ LISTING_COLUMNS = ["coupon", "payer_id", "customer_name", "units", "installments
 
 
 def _listing_rows(rows: DataFrame, attempts: DataFrame, priority) -> DataFrame:
-    best = best_attempt(attempts, priority).select(
+    best = best_attempt(narrow_to(attempts, rows, "sale_id"), priority).select(
         F.col("sale_id").alias("_b_sale_id"), F.col("coupon").alias("coupon"),
         F.col("payer_id").alias("payer_id"), F.col("response").alias("_b_response"))
     out = rows.join(best, F.col("sale_id") == F.col("_b_sale_id"), "left").drop("_b_sale_id")
@@ -131,7 +132,7 @@ def reconciliation_listing(sales, attempts, erp, cost_centers, day, bucket="appr
     if kind is not None:
         rows = rows.filter(F.col("kind") == kind)
     if profile is not None and b in ("approved", "reprocessed"):
-        prof = classify_profile(rows.select("sale_id", "cost_center"), attempts, erp, cost_centers)
+        prof = classify_profile(rows.select("sale_id", "cost_center"), attempts, erp, cost_centers, narrow=True)
         rows = rows.join(prof.filter(F.col("profile") == profile).select("sale_id"), "sale_id", "left_semi")
     return _listing_rows(rows, attempts, STATUS_PRIORITY).select("sale_id", *LISTING_COLUMNS)
 
@@ -140,7 +141,7 @@ def reconciliation_export(sales, attempts, erp, cost_centers, day, profile=None,
                           excluded=DEFAULT_EXCLUDED_MERCHANTS) -> DataFrame:
     """One day's reconciliation over every status for a profile, with the ERP document type, deduplicated."""
     rows = _day_sales(sales, day, excluded)
-    ctx = attach_erp_context(rows.select("sale_id", "cost_center"), attempts, erp, cost_centers)
+    ctx = attach_erp_context(rows.select("sale_id", "cost_center"), attempts, erp, cost_centers, narrow=True)
     ctx = ctx.withColumn("profile", F.coalesce(
         F.when(F.col("in_cost_center") | (F.col("erp_doc_type") == "FA") | (F.col("career") == "SD"), F.lit(SD)),
         F.lit(FICA))).select(F.col("sale_id").alias("_c_sale_id"), "profile", "erp_doc_type")
@@ -159,7 +160,8 @@ def enrich_customer_names(sales: DataFrame, attempts: DataFrame, payers: DataFra
     """
     rows = (sales.join(files.select("file_name").distinct(), "file_name", "left_semi")
             .join(attempts.select("sale_id"), "sale_id", "left_semi"))
-    best = best_attempt(attempts, STATUS_PRIORITY).select(F.col("sale_id").alias("_b_sale_id"), "payer_id")
+    best = best_attempt(narrow_to(attempts, rows, "sale_id"), STATUS_PRIORITY).select(
+        F.col("sale_id").alias("_b_sale_id"), "payer_id")
     named = rows.join(best, F.col("sale_id") == F.col("_b_sale_id"), "left")
     p = payers.select(F.col("payer_id").alias("_p_id"), F.col("name").alias("_p_name"))
     named = named.join(p, F.col("payer_id") == F.col("_p_id"), "left")

@@ -24,8 +24,9 @@ def settlement_detail(payouts, sales, attempts, kind, day, excluded=DEFAULT_EXCL
                       rates: Rates = Rates()) -> DataFrame:
     """One pay date's staged payouts with coupon, units, commissions, installment, payer, document type, match flag."""
     rows = _day_payouts(payouts, kind, day, excluded).withColumn("coupon", report_coupon())
-    m = match_payouts(rows, sales, "fallback_guarded", sale_columns=("sale_id", "sale_date", "unique_no", "doc_type"))
-    m = attach_coupon(m, attempts)
+    m = match_payouts(rows, sales, "fallback_guarded", sale_columns=("sale_id", "sale_date", "unique_no", "doc_type"),
+                      narrow=True)
+    m = attach_coupon(m, attempts, narrow=True)
     m = resolve_doc_type(m)
     net, gross = commissions(rates=rates)
     debit = F.col("kind") == DEBIT_PAYOUT

@@ -25,8 +25,9 @@ def _zero():
 def _statement_rows(payouts, sales, attempts, web_orders, kind, start, end) -> DataFrame:
     flagged = flag_period(payouts.filter(F.col("kind") == kind), start, end)
     m = match_payouts(flagged, sales, "fallback_guarded",
-                      sale_columns=("sale_id", "sale_date", "amount_minor", "doc_type"))
-    m = attach_coupon(m.withColumn("_match_coupon", report_coupon()), attempts, coupon_col="_match_coupon")
+                      sale_columns=("sale_id", "sale_date", "amount_minor", "doc_type"), narrow=True)
+    m = attach_coupon(m.withColumn("_match_coupon", report_coupon()), attempts, coupon_col="_match_coupon",
+                      narrow=True)
     m = attach_web_order(m, web_orders)
     m = resolve_doc_type(m)
     return m.withColumn("payer_id", F.coalesce(F.col("a_payer_id"), F.col("w_order_ref")))
@@ -136,7 +137,7 @@ def period_balances(payouts: DataFrame, sales: DataFrame, start, end) -> DataFra
 def credit_totals_by_doc(payouts: DataFrame, sales: DataFrame, start, end) -> DataFrame:
     """Credit payouts received in a period and still receivable, by the matched sale's document type."""
     p = payouts.filter((F.col("kind") == CREDIT_PAYOUT) & F.col("pay_date").between(F.lit(start), F.lit(end)))
-    m = match_payouts(p, sales, "unguarded", sale_columns=("sale_id", "doc_type"))
+    m = match_payouts(p, sales, "unguarded", sale_columns=("sale_id", "doc_type"), narrow=True)
     m = latest_installment_flags(m, partition_extra=("settlement_id", "s_sale_id"))
     major = F.col("amount_minor").cast("decimal(20,0)") / F.lit(100)
     owed = F.coalesce((F.col("installments") - F.col("installment_no")) * major, F.lit(0))
@@ -150,7 +151,7 @@ def credit_totals_by_doc(payouts: DataFrame, sales: DataFrame, start, end) -> Da
 def debit_totals_by_doc(payouts: DataFrame, sales: DataFrame, start, end) -> DataFrame:
     """Debit payouts of sales made in a period, by the matched sale's document type."""
     p = payouts.filter((F.col("kind") == DEBIT_PAYOUT) & F.col("sale_date").between(F.lit(start), F.lit(end)))
-    m = match_payouts(p, sales, "all_guarded", sale_columns=("sale_id", "doc_type"))
+    m = match_payouts(p, sales, "all_guarded", sale_columns=("sale_id", "doc_type"), narrow=True)
     major = F.col("amount_minor").cast("decimal(20,0)") / F.lit(100)
     doc = F.coalesce(F.col("s_doc_type"), F.lit(DEFAULT_DOC_TYPE))
     out = m.groupBy(doc.alias("doc_type")).agg(
