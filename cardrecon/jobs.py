@@ -545,11 +545,13 @@ def _fresh_store(spark, job: str):
 
 def ingest_stream(spark, folder) -> DataFrame:
     """Per-file outcome of streaming the landing files into a fresh store, each file once."""
+    from cardrecon.store import DEFAULT_PARTITIONS
     from cardrecon.streaming.jobs import feed_rows_stream, ingest_stream as run
 
     t = _t(spark, folder)
     store, ckpt = _fresh_store(spark, "ingest-stream")
-    store.commit("seed", replaces={"file_log": t.file_log, "card_sales": t.card_sales, "payouts": t.payouts})
+    store.commit("seed", replaces={"file_log": t.file_log, "card_sales": t.card_sales, "payouts": t.payouts},
+                 partitions=DEFAULT_PARTITIONS)
     run(feed_rows_stream(spark, folder, glob="feed_files.parquet"), store, ckpt, LOAD_AS_OF)
     return store.read("load_report").select(*ingest.REPORT_COLUMNS)
 
