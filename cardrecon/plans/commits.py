@@ -127,23 +127,27 @@ def enrich_customer_names(store, day, batch_id: str | None = None) -> DataFrame:
 
 
 def reconcile_new_sales(store, batch_id: str | None = None, sales_subset: DataFrame | None = None) -> DataFrame:
-    """The follow-up after a load in one commit: merge coupons, validate, update statuses and names.
+    """The follow-up after a load, in one commit.
 
+    Merges the staged sales' new coupons into the attempts, validates each pending sale's
+    latest attempt against the ERP (cleaned coupon, state, payer, response), writes the new
+    statuses and payer names onto the staged sales and logs each sale's step.
     ``sales_subset`` restricts the work to newly loaded sales (by ``sale_id``).  Returns the
     per-sale outcome (sale_id, status, coupon, payer_id, customer_name).
     """
-    sales, attempts = store.read("card_sales"), store.read("coupon_attempts")
+    sales, attempts, erp = store.read("card_sales"), store.read("coupon_attempts"), store.read("erp_payments")
     scope = sales if sales_subset is None else sales.join(sales_subset.select("sale_id"), "sale_id", "left_semi")
-    outcome = reliable_checkpoint(reconciliation.reconcile_new_sales(scope, attempts, store.read("erp_payments"),
-                                                                     store.read("payers")))
-    new_attempts = reliable_checkpoint(lifecycle.new_coupon_attempts(scope, attempts))
+    outcome = reliable_checkpoint(reconciliation.reconcile_new_sales(scope, attempts, erp, store.read("payers")))
+    merged = attempts.select(*ATTEMPT_COLUMNS).unionByName(lifecycle.new_coupon_attempts(scope, attempts))
+    checked = reconciliation.validate_coupons(scope, merged, erp)
+    new_attempts = reliable_checkpoint(
+        _keyed_update(merged, checked, "attempt_id", ["coupon_clean", "state", "payer_id", "response"]))
     before = scope.select("sale_id", F.col("status").alias("previous_status"))
     log = (outcome.join(before, "sale_id")
            .withColumn("step", F.when((F.col("previous_status") == "PENDIENTE")
                                       & F.col("status").isin(APPROVED, NOT_FOUND), F.lit("validated"))
                        .otherwise(F.lit("unchanged"))))
     new_sales = _keyed_update(sales, outcome, "sale_id", ["status", "customer_name"])
-    store.commit(batch_id or f"reconcile-v{store.version()}",
-                 appends={"coupon_attempts": new_attempts, "reconcile_log": log},
-                 replaces={"card_sales": new_sales})
+    store.commit(batch_id or f"reconcile-v{store.version()}", appends={"reconcile_log": log},
+                 replaces={"card_sales": new_sales, "coupon_attempts": new_attempts})
     return outcome

@@ -158,3 +158,15 @@ def debit_totals_by_doc(payouts: DataFrame, sales: DataFrame, start, end) -> Dat
         F.coalesce(F.sum(major), F.lit(0)).cast("decimal(30,2)").alias("received"))
     return out.select(F.concat(F.col("doc_type"), F.lit(" - Débito")).alias("label"), "received",
                       F.lit(0).cast("decimal(30,2)").alias("receivable"))
+
+
+def debit_statement_export(statement: DataFrame) -> DataFrame:
+    """Export rows of the debit statement: dates, payer, coupon, auth code, document type and amount."""
+    return statement.select("sale_date", "pay_date", "payer_id", "coupon", "auth_code", "doc_type", "amount")
+
+
+def write_statement_export(statement_export_rows: DataFrame, path: str, fmt: str = "csv") -> str:
+    """Write the export rows as a file with a header row, columns in report order."""
+    from cardrecon.sources.export import export_report
+
+    return export_report(statement_export_rows, path, fmt=fmt)
