@@ -113,7 +113,8 @@ def discover_new_files(files: DataFrame, file_log: DataFrame, as_of, days: int =
               .select(F.col("file_name").alias("_logged")).distinct())
     feed = files.filter(is_feed_name()).withColumn("logical_name", logical_name())
     new = feed.join(recent, F.col("logical_name") == F.col("_logged"), "left_anti")
-    return new.select("file_name", "logical_name", is_gzipped().alias("gzipped"), "size_bytes", "modified_at")
+    return new.select("file_name", "logical_name", is_gzipped().alias("gzipped"), "size_bytes",
+                      F.col("modified_at").cast("timestamp").alias("modified_at"))
 
 
 def select_files(files: DataFrame, name=None, start=None, end=None, kinds=None) -> DataFrame:
