@@ -570,3 +570,14 @@ def reconcile_stream(spark, folder) -> DataFrame:
               .option("maxFilesPerTrigger", 1).parquet(folder))
     run(stream, store, ckpt)
     return store.read("reconcile_log").select("sale_id", "status", "coupon", "payer_id", "customer_name")
+
+
+def payout_match_rate_by_day(spark, folder) -> DataFrame:
+    """Matched versus unmatched archived payout lines per pay date and kind."""
+    t = _t(spark, folder)
+    return audits.payout_match_rate_by_day(t.payout_history, t.sale_history)
+
+
+def installment_gaps(spark, folder) -> DataFrame:
+    """Credit sales whose reported installments skip a number below the highest reported."""
+    return audits.installment_gaps(_t(spark, folder).payout_history)

@@ -55,3 +55,45 @@ def payout_lag_percentiles(payouts: DataFrame, accuracy: int = 10000) -> DataFra
     return (lags.groupBy("kind", "merchant_id").agg(F.count(F.lit(1)).alias("lags"), q.alias("_q"))
             .select("kind", "merchant_id", "lags", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99")))
+
+
+def payout_match_rate_by_day(payouts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per pay date and payout kind: lines matched to a sale (fallback guarded) versus not, with amounts.
+
+    Stored repeats count as lines.  Tracks how well each day's payouts reconcile.
+    """
+    from cardrecon.operators.matching import match_pairs
+
+    matched_ids = (match_pairs(payouts, sales, "fallback_guarded").filter(F.col("sale_id").isNotNull())
+                   .select(F.col("settlement_id").alias("_mid")).distinct())
+    flagged = (payouts.join(matched_ids, F.col("settlement_id") == F.col("_mid"), "left")
+               .withColumn("_matched", F.col("_mid").isNotNull()))
+    out = flagged.groupBy("pay_date", "kind").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("_matched"), 1)).alias("matched_lines"),
+        F.count(F.when(~F.col("_matched"), 1)).alias("unmatched_lines"),
+        F.coalesce(F.sum(F.when(F.col("_matched"), F.col("amount_minor"))), F.lit(0)).cast("long").alias("matched_minor"),
+        F.coalesce(F.sum(F.when(~F.col("_matched"), F.col("amount_minor"))), F.lit(0)).cast("long")
+        .alias("unmatched_minor"))
+    return out.withColumn("match_rate", F.col("matched_lines").cast("double") / F.col("lines").cast("double"))
+
+
+def installment_gaps(payouts: DataFrame) -> DataFrame:
+    """Credit sales (valid unique number) whose reported installment numbers skip some below the highest one.
+
+    The set of numbers per sale is bounded by its installment count, so collecting it per
+    sale stays small.
+    """
+    from cardrecon.functions.codes import is_valid_unique
+
+    rows = payouts.filter((F.col("kind") == CREDIT_PAYOUT) & F.coalesce(is_valid_unique("unique_no"), F.lit(False))
+                          & F.col("installment_no").isNotNull() & (F.col("installment_no") >= 1))
+    per_sale = rows.groupBy(strip_zeros("unique_no").alias("sale_unique_no")).agg(
+        F.max("installments").alias("installments"),
+        F.max("installment_no").alias("highest_reported"),
+        F.sort_array(F.collect_set("installment_no")).alias("_seen"))
+    missing = F.array_except(F.sequence(F.lit(1), F.col("highest_reported")), F.col("_seen"))
+    return (per_sale.withColumn("missing_installments", F.sort_array(missing))
+            .filter(F.size("missing_installments") > 0)
+            .select("sale_unique_no", "installments", "highest_reported",
+                    F.size("_seen").cast("int").alias("reported"), "missing_installments"))

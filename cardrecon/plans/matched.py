@@ -71,22 +71,37 @@ def dedupe_matches(payouts: DataFrame, sales: DataFrame, payload=("settlement_id
                        *[F.col(f"_b._p_{c}").alias(c) for c in payload if c != "settlement_id"])
 
 
-def latest_installment_flags(df: DataFrame, partition_extra=()) -> DataFrame:
+def latest_installment_flags(df: DataFrame, tie_breakers=("settlement_id",)) -> DataFrame:
     """Flag one row per sale group and kind: latest pay date (NULL latest), then highest installment.
 
     The group is the stored unique number when valid, otherwise (auth code, sale date).  Adds
-    ``is_latest``.  ``partition_extra`` adds tie-breakers for a deterministic pick.
+    ``is_latest``.  The winner of each group is found with a grouped max over a struct (map-
+    side partial aggregation, safe for a hot group); rows are then matched to their group's
+    winner, and a window runs only among exact copies of the winning row to flag one of them.
     """
     from pyspark.sql import Window
 
     valid = F.coalesce(is_valid_unique("unique_no"), F.lit(False))
-    g_unique = F.when(valid, F.col("unique_no"))
-    g_auth = F.when(~valid, F.col("auth_code"))
-    g_date = F.when(~valid, F.col("sale_date"))
-    w = (Window.partitionBy("kind", g_unique, g_auth, g_date, valid)
-         .orderBy(F.col("pay_date").desc_nulls_first(), F.col("installment_no").desc_nulls_first(),
-                  *[F.col(c).asc() for c in partition_extra]))
-    return df.withColumn("is_latest", F.row_number().over(w) == 1)
+    keyed = (df.withColumn("_g_valid", valid)
+             .withColumn("_g_unique", F.when(valid, F.col("unique_no")))
+             .withColumn("_g_auth", F.when(~valid, F.col("auth_code")))
+             .withColumn("_g_date", F.when(~valid, F.col("sale_date"))))
+    group = ["kind", "_g_valid", "_g_unique", "_g_auth", "_g_date"]
+    order = F.struct(F.col("pay_date").isNull().alias("pn"), F.col("pay_date").alias("pd"),
+                     F.col("installment_no").isNull().alias("inn"), F.col("installment_no").alias("i"),
+                     *[(-F.col(c)).alias(f"t{k}") for k, c in enumerate(tie_breakers)])
+    keyed = keyed.withColumn("_order", order)
+    best = keyed.groupBy(*group).agg(F.max("_order").alias("_best"))
+    best = best.select(*[F.col(c).alias(f"_b{c}") for c in group], "_best")
+    cond = None
+    for c in group:
+        term = F.col(c).eqNullSafe(F.col(f"_b{c}"))
+        cond = term if cond is None else cond & term
+    joined = keyed.join(best, cond, "left")
+    winner = F.col("_order") == F.col("_best")
+    copies = Window.partitionBy(*group, *tie_breakers, "pay_date", "installment_no").orderBy(F.lit(1))
+    flagged = joined.withColumn("is_latest", winner & (F.row_number().over(copies) == 1))
+    return flagged.drop("_order", "_best", *[f"_b{c}" for c in group], *group[1:])
 
 
 def latest_installment(payouts: DataFrame) -> DataFrame:

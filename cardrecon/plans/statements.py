@@ -138,7 +138,7 @@ def credit_totals_by_doc(payouts: DataFrame, sales: DataFrame, start, end) -> Da
     """Credit payouts received in a period and still receivable, by the matched sale's document type."""
     p = payouts.filter((F.col("kind") == CREDIT_PAYOUT) & F.col("pay_date").between(F.lit(start), F.lit(end)))
     m = match_payouts(p, sales, "unguarded", sale_columns=("sale_id", "doc_type"), narrow=True)
-    m = latest_installment_flags(m, partition_extra=("settlement_id", "s_sale_id"))
+    m = latest_installment_flags(m, tie_breakers=("settlement_id", "s_sale_id"))
     major = F.col("amount_minor").cast("decimal(20,0)") / F.lit(100)
     owed = F.coalesce((F.col("installments") - F.col("installment_no")) * major, F.lit(0))
     doc = F.coalesce(F.col("s_doc_type"), F.lit(DEFAULT_DOC_TYPE))
