@@ -21,15 +21,14 @@ def attach_erp_context(sales: DataFrame, attempts: DataFrame, erp_payments: Data
 
     The ERP is aggregated per operation before the join; cost centres are a fixed, small
     list, deduplicated and broadcast behind a size check.  With ``narrow`` (sales of one
-    day), attempts and ERP rows are first cut down to that day's sales and coupons.
+    day, with their attempts already cut down), ERP rows are first cut down to the coupons
+    of those attempts.
     """
-    if narrow:
-        attempts = narrow_to(attempts, sales, "sale_id")
     best = best_attempt(attempts, priority).select(
         F.col("sale_id").alias("_b_sale_id"), F.col("coupon_clean").alias("coupon_clean"),
         career_of("response").alias("career"))
     if narrow:
-        coupons = best.select(F.col("coupon_clean").alias("_op_text"))
+        coupons = attempts.select(F.col("coupon_clean").alias("_op_text"))
         erp_payments = narrow_to(erp_payments.withColumn("_op_text", F.col("operation_no").cast("string")),
                                  coupons, "_op_text").drop("_op_text")
     erp = min_doc_type_by_operation_text(erp_payments)

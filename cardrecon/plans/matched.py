@@ -24,7 +24,7 @@ def credit_period_pairs(payouts: DataFrame, sales: DataFrame, start, end) -> Dat
     join output proportional to the period.
     """
     p = payouts.filter((F.col("kind") == CREDIT_PAYOUT) & F.col("pay_date").between(F.lit(start), F.lit(end)))
-    return (match_payouts(p, sales, "unguarded", sale_columns=("sale_id",), narrow=True)
+    return (match_payouts(p, sales, "unguarded", sale_columns=("sale_id",))
             .select("settlement_id", F.col("s_sale_id").alias("sale_id")))
 
 

@@ -58,7 +58,7 @@ def daily_status(sales, attempts, erp, cost_centers, day, profile=None,
     rows = _day_sales(sales, day, excluded)
     profile_ok = F.lit(True)
     if profile is not None:
-        rows = classify_profile(rows, attempts, erp, cost_centers, narrow=True)
+        rows = classify_profile(rows, narrow_to(attempts, rows, "sale_id"), erp, cost_centers, narrow=True)
         profile_ok = F.col("profile") == profile
     return rows.agg(*_bucket_measures(profile_ok))
 
@@ -71,7 +71,8 @@ def daily_status_trend(sales: DataFrame, excluded=DEFAULT_EXCLUDED_MERCHANTS) ->
 
 def profile_totals(sales, attempts, erp, cost_centers, day, excluded=DEFAULT_EXCLUDED_MERCHANTS) -> DataFrame:
     """Per profile (SD and FICA always present) plus a TOTAL row: counts and units of one day."""
-    rows = classify_profile(_day_sales(sales, day, excluded), attempts, erp, cost_centers, narrow=True)
+    day_rows = _day_sales(sales, day, excluded)
+    rows = classify_profile(day_rows, narrow_to(attempts, day_rows, "sale_id"), erp, cost_centers, narrow=True)
     approved = F.col("status").isin(APPROVED, REPROCESSED)
     measures = [
         F.count(F.lit(1)).alias("sales_count"), _units_if(F.lit(True)).alias("sales_units"),
@@ -111,7 +112,7 @@ LISTING_COLUMNS = ["coupon", "payer_id", "customer_name", "units", "installments
 
 
 def _listing_rows(rows: DataFrame, attempts: DataFrame, priority) -> DataFrame:
-    best = best_attempt(narrow_to(attempts, rows, "sale_id"), priority).select(
+    best = best_attempt(attempts, priority).select(
         F.col("sale_id").alias("_b_sale_id"), F.col("coupon").alias("coupon"),
         F.col("payer_id").alias("payer_id"), F.col("response").alias("_b_response"))
     out = rows.join(best, F.col("sale_id") == F.col("_b_sale_id"), "left").drop("_b_sale_id")
@@ -126,6 +127,7 @@ def reconciliation_listing(sales, attempts, erp, cost_centers, day, bucket="appr
                            excluded=DEFAULT_EXCLUDED_MERCHANTS) -> DataFrame:
     """One day's staged sales in a status bucket, with coupon, payer and validation details."""
     rows = _day_sales(sales, day, excluded)
+    attempts = narrow_to(attempts, rows, "sale_id")
     b = (bucket or "total").lower()
     if b != "total":
         rows = rows.filter(F.col("status").isin(*BUCKETS[b]))
@@ -141,6 +143,7 @@ def reconciliation_export(sales, attempts, erp, cost_centers, day, profile=None,
                           excluded=DEFAULT_EXCLUDED_MERCHANTS) -> DataFrame:
     """One day's reconciliation over every status for a profile, with the ERP document type, deduplicated."""
     rows = _day_sales(sales, day, excluded)
+    attempts = narrow_to(attempts, rows, "sale_id")
     ctx = attach_erp_context(rows.select("sale_id", "cost_center"), attempts, erp, cost_centers, narrow=True)
     ctx = ctx.withColumn("profile", F.coalesce(
         F.when(F.col("in_cost_center") | (F.col("erp_doc_type") == "FA") | (F.col("career") == "SD"), F.lit(SD)),
