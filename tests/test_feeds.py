@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardrecon.plans.ingest import ingest_report
 from cardrecon.sources.feeds import parse_feed
-from cardrecon.sources.landing import detect_file_kind, read_framed_lines
+from cardrecon.sources.landing import detect_file_kind, read_framed_lines, read_landing_lines
 from cardrecon.sources.layouts import LAYOUTS
 
 FEED_DDL = "file_name string, modified_at timestamp, size_bytes long, body binary"
@@ -87,3 +87,15 @@ def test_framing_and_outcomes(spark):
     kinds = {r.file_name: (r.kind_strict, r.rejected) for r in detect_file_kind(files).collect()}
     assert kinds["LCN_01122025_a.dat"] == ("LCN", False)
     assert kinds["CDN_03122025_c.dat.gz"] == (None, True)
+
+
+def test_line_mode_reader_matches_framed_lines(spark, tmp_path):
+    detail = [render("LCN", {"merchant_id": str(10000000 + i), "unique_no": str(i).zfill(26)}) for i in range(50)]
+    files = [feed_file("LCN_01122025_a.dat", "HEADER x", detail[:30], "FOOTER 30", crlf=True),
+             feed_file("LCN_02122025_b.dat.gz", "HEADER y", detail[30:], "FOOTER 20", gz=True)]
+    for name, _, _, body in files:
+        (tmp_path / name).write_bytes(bytes(body))
+    got = sorted((r.file_name, r.text) for r in read_landing_lines(spark, str(tmp_path)).collect())
+    table = spark.createDataFrame(files, FEED_DDL)
+    want = sorted((r.file_name, r.text) for r in read_framed_lines(table).collect())
+    assert got == want
