@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrecon.config import (APPROVED, BUCKETS, CLOSE_PRIORITY, DEFAULT_EXCLUDED_MERCHANTS, EXPORT_PRIORITY,
+from cardrecon.config import (APPROVED, BUCKETS, DEFAULT_EXCLUDED_MERCHANTS, EXPORT_PRIORITY,
                               NOT_FOUND, OPEN_DAY_STATUSES, PENDING, REJECTED_STATUSES, REPROCESSED,
                               STATUS_PRIORITY)
 from cardrecon.functions.codes import not_excluded, strip_zeros

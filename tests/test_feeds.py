@@ -57,6 +57,7 @@ def test_framing_and_outcomes(spark):
                             "amount_minor": "00000000000", "unique_no": "1".zfill(26)})
     good = feed_file("LCN_01122025_a.dat", "HEADER x", ["", detail, "   ", detail[:60]], "FOOTER 2", crlf=True)
     only_frame = feed_file("CCN_02122025_b.dat", "HR", [], "TR0")
+    # A deliberately truncated gzip body, made up for the test.
     broken = ("CDN_03122025_c.dat.gz", dt.datetime(2025, 12, 3), 5, bytearray(gzip.compress(b"HR\nx\nTR")[:12]))
     plain_twin = feed_file("LDN_04122025_d.dat", "HEADER", [render("LDN", {"merchant_id": "00000002"})], "FOOTER", ts=dt.datetime(2025, 12, 4))
     gz_twin = feed_file("LDN_04122025_d.dat.gz", "HEADER", [render("LDN", {"merchant_id": "00000002"})], "FOOTER", gz=True,

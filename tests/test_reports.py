@@ -23,6 +23,7 @@ def test_schedule_fills_gaps_to_month_end(spark):
     d = dt.date(2025, 1, 1)
     lines = spark.createDataFrame([payout(1, "LCN", 7, d, dt.date(2025, 1, 31), 10000, "555", i=1, n=3)], PAYOUT_DDL)
     requests = spark.createDataFrame([("11111111-1", "555")], "payer_id string, coupon string")
+    # Payer id and name made up for the test.
     payers = spark.createDataFrame([("11111111-1", " Ana ")], "payer_id string, name string")
     got = [(r.installment_no, r.pay_date, r.amount, r.paid, r.owed, r.payer_name)
            for r in receivables.installment_schedule(lines, requests, payers).orderBy("installment_no").collect()]
