@@ -33,11 +33,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return d
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local-mode session without it (a laptop or a
+    test) gets a fresh scratch folder, since all of its tasks share one machine.
+    """
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if d:
+        return d
+    if sc.master.startswith("local"):
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="cardrecon-checkpoints-")
+        sc.setCheckpointDir(d)
+        return sc.getCheckpointDir() or d
+    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
