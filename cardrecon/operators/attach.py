@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardrecon.config import DEFAULT_DOC_TYPE
 from cardrecon.functions.codes import as_number, report_coupon, strip_zeros
 from cardrecon.functions.text import doc_code_of
+from cardrecon.operators.dims import left_join_skipping_nulls
 
 
 def attach_coupon(matched: DataFrame, attempts: DataFrame, coupon_col: str = "coupon", narrow: bool = False) -> DataFrame:
@@ -32,10 +33,8 @@ def attach_coupon(matched: DataFrame, attempts: DataFrame, coupon_col: str = "co
         F.col("payer_id").alias("a_payer_id"),
         F.col("response").alias("a_response"),
     )
-    cond = ((F.col(coupon_col) == F.col("_a_coupon"))
-            & (F.col("s_sale_date") == F.col("_a_sale_date"))
-            & (F.col("s_sale_id") == F.col("_a_sale_id")))
-    return matched.join(a, cond, "left").drop("_a_coupon", "_a_sale_date", "_a_sale_id")
+    return left_join_skipping_nulls(matched, a, [coupon_col, "s_sale_date", "s_sale_id"],
+                                    ["_a_coupon", "_a_sale_date", "_a_sale_id"])
 
 
 def attach_web_order(payouts: DataFrame, web_orders: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def attach_web_order(payouts: DataFrame, web_orders: DataFrame) -> DataFrame:
                           F.col("session_id").alias("w_session_id"),
                           F.col("order_ref").alias("w_order_ref")).filter(F.col("_w_key").isNotNull())
     p = payouts.withColumn("_p_key", as_number("unique_no"))
-    return p.join(w, F.col("_p_key") == F.col("_w_key"), "left").drop("_p_key", "_w_key")
+    return left_join_skipping_nulls(p, w, ["_p_key"], ["_w_key"]).drop("_p_key")
 
 
 def resolve_doc_type(df: DataFrame, sale_doc: str = "s_doc_type", response: str = "a_response",

@@ -117,13 +117,13 @@ def match_payouts(payouts: DataFrame, sales: DataFrame, mode: str = "fallback_gu
     filtered by a broadcast of the payouts' distinct keys, when that set is provably small,
     so the sale history is scanned but never shuffled.
     """
-    from cardrecon.operators.dims import narrow_to
+    from cardrecon.operators.dims import left_join_skipping_nulls, narrow_to
 
     left = payout_match_keys(payouts, mode)
     right = sale_match_keys(sales, mode, sale_columns, prefix)
     if narrow:
         right = narrow_to(right, left, _KEYS)
-    return left.join(right, on=_KEYS, how="left").drop(*_KEYS)
+    return left_join_skipping_nulls(left, right, _KEYS).drop(*_KEYS)
 
 
 def match_pairs(payouts: DataFrame, sales: DataFrame, mode: str) -> DataFrame:
