@@ -581,3 +581,8 @@ def payout_match_rate_by_day(spark, folder) -> DataFrame:
 def installment_gaps(spark, folder) -> DataFrame:
     """Credit sales whose reported installments skip a number below the highest reported."""
     return audits.installment_gaps(_t(spark, folder).payout_history)
+
+
+def overdue_installments(spark, folder) -> DataFrame:
+    """Credit installments expected by the cut-off date that no payout line reports."""
+    return receivables.overdue_installments(_t(spark, folder).payout_history, OUTSTANDING_AS_OF)

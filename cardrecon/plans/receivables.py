@@ -110,3 +110,36 @@ def installment_schedule(payouts: DataFrame, requests: DataFrame, payers: DataFr
                         "installments", F.col("amount").cast("long").alias("amount"), "pay_date",
                         F.col("paid").cast("long").alias("paid"), F.col("owed").cast("long").alias("owed"),
                         repair_name("_p_name").alias("payer_name"))
+
+
+def overdue_installments(payouts: DataFrame, as_of) -> DataFrame:
+    """Credit installments whose expected pay date has passed without a payout line.
+
+    Per credit sale (valid unique number, without leading zeros) the base is its lowest
+    reported installment; installment i is expected on the base pay date moved by
+    (i - base installment) months, clamped to month end.  Unreported installments expected on
+    or before ``as_of`` are listed with the base amount in whole units and the merchant.
+    Each sale expands to at most its installment count, so the work stays per sale.
+    """
+    from cardrecon.functions.codes import effective_merchant, is_valid_unique
+
+    rows = payouts.filter((F.col("kind") == CREDIT_PAYOUT) & F.coalesce(is_valid_unique("unique_no"), F.lit(False))
+                          & F.col("installment_no").isNotNull())
+    rows = rows.withColumn("sale_unique_no", strip_zeros("unique_no"))
+    base = rows.groupBy("sale_unique_no").agg(F.min(F.struct(
+        F.col("installment_no").alias("i"), F.col("settlement_id").alias("sid"), F.col("installments").alias("n"),
+        F.col("pay_date").alias("pay_date"), F.col("amount_minor").alias("amount_minor"),
+        effective_merchant().alias("merchant"))).alias("_b"))
+    base = base.select("sale_unique_no", F.col("_b.i").alias("base_i"), F.col("_b.n").alias("installments"),
+                       F.col("_b.pay_date").alias("base_pay_date"), units(F.col("_b.amount_minor")).alias("amount"),
+                       F.col("_b.merchant").alias("effective_merchant_id"))
+    seen = rows.select(F.col("sale_unique_no").alias("_s"), F.col("installment_no").alias("_i")).distinct()
+    expected = (base.filter((F.col("installments") > 1) & F.col("base_pay_date").isNotNull())
+                .withColumn("installment_no", F.explode(F.sequence(F.lit(1), F.col("installments"))))
+                .withColumn("expected_pay_date",
+                            F.add_months(F.col("base_pay_date"), F.col("installment_no") - F.col("base_i"))))
+    missing = expected.join(seen, (F.col("sale_unique_no") == F.col("_s")) & (F.col("installment_no") == F.col("_i")),
+                            "left_anti")
+    return (missing.filter(F.col("expected_pay_date") <= F.lit(as_of))
+            .select("sale_unique_no", "effective_merchant_id", F.col("installment_no").cast("int").alias("installment_no"),
+                    "installments", "expected_pay_date", "amount"))
