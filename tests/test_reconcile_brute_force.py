@@ -178,3 +178,21 @@ def test_merge_coupons(spark, scale):
     added = {(r.sale_id, r.coupon, r.sale_date, r.coupon_source) for r in merged
              if r.attempt_id not in {a.attempt_id for a in attempts}}
     assert added == new
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_payout_lag_percentiles_within_rank_tolerance(spark, scale):
+    folder = data_dir(scale)
+    groups = {}
+    for p in Tables(spark, folder).payout_history.collect():
+        first = p.kind == "LDN" or (p.kind == "LCN" and p.installment_no in (None, 1))
+        if first and p.pay_date is not None and p.sale_date is not None:
+            groups.setdefault((p.kind, p.merchant_id), []).append((p.pay_date - p.sale_date).days)
+    got = {(r.kind, r.merchant_id): r for r in jobs.payout_lag_percentiles(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for key, lags in groups.items():
+        ordered, n, r = sorted(lags), len(lags), got[key]
+        assert r.lags == n
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [k for k, v in enumerate(ordered, start=1) if v == value]
+            assert any(abs(k - q * n) <= max(0.01 * n, 1) for k in ranks), (key, q, value)
