@@ -30,7 +30,7 @@ def outstanding_balance(payouts, sales, attempts, as_of, kinds=(CREDIT_PAYOUT, D
     i = F.when(credit, F.coalesce(F.col("installment_no"), F.lit(1))).otherwise(F.lit(1))
     exact_major = F.col("amount_minor").cast("decimal(20,0)") / F.lit(100)
     sale_total = F.when(credit, F.coalesce(rounded("s_amount_minor").cast("decimal(20,2)"),
-                                           (exact_major * n).cast("decimal(20,2)"))) \
+                                           (exact_major * F.col("installments")).cast("decimal(20,2)"))) \
         .otherwise(units("amount_minor").cast("decimal(20,2)"))
     owed = F.when(credit, rounded("amount_minor")).otherwise(units("amount_minor"))
     coupon = F.when(credit, report_coupon_zeros_kept()).otherwise(report_coupon())

@@ -26,7 +26,7 @@ SELECT kind, settlement_id, s_sale_id AS sale_id,
        CASE WHEN kind = 'LCN' THEN coalesce(installment_no, 1) ELSE 1 END AS installment_no,
        CASE WHEN kind = 'LCN' THEN coalesce(installments, 1) ELSE 1 END AS installments,
        CAST(CASE WHEN kind = 'LCN' THEN coalesce(CAST(round(CAST(s_amount_minor AS DECIMAL(20, 0)) / 100) AS DECIMAL(20, 2)),
-                                                 CAST(amount_minor AS DECIMAL(20, 0)) / 100 * coalesce(installments, 1))
+                                                 CAST(amount_minor AS DECIMAL(20, 0)) / 100 * installments)
                  ELSE trunc(amount_minor / 100) END AS DECIMAL(20, 2)) AS sale_total,
        CAST(CASE WHEN kind = 'LCN' THEN round(CAST(amount_minor AS DECIMAL(20, 0)) / 100) ELSE trunc(amount_minor / 100) END AS BIGINT) AS owed
 FROM pa
