@@ -586,3 +586,8 @@ def installment_gaps(spark, folder) -> DataFrame:
 def overdue_installments(spark, folder) -> DataFrame:
     """Credit installments expected by the cut-off date that no payout line reports."""
     return receivables.overdue_installments(_t(spark, folder).payout_history, OUTSTANDING_AS_OF)
+
+
+def payout_delay_by_merchant_month(spark, folder) -> DataFrame:
+    """Monthly sale-to-first-payout delay per card kind and merchant."""
+    return audits.payout_delay_by_merchant_month(_t(spark, folder).payout_history)

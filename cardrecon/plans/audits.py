@@ -97,3 +97,21 @@ def installment_gaps(payouts: DataFrame) -> DataFrame:
             .filter(F.size("missing_installments") > 0)
             .select("sale_unique_no", "installments", "highest_reported",
                     F.size("_seen").cast("int").alias("reported"), "missing_installments"))
+
+
+def payout_delay_by_merchant_month(payouts: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Monthly trend of sale-to-first-payout delay per card kind and merchant.
+
+    First payouts are debit lines and credit installment 1 (or unnumbered) with both dates.
+    Per pay month: lines, average and longest delay in days, and lines paid more than
+    ``late_after_days`` after the sale.  All measures aggregate map-side.
+    """
+    first = (F.col("kind") == DEBIT_PAYOUT) | ((F.col("kind") == CREDIT_PAYOUT)
+                                              & (F.col("installment_no").isNull() | (F.col("installment_no") == 1)))
+    lags = (payouts.filter(first & F.col("pay_date").isNotNull() & F.col("sale_date").isNotNull())
+            .select(F.trunc("pay_date", "month").alias("month"), "kind", "merchant_id",
+                    F.datediff("pay_date", "sale_date").alias("lag")))
+    return lags.groupBy("month", "kind", "merchant_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.avg("lag").alias("avg_delay_days"),
+        F.max("lag").alias("max_delay_days"),
+        F.count(F.when(F.col("lag") > late_after_days, 1)).alias("late_lines"))
