@@ -10,11 +10,19 @@ from cardrecon.functions.codes import report_coupon, strip_zeros
 from cardrecon.functions.money import exact
 
 
-def sales_report(sales: DataFrame, attempts: DataFrame, kind, start, end) -> DataFrame:
-    """Closed sales of one kind sold in [start, end], joined to attempts on the coupon alone."""
+def sales_report(sales: DataFrame, attempts: DataFrame, kind, start, end, dedupe: bool = False) -> DataFrame:
+    """Closed sales of one kind sold in [start, end], joined to attempts on the coupon alone.
+
+    Repeated sale rows and several attempts per coupon multiply the report's rows (and so its
+    totals); ``dedupe=True`` keeps one copy of each identical sale row and one row per
+    (coupon, payer) instead.
+    """
     rows = (sales.filter((F.col("kind") == kind) & F.col("sale_date").between(F.lit(start), F.lit(end)))
             .withColumn("coupon", report_coupon()))
     a = attempts.select(strip_zeros("coupon").alias("_a_coupon"), F.col("payer_id").alias("_a_payer"))
+    if dedupe:
+        rows = rows.dropDuplicates()
+        a = a.dropDuplicates()
     out = rows.join(a, F.col("coupon") == F.col("_a_coupon"), "left")
     installments = F.when(F.col("kind") == CREDIT_SALE, F.coalesce(F.col("installments"), F.lit(1))) \
         .otherwise(F.col("installments"))

@@ -84,3 +84,17 @@ def test_profile_totals_keep_both_profiles_on_an_empty_day(spark):
     assert got == {"SD": (0,) * 6, "FICA": (0,) * 6, "TOTAL": (0,) * 6}
     status = reconciliation.daily_status(sales, attempts, erp, centers, dt.date(2025, 12, 20), "SD").collect()
     assert len(status) == 1 and all(v == 0 for v in status[0])
+
+
+def test_sales_report_dedupe_option(spark):
+    from cardrecon.plans.sales import sales_report
+
+    day = dt.date(2025, 11, 3)
+    sale = (1, "CCN", day, day, 5, 12345, None, "77", "000001", "ZA")
+    sales = spark.createDataFrame([sale, sale], SALE_DDL)
+    attempts = spark.createDataFrame([("0077", "p1"), ("77", "p1"), ("77", "p2")], "coupon string, payer_id string")
+    full = sales_report(sales, attempts, "CCN", day, day).collect()
+    assert len(full) == 6
+    deduped = sales_report(sales, attempts, "CCN", day, day, dedupe=True).collect()
+    assert sorted(r.payer_id for r in deduped) == ["p1", "p2"]
+    assert all(r.amount == Decimal("123.45") and r.installments == 1 for r in deduped)
