@@ -12,8 +12,9 @@ How it stays in proportion to the input:
 * Segments travel packed, many to a row, and a segment value seen often in one task is linked to its
   smallest node there; only that node goes on.  A value shared by n nodes makes about n pairs, not n^2.
 * Such a star can miss a link whose ends both differ too much from the star's centre.  Every miss lies
-  under a segment value with a refuted pair, so for exactly those values all pairs between still separate
-  components are tested afterwards.
+  under a segment value with a refuted pair, so for exactly those values the sketches of all documents are
+  compared afterwards, in tiles of a bounded size; only pairs that the sketches can't rule out go on.
+* Texts are fetched only for pairs whose whole sketches are near enough for a link.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ _BAND_RATIO = 1.5
 _EDGES = np.unique(np.ceil(_BAND_RATIO ** np.arange(90)).astype(np.int64))
 _FLUSH = 2_000_000
 _PART_KEYS = 1_000_000
+_SKETCH_BITS = 1024
+_TILE = 2048
+_TOGETHER = 50_000
 BROADCAST_KEYS = 500_000
 
 
@@ -90,6 +94,12 @@ def set_node(hashes: np.ndarray) -> int:
     return int(both.astype(np.int64)[0])
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """A fixed-length sketch as 64-bit words: each shingle flips one bit."""
+    flips = np.bincount((hashes & np.uint64(_SKETCH_BITS - 1)).astype(np.int64), minlength=_SKETCH_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _measure(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +107,8 @@ def _measure(width: int):
                 sets = shingle_sets(rows.column("text"), width)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([set_node(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "node"])
+                     pa.array([set_node(s) for s in sets], pa.int64()), pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "node", "sketch"])
     return run
 
 
@@ -188,11 +199,12 @@ def _compare(width: int, percent: int):
 
 
 def _verify(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Add ``linked`` to pairs (a, b).  Sizes decide first; texts are fetched for the pairs that remain."""
-    sized = (pairs.join(nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("doc_id").alias("doc_a")), "a")
-             .join(nodes.select(F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("doc_id").alias("doc_b")), "b"))
-    possible = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    sized = reliable_checkpoint(sized.withColumn("possible", possible))
+    """Add ``linked`` to pairs (a, b).  Sizes and sketches decide first; texts are fetched for the pairs that remain."""
+    side = lambda x: nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("doc_id").alias(f"doc_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+    distance = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    possible = ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+                & (distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
+    sized = reliable_checkpoint(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "doc_a", "doc_b", possible.alias("possible")))
     open_pairs = sized.where("possible")
     wanted = open_pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
     few = texts.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
@@ -217,9 +229,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    measured = reliable_checkpoint(texts.mapInArrow(_measure(width), "doc_id long, n_shingles long, node long"))
-    nodes = measured.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    nodes = reliable_checkpoint(nodes)
+    measured = reliable_checkpoint(texts.mapInArrow(_measure(width), "doc_id long, n_shingles long, node long, sketch array<long>"))
+    nodes = reliable_checkpoint(measured.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     shingles = measured.agg(F.sum("n_shingles")).first()[0] or 0
     parts = 1 + max(int(shingles * (100 - percent) / 50) // _PART_KEYS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     pairs = (texts.mapInArrow(_packed(width, percent, parts), "part int, keys binary, nodes binary")
@@ -232,7 +244,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_node = nodes.join(named.select("node", "component"), "node", "left").join(least, "component", "left").select(
         "node", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return (measured.join(of_node, "node", "left")
+    return (measured.drop("sketch").join(of_node, "node", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
@@ -257,11 +269,47 @@ def _missed_links(tested: DataFrame, groups: DataFrame, nodes: DataFrame, texts:
     members = texts.mapInArrow(_members(width, percent, wanted), "key long, node long").distinct()
     if wanted is None:
         members = members.join(shared, "key", "left_semi")
-    members = reliable_checkpoint(_component_of(members, groups, "node", "grp").join(nodes.select("node", "n_shingles"), "node"))
-    left = members.select("key", F.col("node").alias("a"), F.col("grp").alias("group_a"), F.col("n_shingles").alias("n_a"))
-    right = members.select("key", F.col("node").alias("b"), F.col("grp").alias("group_b"), F.col("n_shingles").alias("n_b"))
-    more = (left.join(right, "key").where("a < b and group_a <> group_b")
-            .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-            .select("a", "b").distinct()
+    members = reliable_checkpoint(members)
+    # Keys with the same first node mostly hold the same documents: kept together, their pairs come out once.
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("centre"))
+    shares = sizes.groupBy("centre").agg(F.ceil(F.sum("n") / _TOGETHER).alias("shares"))
+    sizes = sizes.join(shares, "centre").select("key", "centre", "shares", F.ceil(F.col("n") / _TILE).cast("int").alias("tiles"))
+    members = (_component_of(members, groups, "node", "grp").join(nodes.select("node", "n_shingles", "sketch"), "node")
+               .join(sizes, "key").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")))
+    cells = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda u: F.struct(
+        F.least(u, F.col("tile")).alias("i"), F.greatest(u, F.col("tile")).alias("j")))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
+    share = F.pmod(F.xxhash64("centre", F.pmod(F.xxhash64("key"), F.col("shares"))), F.lit(parts))
+    together = F.when(F.col("tiles") == 1, share).otherwise(F.xxhash64("key", "i", "j"))
+    more = (members.withColumn("cell", F.explode(cells))
+            .select("key", "node", "grp", "n_shingles", "sketch", "tile", "tiles", "centre", "shares", "cell.*")
+            .withColumn("together", together).drop("tiles", "centre", "shares").groupBy("together").applyInArrow(_near_sketches(percent), "a long, b long").distinct()
             .join(tested.select("a", "b"), ["a", "b"], "left_anti"))
     return _verify(more, nodes, texts, width, percent).where("linked")
+
+
+def _near_sketches(percent: int):
+    """Pairs under one key, from different components, that sizes and sketches leave possible."""
+    def run(table: pa.Table) -> pa.Table:
+        column = lambda name: table.column(name).to_numpy()
+        order = np.lexsort((column("node"), column("j"), column("i"), column("key")))
+        key, i, j, tile, node, group, size = (column(c)[order] for c in ("key", "i", "j", "tile", "node", "grp", "n_shingles"))
+        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order]
+        cuts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]), [True]]))
+        found = [np.zeros((0, 2), np.int64)]
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if (group[a:b] == group[a]).all():
+                continue
+            for k in range(a, b - 1):
+                rest = slice(k + 1, b)
+                both = size[k] + size[rest]
+                fits = ((group[rest] != group[k]) & ((tile[rest] != tile[k]) | (i[k] == j[k]))
+                        & (np.minimum(size[rest], size[k]) * 100 >= np.maximum(size[rest], size[k]) * percent))
+                at = k + 1 + np.flatnonzero(fits)
+                far = np.bitwise_count(sketch[at] ^ sketch[k]).sum(1, dtype=np.int64)
+                at = at[far * (100 + percent) <= both[at - k - 1] * (100 - percent)]
+                if len(at):
+                    found.append(np.stack([np.full(len(at), node[k]), node[at]], 1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return run
