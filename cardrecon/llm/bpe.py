@@ -58,7 +58,7 @@ class PerfectHash:
             self._put(b, seed, own, keys, self._slot(keys[own], seed), taken)
         free = np.flatnonzero(~taken)
         for b, slot in zip(np.flatnonzero(sizes == 1), free):
-            self._put(b, -1 - int(slot), order[cuts[b]:cuts[b] + 1], keys, slot, taken)
+            self._put(b, -1 - int(slot), order[cuts[b]], keys, slot, taken)
 
     def _put(self, bucket, shift, own, keys, slots, taken) -> None:
         self.shift[bucket] = shift

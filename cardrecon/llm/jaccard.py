@@ -294,7 +294,7 @@ def _near_sketches(percent: int):
         column = lambda name: table.column(name).to_numpy()
         order = np.lexsort((column("node"), column("j"), column("i"), column("key")))
         key, i, j, tile, node, group, size = (column(c)[order] for c in ("key", "i", "j", "tile", "node", "grp", "n_shingles"))
-        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order]
+        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(order), -1)[order]
         cuts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]), [True]]))
         found = [np.zeros((0, 2), np.int64)]
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
