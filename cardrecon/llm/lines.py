@@ -4,7 +4,9 @@ A line of length l is cut into distance + 1 segments.  A line within that many e
 whole, at a place that moves by no more than the edits allow; so longer lines probe for the segments of lines
 of their own and slightly smaller lengths at those places.  Pairs that meet are verified by edit distance.
 
-Lines travel as hashes: segment keys are computed where the text is read, equal lines are merged before
+Lines that share a segment need not be alike: many lines may hold one phrase.  So every key carries a signature
+of the line's eight pieces, at each place to which the edits could move them, and lines only meet if enough
+pieces agree.  Lines travel as hashes: segment keys are computed where the text is read, equal lines are merged before
 anything is shuffled, and text is fetched again only for pairs to verify.
 """
 
@@ -17,6 +19,7 @@ from cardrecon.operators.dims import narrow_to
 from cardrecon.session import reliable_checkpoint
 
 _POSITIONS = 1 << 31
+_PIECES = 8
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -38,6 +41,28 @@ def _keys(line: Column, length: Column, distance: int) -> list[tuple[str, Column
     return keys
 
 
+def _signatures(line: Column, length: Column, distance: int) -> list[tuple[str, Column]]:
+    """For lines shorter by 0 to ``distance`` characters, one byte for each of the pieces that such a line has,
+    read from this line at every place to which the edits could have moved them."""
+    out = []
+    for less in range(distance + 1):
+        around = (distance - less) // 2
+        for move in range(-around, less + around + 1):
+            sign = F.lit(0).cast("long")
+            for k in range(_PIECES):
+                start, size = _segment(length - less, k, _PIECES)
+                piece = F.xxhash64(F.substring(line, F.greatest(start + move, F.lit(1)), size)).bitwiseAND(F.lit(255))
+                sign = sign.bitwiseOR(F.shiftleft(piece, 8 * k))
+            out.append((f"sign_{less}_{move + distance}", sign))
+    return out
+
+
+def _alike(own: Column, seen: Column, distance: int) -> Column:
+    """Whether all but ``distance`` pieces of one line are seen in the other."""
+    agrees = lambda k: F.exists(seen, lambda s: F.shiftright(s.bitwiseXOR(own), 8 * k).bitwiseAND(F.lit(255)) == 0).cast("int")
+    return sum((agrees(k) for k in range(1, _PIECES)), agrees(0)) >= _PIECES - distance
+
+
 def _exploded(docs: DataFrame, least: int) -> DataFrame:
     """Every line that is long enough, with its document, position, text without outer blanks, and two hashes."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("position", "raw"))
@@ -48,9 +73,12 @@ def _exploded(docs: DataFrame, least: int) -> DataFrame:
 def near_lines(docs: DataFrame, distinct: DataFrame, distance: int, least: int) -> DataFrame:
     """Hashes (h1, h2) of the lines within ``distance`` edits of a line that first occurs earlier."""
     names = [c for c in distinct.columns if c.startswith(("own_", "probe_"))]
-    keys = distinct.select("h1", "length", F.explode(F.array(*(F.struct(F.lit(n.startswith("own_")).alias("own"), F.col(n).alias("key")) for n in names))).alias("k")).select("h1", "k.*")
-    own = keys.where("own").select("key", F.col("h1").alias("a"))
-    pairs = reliable_checkpoint(own.join(keys.select("key", F.col("h1").alias("b")), "key").where("a <> b")
+    seen = lambda n: F.array(*(c for c in distinct.columns if c.startswith(f"sign_{n.split('_')[2]}_")))
+    keys = distinct.select("h1", F.explode(F.array(*(
+        F.struct(F.lit(n.startswith("own_")).alias("own"), F.col(n).alias("key"), seen(n).alias("seen")) for n in names))).alias("k")).select("h1", "k.*")
+    own = keys.where("own").select("key", F.col("h1").alias("a"), F.get("seen", F.lit(distance // 2)).alias("sign"))
+    pairs = reliable_checkpoint(own.join(keys.select("key", F.col("h1").alias("b"), "seen"), "key")
+                                .where((F.col("a") != F.col("b")) & _alike(F.col("sign"), F.col("seen"), distance))
                                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("h1")).distinct()
     lines = narrow_to(_exploded(docs, least), wanted, "h1").select("h1", "line").dropDuplicates(["h1"])
@@ -75,7 +103,7 @@ def remove_repeated_lines(docs: DataFrame, distance: int = 1, least: int = 24) -
     lines = _exploded(docs, least)
     place = (F.col("doc_id").cast("decimal(20,0)") * F.lit(_POSITIONS).cast("decimal(10,0)") + F.col("position").cast("decimal(10,0)")).cast("decimal(38,0)")
     keyed = lines.withColumn("length", F.length("line")).withColumn("place", place)
-    named = _keys(F.col("line"), F.col("length"), distance)
+    named = _keys(F.col("line"), F.col("length"), distance) + _signatures(F.col("line"), F.col("length"), distance)
     distinct = reliable_checkpoint(
         keyed.select("h1", "h2", "length", "place", *(k.alias(n) for n, k in named)).groupBy("h1", "h2")
         .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.first("length").alias("length"), *(F.first(n).alias(n) for n, _ in named)))
