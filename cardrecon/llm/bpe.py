@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardrecon.llm.words import mix, row_hashes, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED = 400_000
+_REMEMBERED = 100_000
 
 
 class PerfectHash:
@@ -179,3 +179,11 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
     ready = tokens.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
     return ready.mapInArrow(_decoder(shared), "doc_id long, ids array<int>, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``decode(encode(docs))`` in one pass of each task, so that ids don't leave it in between."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    encoder, decoder = _encoder(shared, pattern), _decoder(shared)
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+            .mapInArrow(lambda batches: decoder(encoder(batches)), "doc_id long, ids array<int>, decoded binary"))

@@ -54,8 +54,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes they decode to."""
-    words = vocabulary()
-    coded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), words), words)
+    coded = bpe.encode_and_decode(read_table(spark, folder, "documents"), vocabulary())
     ids = F.translate(F.col("ids").cast("string"), "[] ", "")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

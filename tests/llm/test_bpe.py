@@ -37,4 +37,6 @@ def test_equals_reference_library_and_round_trips(spark, words):
         text = texts[r.doc_id] or ""
         assert r.ids == reference.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
+    at_once = {(r.doc_id, *r.ids) for r in bpe.encode_and_decode(docs, words).collect()}
+    assert at_once == {(r.doc_id, *r.ids) for r in rows}
     assert bpe.decode(bpe.encode(docs.where("false"), words), words).count() == 0
