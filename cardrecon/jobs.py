@@ -552,7 +552,7 @@ def ingest_stream(spark, folder) -> DataFrame:
     store, ckpt = _fresh_store(spark, "ingest-stream")
     store.commit("seed", replaces={"file_log": t.file_log, "card_sales": t.card_sales, "payouts": t.payouts},
                  partitions=DEFAULT_PARTITIONS)
-    run(feed_rows_stream(spark, folder, glob="feed_files.parquet"), store, ckpt, LOAD_AS_OF)
+    run(feed_rows_stream(spark, f"{folder}/feed_files.parque[t]"), store, ckpt, LOAD_AS_OF)
     return store.read("load_report").select(*ingest.REPORT_COLUMNS)
 
 
@@ -566,8 +566,8 @@ def reconcile_stream(spark, folder) -> DataFrame:
     store.commit("seed", replaces={"coupon_attempts": attempts, "attempts_at_start": attempts,
                                    "erp_payments": t.erp_payments, "payers": t.payers})
     sales_schema = t.card_sales.schema
-    stream = (spark.readStream.schema(sales_schema).option("pathGlobFilter", "card_sales.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(folder))
+    stream = (spark.readStream.schema(sales_schema).option("maxFilesPerTrigger", 1)
+              .parquet(f"{folder}/card_sales.parque[t]"))  # a pattern finds a single file and a folder of files alike
     run(stream, store, ckpt)
     return store.read("reconcile_log").select("sale_id", "status", "coupon", "payer_id", "customer_name")
 

@@ -47,6 +47,11 @@ def _installment_terms(retention: Column, i: Column, n: Column):
     return i_eff, n_eff
 
 
+def not_below_zero(amount: Column) -> Column:
+    """Negative amounts as 0; a missing amount stays missing (``greatest`` would turn it into 0)."""
+    return F.when(amount < 0, F.lit(0).cast("long")).otherwise(amount)
+
+
 def owed_prorata(sale_minor: Column, payout_minor: Column, i: Column, n: Column, retention: Column) -> Column:
     """What is still owed after installment i of n, pro rata: sale * (n - i) / n, rounded.
 
@@ -56,8 +61,7 @@ def owed_prorata(sale_minor: Column, payout_minor: Column, i: Column, n: Column,
     installment = rounded(payout_minor)
     sale = F.coalesce(rounded(sale_minor), installment * n_eff)
     share = F.try_divide(sale.cast("decimal(20,0)") * (n_eff - F.coalesce(i_eff, F.lit(0))), n_eff)
-    return F.when(n_eff.isNull(), F.lit(0).cast("long")).otherwise(F.greatest(F.lit(0).cast("long"),
-                                                                               round_half_away(share)))
+    return F.when(n_eff.isNull(), F.lit(0).cast("long")).otherwise(not_below_zero(round_half_away(share)))
 
 
 def owed_cumulative(sale_minor: Column, payout_minor: Column, i: Column, n: Column, retention: Column) -> Column:
@@ -71,7 +75,7 @@ def owed_cumulative(sale_minor: Column, payout_minor: Column, i: Column, n: Colu
     n_c = F.when(missing_n, F.lit(1)).otherwise(n_eff)
     installment = rounded(payout_minor)
     sale = F.coalesce(rounded(sale_minor), installment * n_c)
-    owed = F.greatest(F.lit(0).cast("long"), sale - i_c * installment)
+    owed = not_below_zero(sale - i_c * installment)
     return F.when(owed <= 1, F.lit(0).cast("long")).otherwise(owed)
 
 

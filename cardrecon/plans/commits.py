@@ -46,9 +46,9 @@ def close_day(store, day, user: str, detail: str, batch_id: str | None = None,
         [(audit_base + 1, detail, user, n, datetime.now())],
         "audit_id long, detail string, user_id string, rows_sent long, sent_at timestamp")
     remaining = sales.join(rows.select("sale_id"), "sale_id", "left_anti")
-    store.commit(batch_id or f"close-{day}", appends={"sale_history": rows, "close_audit": audit},
-                 replaces={"card_sales": remaining})
-    return None, n
+    moved = store.commit(batch_id or f"close-{day}-v{store.version()}", appends={"sale_history": rows, "close_audit": audit},
+                         replaces={"card_sales": remaining})
+    return None, n if moved else 0
 
 
 def archive_sales(store, kind, status, batch_id: str | None = None) -> int:
@@ -99,8 +99,10 @@ def validate_coupons(store, batch_id: str | None = None) -> int:
 def reprocess_coupons(store, corrections: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Apply corrected coupons: a PROCESADO attempt and sale status for each ERP hit; returns the outcomes."""
     sales, attempts = store.read("card_sales"), store.read("coupon_attempts")
-    outcome = reliable_checkpoint(reconciliation.reprocess_coupons(corrections, store.read("erp_payments")))
-    ok = outcome.filter("success")
+    outcome = reliable_checkpoint(reconciliation.reprocess_coupons(corrections, store.read("erp_payments"), ("erp_payer_id", "erp_response")))
+    # Of several corrections for one sale that the ERP knows, one is applied.
+    ok = (outcome.filter("success").groupBy("sale_id").agg(F.max(F.struct("coupon", "erp_payer_id", "erp_response")).alias("c"))
+          .select("sale_id", "c.*"))
     if not ok.isEmpty():
         base = lifecycle.max_value(attempts, "attempt_id")
         sale_dates = sales.select(F.col("sale_id").alias("_s"), F.col("sale_date"), F.col("kind"))
@@ -108,11 +110,11 @@ def reprocess_coupons(store, corrections: DataFrame, batch_id: str | None = None
                .select((F.lit(base) + F.col("sale_id")).alias("attempt_id"), "sale_id", "coupon",
                        strip_zeros("coupon").alias("coupon_clean"), "sale_date",
                        F.lit("CAJA").alias("coupon_source"), F.lit(REPROCESSED).alias("state"),
-                       F.lit(None).cast("string").alias("payer_id"), F.lit(None).cast("string").alias("response")))
+                       F.col("erp_payer_id").alias("payer_id"), F.col("erp_response").alias("response")))
         new_sales = _keyed_update(sales, ok.withColumn("status", F.lit(REPROCESSED)), "sale_id", ["status"])
         store.commit(batch_id or f"reprocess-v{store.version()}", appends={"coupon_attempts": new.select(*ATTEMPT_COLUMNS)},
                      replaces={"card_sales": new_sales})
-    return outcome
+    return outcome.drop("erp_payer_id", "erp_response")
 
 
 def enrich_customer_names(store, day, batch_id: str | None = None) -> DataFrame:

@@ -214,9 +214,12 @@ def validate_coupons(sales: DataFrame, attempts: DataFrame, erp: DataFrame) -> D
                        F.when(F.col("erp_found"), F.col("erp_response")).alias("response"))
 
 
-def reprocess_coupons(corrections: DataFrame, erp: DataFrame) -> DataFrame:
-    """Apply corrected coupons ``(sale_id, coupon)``: success when the ERP knows the coupon."""
+def reprocess_coupons(corrections: DataFrame, erp: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Apply corrected coupons ``(sale_id, coupon)``: success when the ERP knows the coupon.
+
+    ``extra`` names ERP columns to return as well (erp_payer_id, erp_response).
+    """
     rows = lookup_erp(corrections.select("sale_id", "coupon"), "coupon", erp)
     message = F.when(F.col("erp_found"), F.lit("coupon found in ERP; sale marked PROCESADO")) \
         .otherwise(F.lit("coupon not found in ERP; nothing changed"))
-    return rows.select("sale_id", "coupon", F.col("erp_found").alias("success"), message.alias("message"))
+    return rows.select("sale_id", "coupon", F.col("erp_found").alias("success"), message.alias("message"), *extra)

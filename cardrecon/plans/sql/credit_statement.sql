@@ -39,5 +39,5 @@ SELECT settlement_id, s_sale_id AS sale_id,
        CASE WHEN paid_in_period THEN CASE WHEN pay_date > DATE '2025-11-30' THEN 0 ELSE inst END ELSE 0 END AS paid,
        installments - installment_no AS remaining,
        CASE WHEN n_eff IS NULL THEN 0
-            ELSE greatest(0, CAST(round(CAST(coalesce(sale_r, inst * n_eff) AS DECIMAL(38, 10)) * (n_eff - coalesce(i_eff, 0)) / n_eff) AS BIGINT)) END AS owed
+            ELSE (CASE WHEN CAST(round(CAST(coalesce(sale_r, inst * n_eff) AS DECIMAL(38, 10)) * (n_eff - coalesce(i_eff, 0)) / n_eff) AS BIGINT) < 0 THEN 0 ELSE CAST(round(CAST(coalesce(sale_r, inst * n_eff) AS DECIMAL(38, 10)) * (n_eff - coalesce(i_eff, 0)) / n_eff) AS BIGINT) END) END AS owed
 FROM x

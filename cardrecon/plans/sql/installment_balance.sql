@@ -24,7 +24,7 @@ x AS (
 y AS (SELECT *, CASE WHEN n1 IS NULL THEN 1 ELSE i1 END AS ic, coalesce(n1, 1) AS nc FROM x)
 SELECT settlement_id, s_sale_id AS sale_id,
        CASE WHEN n1 IS NULL THEN 0
-            ELSE greatest(0, CAST(round(CAST(coalesce(sale_r, inst * n1) AS DECIMAL(38, 10)) * (n1 - coalesce(i1, 0)) / n1) AS BIGINT)) END AS owed_prorata,
-       CASE WHEN greatest(0, coalesce(sale_r, inst * nc) - ic * inst) <= 1 THEN 0
-            ELSE greatest(0, coalesce(sale_r, inst * nc) - ic * inst) END AS owed_cumulative
+            ELSE (CASE WHEN CAST(round(CAST(coalesce(sale_r, inst * n1) AS DECIMAL(38, 10)) * (n1 - coalesce(i1, 0)) / n1) AS BIGINT) < 0 THEN 0 ELSE CAST(round(CAST(coalesce(sale_r, inst * n1) AS DECIMAL(38, 10)) * (n1 - coalesce(i1, 0)) / n1) AS BIGINT) END) END AS owed_prorata,
+       CASE WHEN (CASE WHEN coalesce(sale_r, inst * nc) - ic * inst < 0 THEN 0 ELSE coalesce(sale_r, inst * nc) - ic * inst END) <= 1 THEN 0
+            ELSE (CASE WHEN coalesce(sale_r, inst * nc) - ic * inst < 0 THEN 0 ELSE coalesce(sale_r, inst * nc) - ic * inst END) END AS owed_cumulative
 FROM y

@@ -9,7 +9,7 @@ from cardrecon.config import CREDIT_PAYOUT, DEBIT_PAYOUT, DEFAULT_DOC_TYPE, NO_P
 from cardrecon.functions.codes import is_numeric, report_coupon, report_coupon_zeros_kept
 from cardrecon.functions.money import rounded, units
 from cardrecon.operators.attach import attach_coupon, attach_web_order, resolve_doc_type
-from cardrecon.operators.balances import flag_period, owed_cumulative, owed_prorata
+from cardrecon.operators.balances import flag_period, not_below_zero, owed_cumulative, owed_prorata
 from cardrecon.operators.matching import match_payouts
 from cardrecon.plans.matched import latest_installment_flags
 
@@ -92,7 +92,7 @@ def statement_export(statement_with_cumulative: DataFrame) -> DataFrame:
     return s.select("coupon", "auth_code", "sale_date", "pay_date",
                     F.coalesce(F.col("payer_id"), F.lit(NO_PAYER_TEXT)).alias("payer_id"),
                     "doc_type", "installment_no", "installments", "sale_total", "amount", "paid",
-                    F.greatest(F.lit(0), F.col("remaining")).alias("remaining"),
+                    not_below_zero(F.col("remaining")).alias("remaining"),
                     F.col("owed_cumulative").alias("owed"))
 
 

@@ -128,26 +128,3 @@ def select_files(files: DataFrame, name=None, start=None, end=None, kinds=None)
     if kinds is not None:
         d = d.filter(F.col("kind").isin(list(kinds)))
     return d.select("file_name", "file_date", "kind")
-
-
-def read_landing_lines(spark: SparkSession, path: str, header_prefixes=("HR",), header_markers=("HEADER",),
-                       trailer_prefixes=("TR", "FOOTER")) -> DataFrame:
-    """Detail lines of very large landing files, read line by line and split across tasks.
-
-    The framed reader keeps each file in one row, which is exact but bounds a file by the
-    size of one row.  Here Spark's text source splits plain files across tasks (gzip files
-    are read whole by one task each); blank lines are dropped, and header and trailer lines
-    are recognised by their markers instead of their position.  Lines carry no number.
-    Columns: file_name, text.
-    """
-    raw = spark.read.text(path)
-    lines = raw.select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-                       F.make_valid_utf8(F.regexp_replace("value", r"\r$", "")).alias("text"))
-    is_frame = F.lit(False)
-    for p in header_prefixes:
-        is_frame = is_frame | F.col("text").startswith(p)
-    for m in header_markers:
-        is_frame = is_frame | F.col("text").contains(m)
-    for p in trailer_prefixes:
-        is_frame = is_frame | F.col("text").startswith(p)
-    return lines.filter(~F.col("text").rlike(r"^\s*$") & ~is_frame)
