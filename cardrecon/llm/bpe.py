@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardrecon.llm.words import mix, row_hashes, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED = 100_000
+_REMEMBERED = 300_000
 
 
 class PerfectHash:
