@@ -562,8 +562,7 @@ def reconcile_stream(spark, folder) -> DataFrame:
 
     t = _t(spark, folder)
     store, ckpt = _fresh_store(spark, "reconcile-stream")
-    attempts = t.coupon_attempts
-    store.commit("seed", replaces={"coupon_attempts": attempts, "attempts_at_start": attempts,
+    store.commit("seed", replaces={"card_sales": t.card_sales, "coupon_attempts": t.coupon_attempts,
                                    "erp_payments": t.erp_payments, "payers": t.payers})
     sales_schema = t.card_sales.schema
     stream = (spark.readStream.schema(sales_schema).option("maxFilesPerTrigger", 1)

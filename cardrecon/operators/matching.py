@@ -126,6 +126,26 @@ def match_payouts(payouts: DataFrame, sales: DataFrame, mode: str = "fallback_gu
     return left_join_skipping_nulls(left, right, _KEYS).drop(*_KEYS)
 
 
+def match_doc_types(payouts: DataFrame, sales: DataFrame, mode: str) -> DataFrame:
+    """Payout lines with the document types of their matched sales, without building the pairs.
+
+    One row per (payout row, document type): ``s_doc_type``, ``s_sales`` (how many matched sales have it) and
+    ``s_first`` (whether the matched sale with the lowest id does).  A payout without a match keeps one
+    row with NULL and counts as its own single match.  Sales are counted per key before the join, so a very
+    common key costs one row on each side.
+    """
+    from cardrecon.operators.dims import left_join_skipping_nulls
+
+    counted = (sale_match_keys(sales, mode, ("sale_id", "doc_type")).groupBy(*_KEYS, "s_doc_type")
+               .agg(F.min("s_sale_id").alias("first_id"), F.count(F.lit(1)).alias("sales")))
+    by_key = counted.groupBy(*_KEYS).agg(
+        F.sort_array(F.collect_list(F.struct("first_id", F.col("s_doc_type").alias("doc_type"), "sales"))).alias("_docs"))
+    joined = left_join_skipping_nulls(payout_match_keys(payouts, mode), by_key, _KEYS).drop(*_KEYS)
+    return (joined.select("*", F.posexplode_outer("_docs").alias("_place", "_doc"))
+            .withColumn("s_doc_type", F.col("_doc.doc_type")).withColumn("s_sales", F.coalesce("_doc.sales", F.lit(1)))
+            .withColumn("s_first", F.coalesce("_place", F.lit(0)) == 0).drop("_docs", "_place", "_doc"))
+
+
 def match_pairs(payouts: DataFrame, sales: DataFrame, mode: str) -> DataFrame:
     """(settlement_id, sale_id) pairs of :func:`match_payouts`."""
     return (match_payouts(payouts, sales, mode, sale_columns=("sale_id",))

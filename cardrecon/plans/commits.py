@@ -19,8 +19,12 @@ from cardrecon.session import reliable_checkpoint
 
 
 def _keyed_update(table: DataFrame, changes: DataFrame, key: str, columns) -> DataFrame:
-    """``table`` with ``columns`` replaced from ``changes`` on matching ``key`` (others untouched)."""
-    ch = changes.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_new_{c}") for c in columns])
+    """``table`` with ``columns`` replaced from ``changes`` on matching ``key`` (others untouched).
+
+    Of several changes for one key the greatest is applied, so ``table`` never gains rows.
+    """
+    ch = (changes.groupBy(F.col(key).alias("_k")).agg(F.max(F.struct(*columns)).alias("_c"))
+          .select("_k", *[F.col(f"_c.{c}").alias(f"_new_{c}") for c in columns]))
     out = table.join(ch, F.col(key) == F.col("_k"), "left")
     for c in columns:
         out = out.withColumn(c, F.when(F.col("_k").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)))
@@ -144,7 +148,7 @@ def reconcile_new_sales(store, batch_id: str | None = None, sales_subset: DataFr
     checked = reconciliation.validate_coupons(scope, merged, erp)
     new_attempts = reliable_checkpoint(
         _keyed_update(merged, checked, "attempt_id", ["coupon_clean", "state", "payer_id", "response"]))
-    before = scope.select("sale_id", F.col("status").alias("previous_status"))
+    before = scope.groupBy("sale_id").agg(F.max("status").alias("previous_status"))
     log = (outcome.join(before, "sale_id")
            .withColumn("step", F.when((F.col("previous_status") == "PENDIENTE")
                                       & F.col("status").isin(APPROVED, NOT_FOUND), F.lit("validated"))

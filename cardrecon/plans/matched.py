@@ -137,12 +137,9 @@ def installment_balance(payouts: DataFrame, sales: DataFrame) -> DataFrame:
 def unmatched_payouts(payouts: DataFrame, sales: DataFrame) -> DataFrame:
     """Payout lines with no fallback-guarded match, one row per settlement id."""
     m = match_payouts(payouts, sales, "fallback_guarded", sale_columns=("sale_id",))
-    unmatched = m.filter(F.col("s_sale_id").isNull())
-    matched_ids = m.filter(F.col("s_sale_id").isNotNull()).select("settlement_id").distinct()
-    return (unmatched.join(matched_ids, "settlement_id", "left_anti")
-            .select("settlement_id", "kind", "merchant_id", "pay_date", "amount_minor",
-                    report_coupon().alias("coupon"))
-            .dropDuplicates(["settlement_id"]))
+    line = F.struct("kind", "merchant_id", "pay_date", "amount_minor", report_coupon().alias("coupon"))
+    per_id = m.groupBy("settlement_id").agg(F.count("s_sale_id").alias("_matches"), F.min(line).alias("_line"))
+    return per_id.filter("_matches = 0").select("settlement_id", "_line.*")
 
 
 def sales_without_payout(payouts: DataFrame, sales: DataFrame) -> DataFrame:

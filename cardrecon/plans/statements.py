@@ -10,7 +10,7 @@ from cardrecon.functions.codes import is_numeric, report_coupon, report_coupon_z
 from cardrecon.functions.money import rounded, units
 from cardrecon.operators.attach import attach_coupon, attach_web_order, resolve_doc_type
 from cardrecon.operators.balances import flag_period, not_below_zero, owed_cumulative, owed_prorata
-from cardrecon.operators.matching import match_payouts
+from cardrecon.operators.matching import match_doc_types, match_payouts
 from cardrecon.plans.matched import latest_installment_flags
 
 STATEMENT_COLUMNS = ["settlement_id", "sale_id", "coupon", "auth_code", "sale_date", "pay_date", "payer_id",
@@ -99,8 +99,9 @@ def statement_export(statement_with_cumulative: DataFrame) -> DataFrame:
 def period_balances(payouts: DataFrame, sales: DataFrame, start, end) -> DataFrame:
     """Per card kind: period sales, received and receivable from archived payout lines.
 
-    The matched measures and the credit-only measures are aggregated separately, stacked
-    with a zero row per kind, and summed per kind: no join between the aggregates.
+    Each measure is aggregated on its own, stacked with a zero row per kind, and summed per kind: no join
+    between the aggregates.  Payouts are matched only with the period's sales, and for the debit amounts
+    received only the period's payouts are matched.
     """
     def in_period(c):
         return F.col(c).between(F.lit(start), F.lit(end))
@@ -110,13 +111,15 @@ def period_balances(payouts: DataFrame, sales: DataFrame, start, end) -> DataFra
 
     numeric = F.coalesce(is_numeric("unique_no"), F.lit(False))
     dec = "decimal(30,2)"
-    m = match_payouts(payouts.filter(F.col("kind").isin(CREDIT_PAYOUT, DEBIT_PAYOUT)), sales, "fallback_guarded",
-                      sale_columns=("sale_id", "sale_date", "amount_minor"))
-    from_matches = m.groupBy("kind").agg(
-        F.sum(F.when(numeric & in_period("s_sale_date"), major("s_amount_minor"))).cast(dec).alias("sales"),
-        F.sum(F.when((F.col("kind") == DEBIT_PAYOUT) & in_period("pay_date"), major("amount_minor")))
-        .cast(dec).alias("received"),
-        F.lit(None).cast(dec).alias("credit_receivable"))
+    none = F.lit(None).cast(dec)
+    sold = match_payouts(payouts.filter(F.col("kind").isin(CREDIT_PAYOUT, DEBIT_PAYOUT) & numeric),
+                         sales.filter(in_period("sale_date")), "fallback_guarded", sale_columns=("sale_date", "amount_minor"))
+    sold = (sold.filter(F.col("s_sale_date").isNotNull()).groupBy("kind")
+            .agg(F.sum(major("s_amount_minor")).cast(dec).alias("sales"), none.alias("received"), none.alias("credit_receivable")))
+    debit = match_payouts(payouts.filter((F.col("kind") == DEBIT_PAYOUT) & in_period("pay_date")), sales, "fallback_guarded",
+                          sale_columns=("sale_id",))
+    debit = debit.groupBy("kind").agg(none.alias("sales"), F.sum(major("amount_minor")).cast(dec).alias("received"),
+                                      none.alias("credit_receivable"))
     credit = (payouts.filter((F.col("kind") == CREDIT_PAYOUT) & numeric & in_period("pay_date"))
               .groupBy("kind")
               .agg(F.lit(None).cast(dec).alias("sales"), F.sum(major("amount_minor")).cast(dec).alias("received"),
@@ -125,7 +128,7 @@ def period_balances(payouts: DataFrame, sales: DataFrame, start, end) -> DataFra
     spark = payouts.sparkSession
     zero = spark.createDataFrame([(CREDIT_PAYOUT,), (DEBIT_PAYOUT,)], "kind string").select(
         "kind", *[F.lit(0).cast(dec).alias(c) for c in ("sales", "received", "credit_receivable")])
-    stacked = zero.unionByName(from_matches.filter(F.col("kind").isin(CREDIT_PAYOUT, DEBIT_PAYOUT))).unionByName(credit)
+    stacked = zero.unionByName(sold).unionByName(debit).unionByName(credit)
     totals = stacked.groupBy("kind").agg(*[F.sum(c).cast(dec).alias(c) for c in ("sales", "received",
                                                                                  "credit_receivable")])
     receivable = F.when(F.col("kind") == CREDIT_PAYOUT, F.col("credit_receivable")) \
@@ -134,16 +137,19 @@ def period_balances(payouts: DataFrame, sales: DataFrame, start, end) -> DataFra
 
 
 def credit_totals_by_doc(payouts: DataFrame, sales: DataFrame, start, end) -> DataFrame:
-    """Credit payouts received in a period and still receivable, by the matched sale's document type."""
+    """Credit payouts received in a period and still receivable, by the matched sale's document type.
+
+    An amount counts once for every matched sale; what is still owed counts once per sale group, under the
+    document type of the matched sale with the lowest id.
+    """
     p = payouts.filter((F.col("kind") == CREDIT_PAYOUT) & F.col("pay_date").between(F.lit(start), F.lit(end)))
-    m = match_payouts(p, sales, "unguarded", sale_columns=("sale_id", "doc_type"))
-    m = latest_installment_flags(m, tie_breakers=("settlement_id", "s_sale_id"))
+    m = match_doc_types(latest_installment_flags(p), sales, "unguarded")
     major = F.col("amount_minor").cast("decimal(20,0)") / F.lit(100)
     owed = F.coalesce((F.col("installments") - F.col("installment_no")) * major, F.lit(0))
     doc = F.coalesce(F.col("s_doc_type"), F.lit(DEFAULT_DOC_TYPE))
     out = m.groupBy(doc.alias("doc_type")).agg(
-        F.coalesce(F.sum(major), F.lit(0)).cast("decimal(30,2)").alias("received"),
-        F.coalesce(F.sum(F.when(F.col("is_latest"), owed)), F.lit(0)).cast("decimal(30,2)").alias("receivable"))
+        F.coalesce(F.sum(major * F.col("s_sales")), F.lit(0)).cast("decimal(30,2)").alias("received"),
+        F.coalesce(F.sum(F.when(F.col("is_latest") & F.col("s_first"), owed)), F.lit(0)).cast("decimal(30,2)").alias("receivable"))
     return out.select(F.concat(F.col("doc_type"), F.lit(" - Crédito")).alias("label"), "received", "receivable")
 
 
