@@ -18,6 +18,11 @@ def _div(c: Column, d: int) -> Column:
     return F.call_function("div", c, F.lit(d))
 
 
+def truncated_share(c, parts) -> Column:
+    """amount div parts, truncated toward zero."""
+    return F.call_function("div", col(c), col(parts))
+
+
 def rounded(c) -> Column:
     """amount / 100 rounded half away from zero, as a long."""
     return F.round(col(c).cast("decimal(20,0)") / F.lit(100), 0).cast("long")

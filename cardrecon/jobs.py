@@ -22,8 +22,8 @@ from cardrecon.operators.balances import flag_period as flag_period_rows
 from cardrecon.operators.coupons import best_attempt, extract_coupons as extract_coupon_rows
 from cardrecon.operators.profiles import attach_erp_context as erp_context, classify_profile as classify
 from cardrecon.operators.profiles import exclude_merchants as exclude, filter_status as filter_sales
-from cardrecon.plans import (accounting, audits, files, ingest, lifecycle, matched, receivables, reconciliation,
-                             sales as sales_plans, settlement, statements)
+from cardrecon.plans import (accounting, audits, corrections, fees, files, ingest, lifecycle, matched, receivables, reconciliation,
+                             sale_balances, sales as sales_plans, settlement, statements)
 from cardrecon.sources import feeds, landing
 from cardrecon.tables import Tables
 
@@ -33,6 +33,8 @@ PERIOD_START, PERIOD_END = date(2025, 11, 1), date(2025, 11, 30)
 POSTING_DAY = date(2025, 11, 14)
 OUTSTANDING_AS_OF = date(2025, 11, 30)
 LOAD_AS_OF = date(2026, 1, 1)
+FORECAST_AS_OF = date(2025, 12, 31)
+RELOAD_START, RELOAD_END = date(2025, 12, 1), date(2025, 12, 31)
 LOOKBACK_AS_OF = date(2025, 12, 20)
 SELECT_START, SELECT_END = date(2025, 12, 1), date(2025, 12, 15)
 OPEN_SETTLEMENT_BEFORE = date(2025, 12, 25)
@@ -96,6 +98,13 @@ def ingest_feed_files(spark, folder) -> DataFrame:
     return ingest.ingest_report(t.feed_files, t.file_log)
 
 
+def load_selected_files(spark, folder) -> DataFrame:
+    """Per December sale file: the outcome of loading it, and how many of its sales the ERP knows."""
+    t = _t(spark, folder)
+    chosen = landing.selected_rows(t.feed_files, None, RELOAD_START, RELOAD_END, ["CCN", "CDN"])
+    return ingest.coupon_report(chosen, t.file_log, t.erp_payments)
+
+
 def latest_file_per_kind(spark, folder) -> DataFrame:
     """Most recent successfully loaded payout file per kind."""
     return files.latest_file_per_kind(_t(spark, folder).file_log)
@@ -313,6 +322,30 @@ def outstanding_balance(spark, folder) -> DataFrame:
     return receivables.outstanding_balance(t.payout_history, t.sale_history, t.coupon_attempts, OUTSTANDING_AS_OF)
 
 
+def outstanding_export(spark, folder) -> DataFrame:
+    """Rows of the export of installments with money still owed at the cut-off date."""
+    t = _t(spark, folder)
+    return receivables.outstanding_export(t.payout_history, t.sale_history, t.coupon_attempts, OUTSTANDING_AS_OF)
+
+
+def sale_payout_balance(spark, folder) -> DataFrame:
+    """Closed sales against what the acquirer paid and announced for each."""
+    t = _t(spark, folder)
+    return sale_balances.sale_payout_balance(t.sale_history, t.payout_history, OUTSTANDING_AS_OF)
+
+
+def cash_forecast(spark, folder) -> DataFrame:
+    """Money still to come from the acquirer per month and payout kind."""
+    t = _t(spark, folder)
+    return sale_balances.cash_forecast(t.sale_history, t.payout_history, FORECAST_AS_OF)
+
+
+def merchant_fee_reconciliation(spark, folder) -> DataFrame:
+    """Commission charged and expected per month, payout kind and merchant."""
+    t = _t(spark, folder)
+    return fees.merchant_fee_reconciliation(t.payout_history, t.payout_commissions, t.merchant_rates)
+
+
 def outstanding_totals(spark, folder) -> DataFrame:
     """Count and total owed per card kind at the cut-off date."""
     return receivables.outstanding_totals(outstanding_balance(spark, folder))
@@ -497,6 +530,20 @@ def close_day(spark, folder) -> DataFrame:
     return rows
 
 
+def close_day_by_profile(spark, folder) -> DataFrame:
+    """Sales that closes of the earliest open sale day, first for SD and then for FICA, move to history."""
+    t = _t(spark, folder)
+    sales = t.card_sales
+    return lifecycle.close_day_by_profile(sales, t.coupon_attempts, t.erp_payments, t.cost_centers,
+                                          lifecycle.earliest_open_sale_day(sales))
+
+
+def suggest_coupon_corrections(spark, folder) -> DataFrame:
+    """Unclaimed ERP operations one typing error away from rejected sales' coupons."""
+    t = _t(spark, folder)
+    return corrections.suggest_coupon_corrections(t.card_sales, t.coupon_attempts, t.erp_payments)
+
+
 # --- Closed sales and monitoring ---------------------------------------------------------------
 
 def sales_report(spark, folder) -> DataFrame:

@@ -14,15 +14,15 @@ ATTEMPT_COLUMNS = ("attempt_id", "sale_id", "coupon", "coupon_clean", "sale_date
                    "state", "payer_id", "response")
 
 
-def extract_coupons(sales: DataFrame) -> DataFrame:
+def extract_coupons(sales: DataFrame, keep=("sale_id", "sale_date")) -> DataFrame:
     """Coupon of each staged sale: its valid unique number (zeros kept), else its auth code.
 
-    Columns: sale_id, sale_date, coupon, coupon_source; sales with neither give no row.
+    Columns: those of ``keep``, coupon, coupon_source; sales with neither give no row.
     """
     coupon = (F.when(is_valid_unique("unique_no"), trimmed("unique_no"))
               .otherwise(blank_to_null("auth_code")))
     source = F.when(is_valid_unique("unique_no"), F.col("kind")).otherwise(F.lit(CASH_DESK_SOURCE))
-    return (sales.select("sale_id", "sale_date", coupon.alias("coupon"), source.alias("coupon_source"))
+    return (sales.select(*keep, coupon.alias("coupon"), source.alias("coupon_source"))
             .filter(F.col("coupon").isNotNull()))
 
 

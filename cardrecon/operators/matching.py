@@ -48,7 +48,7 @@ def _no_date() -> Column:
 def _no_amount() -> Column:
     return F.lit(0).cast("long")
 
-_KEYS = ["_m_kind", "_m_tag", "_m_key", "_m_date", "_m_amount"]
+MATCH_KEYS = ["_m_kind", "_m_tag", "_m_key", "_m_date", "_m_amount"]
 
 SALE_COLUMNS = ("sale_id", "kind", "sale_date", "pay_date", "merchant_id", "amount_minor",
                 "installments", "unique_no", "auth_code", "doc_type")
@@ -122,8 +122,23 @@ def match_payouts(payouts: DataFrame, sales: DataFrame, mode: str = "fallback_gu
     left = payout_match_keys(payouts, mode)
     right = sale_match_keys(sales, mode, sale_columns, prefix)
     if narrow:
-        right = narrow_to(right, left, _KEYS)
-    return left_join_skipping_nulls(left, right, _KEYS).drop(*_KEYS)
+        right = narrow_to(right, left, MATCH_KEYS)
+    return left_join_skipping_nulls(left, right, MATCH_KEYS).drop(*MATCH_KEYS)
+
+
+def sales_with_key_facts(sales: DataFrame, facts_by_key: DataFrame, facts, mode: str) -> DataFrame:
+    """Each different sale row once, with the facts known under its unique number and under its auth code.
+
+    ``facts_by_key`` has one row per match key; fact ``x`` comes back as ``unique_x`` and ``auth_x``, NULL where
+    there is none.  A payout line has one key only, so no line counts under both.
+    """
+    columns = sales.columns
+    met = (sale_match_keys(sales, mode, columns).join(facts_by_key, MATCH_KEYS)
+           .select(*[F.col(f"s_{c}").alias(c) for c in columns], "_m_tag", *facts))
+    rows = sales.withColumn("_m_tag", F.lit(None).cast("string")).unionByName(met, allowMissingColumns=True)
+    # Repeated sale rows bring the same facts, so the greatest is the only one.
+    return rows.groupBy(*columns).agg(*[F.max(F.when(F.col("_m_tag") == tag, F.col(x))).alias(f"{name}_{x}")
+                                        for tag, name in (("U", "unique"), ("A", "auth")) for x in facts])
 
 
 def match_doc_types(payouts: DataFrame, sales: DataFrame, mode: str) -> DataFrame:
@@ -136,11 +151,11 @@ def match_doc_types(payouts: DataFrame, sales: DataFrame, mode: str) -> DataFram
     """
     from cardrecon.operators.dims import left_join_skipping_nulls
 
-    counted = (sale_match_keys(sales, mode, ("sale_id", "doc_type")).groupBy(*_KEYS, "s_doc_type")
+    counted = (sale_match_keys(sales, mode, ("sale_id", "doc_type")).groupBy(*MATCH_KEYS, "s_doc_type")
                .agg(F.min("s_sale_id").alias("first_id"), F.count(F.lit(1)).alias("sales")))
-    by_key = counted.groupBy(*_KEYS).agg(
+    by_key = counted.groupBy(*MATCH_KEYS).agg(
         F.sort_array(F.collect_list(F.struct("first_id", F.col("s_doc_type").alias("doc_type"), "sales"))).alias("_docs"))
-    joined = left_join_skipping_nulls(payout_match_keys(payouts, mode), by_key, _KEYS).drop(*_KEYS)
+    joined = left_join_skipping_nulls(payout_match_keys(payouts, mode), by_key, MATCH_KEYS).drop(*MATCH_KEYS)
     return (joined.select("*", F.posexplode_outer("_docs").alias("_place", "_doc"))
             .withColumn("s_doc_type", F.col("_doc.doc_type")).withColumn("s_sales", F.coalesce("_doc.sales", F.lit(1)))
             .withColumn("s_first", F.coalesce("_place", F.lit(0)) == 0).drop("_docs", "_place", "_doc"))

@@ -47,9 +47,9 @@ def profile_expr():
 
 
 def classify_profile(sales: DataFrame, attempts: DataFrame, erp_payments: DataFrame,
-                     cost_centers: DataFrame, narrow: bool = False) -> DataFrame:
+                     cost_centers: DataFrame, narrow: bool = False, priority=STATUS_PRIORITY) -> DataFrame:
     """Add ``profile``: SD when in a listed cost centre, ERP type FA or career SD; else FICA."""
-    ctx = attach_erp_context(sales, attempts, erp_payments, cost_centers, narrow=narrow)
+    ctx = attach_erp_context(sales, attempts, erp_payments, cost_centers, priority, narrow)
     return ctx.withColumn("profile", F.coalesce(profile_expr(), F.lit(FICA)))
 
 

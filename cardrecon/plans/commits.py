@@ -11,11 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrecon.config import APPROVED, NOT_FOUND, REPROCESSED
+from cardrecon.config import APPROVED, NOT_FOUND, PENDING, REPROCESSED
 from cardrecon.functions.codes import strip_zeros
+from cardrecon.functions.files import logical_name
 from cardrecon.operators.coupons import ATTEMPT_COLUMNS
-from cardrecon.plans import lifecycle, reconciliation
+from cardrecon.operators.profiles import FICA, SD
+from cardrecon.plans import ingest, lifecycle, reconciliation
 from cardrecon.session import reliable_checkpoint
+from cardrecon.sources import landing
 
 
 def _keyed_update(table: DataFrame, changes: DataFrame, key: str, columns) -> DataFrame:
@@ -32,12 +35,19 @@ def _keyed_update(table: DataFrame, changes: DataFrame, key: str, columns) -> Da
 
 
 def close_day(store, day, user: str, detail: str, batch_id: str | None = None,
-              profile_sale_ids: DataFrame | None = None):
+              profile_sale_ids: DataFrame | None = None, profile: str | None = None):
     """Close a sale day: append its sales to history, delete them from staging, write one audit row.
 
-    Returns ``(refused_reason, moved_count)``; a refusal changes nothing.
+    ``profile`` (SD or FICA, in any case) closes only that profile's sales; ``profile_sale_ids`` only the listed
+    ones.  Returns ``(refused_reason, moved_count)``; a refusal changes nothing.
     """
     sales = store.read("card_sales")
+    if profile is not None:
+        if profile.upper() not in (SD, FICA):
+            raise ValueError(f"unknown profile {profile!r}")
+        own = lifecycle.sales_with_profile(sales, store.read("coupon_attempts"), store.read("erp_payments"),
+                                           store.read("cost_centers"), day).filter(F.col("profile") == profile.upper())
+        profile_sale_ids = own.select("sale_id") if profile_sale_ids is None else own.join(profile_sale_ids, "sale_id").select("sale_id")
     reason, rows = lifecycle.close_day(sales, store.read("coupon_attempts"), day,
                                        profile_sale_ids=profile_sale_ids)
     if reason:
@@ -157,3 +167,22 @@ def reconcile_new_sales(store, batch_id: str | None = None, sales_subset: DataFr
     store.commit(batch_id or f"reconcile-v{store.version()}", appends={"reconcile_log": log},
                  replaces={"card_sales": new_sales, "coupon_attempts": new_attempts})
     return outcome
+
+
+def load_selected_files(store, files: DataFrame, loaded_at, batch_id: str, name=None, start=None, end=None,
+                        kinds=None) -> DataFrame:
+    """Load the landing files chosen by name, or by date range, and kind, then reconcile the sales they brought.
+
+    Returns the report per chosen file, with how many sales have a coupon that the ERP knows.  A run repeated after
+    a crash loads nothing twice and finishes the follow-up of the sales still pending.
+    """
+    chosen = landing.selected_rows(files, name, start, end, kinds)
+    report = reliable_checkpoint(ingest.coupon_report(chosen, store.read("file_log"), store.read("erp_payments")))
+    if report.isEmpty():
+        return report
+    ingest.load_files(store, chosen, loaded_at, batch_id)
+    names = chosen.select(logical_name().alias("file_name"))
+    new = store.read("card_sales").filter(F.col("status") == PENDING).join(names, "file_name", "left_semi")
+    if not new.isEmpty():
+        reconcile_new_sales(store, f"{batch_id}-follow-up-v{store.version()}", new)
+    return report

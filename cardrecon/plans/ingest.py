@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrecon.config import FEED_KINDS
+from cardrecon.config import CREDIT_SALE, DEBIT_SALE, FEED_KINDS
 from cardrecon.functions.files import is_feed_name, kind_from_name, logical_name
+from cardrecon.operators.coupons import extract_coupons, lookup_erp
 from cardrecon.sources.feeds import bad_date_any_kind, parse_lines
 from cardrecon.sources.landing import decoded_text, nonblank_lines
 
@@ -99,6 +100,24 @@ def ingest_report(files: DataFrame, file_log: DataFrame) -> DataFrame:
 
 
 
+def coupon_report(files: DataFrame, file_log: DataFrame, erp_payments: DataFrame) -> DataFrame:
+    """The outcome of loading ``files``, with how many of each file's sales have a coupon and how many the ERP knows.
+
+    Coupons are counted per file before the ERP lookup, so a common auth code costs one row a file.
+    """
+    report, lines = plan_load(files, file_log)
+    parsed = parsed_by_kind(lines)
+    sales = [parsed[k].select("file_name", F.lit(k).alias("kind"), "unique_no", "auth_code") for k in (CREDIT_SALE, DEBIT_SALE)]
+    coupons = (extract_coupons(sales[0].unionByName(sales[1]), keep=("file_name",))
+               .groupBy("file_name", "coupon").agg(F.count(F.lit(1)).alias("n")))
+    counts = (lookup_erp(coupons, "coupon", erp_payments).groupBy("file_name")
+              .agg(F.sum("n").alias("with_coupon"), F.sum(F.when(F.col("erp_found"), F.col("n"))).alias("found")))
+    with_coupon, found = F.coalesce("with_coupon", F.lit(0)), F.coalesce("found", F.lit(0))
+    return (report.join(counts, "file_name", "left")
+            .select("file_name", "kind", "outcome", "rows_loaded", with_coupon.alias("with_coupon"), found.alias("found"),
+                    (with_coupon - found).alias("not_found")))
+
+
 SALE_STAGE_COLUMNS = [("sale_id", "long"), ("kind", "string"), ("sale_date", "date"), ("pay_date", "date"),
                       ("merchant_id", "long"), ("amount_minor", "long"), ("installments", "int"),
                       ("unique_no", "string"), ("auth_code", "string"), ("status", "string"),

@@ -11,13 +11,38 @@ from cardrecon.functions.money import rounded, units
 from cardrecon.functions.text import repair_name
 from cardrecon.operators.attach import attach_coupon, resolve_doc_type
 from cardrecon.operators.matching import match_payouts
+from cardrecon.session import reliable_checkpoint
+from cardrecon.sources.export import export_report
 
 OUTSTANDING_COLUMNS = ["kind", "settlement_id", "sale_id", "coupon", "sale_date", "pay_date", "payer_id",
                        "doc_type", "installment_no", "installments", "sale_total", "owed"]
+OUTSTANDING_EXPORT_COLUMNS = ["kind", "coupon", "auth_code", "doc_type", "sale_date", "pay_date", "sale_total",
+                              "installment_no", "installments", "owed"]
 
 
 def outstanding_balance(payouts, sales, attempts, as_of, kinds=(CREDIT_PAYOUT, DEBIT_PAYOUT)) -> DataFrame:
     """Every installment sold by ``as_of`` and unpaid or paid after it, with sale total, payer and document type."""
+    return _outstanding_lines(payouts, sales, attempts, as_of, kinds).select(*OUTSTANDING_COLUMNS)
+
+
+def outstanding_export(payouts, sales, attempts, as_of, kinds=(CREDIT_PAYOUT, DEBIT_PAYOUT)) -> DataFrame:
+    """The outstanding installments with money still owed, in the columns and order of the export files."""
+    owed = _outstanding_lines(payouts, sales, attempts, as_of, kinds).filter(F.col("owed") > 0)
+    zero = F.lit(0).cast("decimal(20,2)")
+    return owed.withColumn("sale_total", F.coalesce("sale_total", zero)).select(*OUTSTANDING_EXPORT_COLUMNS)
+
+
+def write_outstanding_files(export: DataFrame, folder: str, kinds=(CREDIT_PAYOUT, DEBIT_PAYOUT), parts: int = 1) -> list[str]:
+    """Write the export as one CSV per card kind, each with a header row, under ``folder``; returns their paths.
+
+    Raise ``parts`` where one kind's rows are too many for one writer: each part repeats the header.
+    """
+    export = reliable_checkpoint(export)
+    return [export_report(export.filter(F.col("kind") == kind).repartition(parts), f"{folder}/{kind}",
+                          columns=OUTSTANDING_EXPORT_COLUMNS) for kind in kinds]
+
+
+def _outstanding_lines(payouts, sales, attempts, as_of, kinds) -> DataFrame:
     rows = payouts.filter(F.col("kind").isin(*kinds)
                           & F.coalesce(is_numeric("unique_no"), F.lit(False))
                           & (F.col("sale_date") <= F.lit(as_of))
@@ -30,11 +55,11 @@ def outstanding_balance(payouts, sales, attempts, as_of, kinds=(CREDIT_PAYOUT, D
     i = F.when(credit, F.coalesce(F.col("installment_no"), F.lit(1))).otherwise(F.lit(1))
     exact_major = F.col("amount_minor").cast("decimal(20,0)") / F.lit(100)
     sale_total = F.when(credit, F.coalesce(rounded("s_amount_minor").cast("decimal(20,2)"),
-                                           (exact_major * n).cast("decimal(20,2)"))) \
+                                           (exact_major * F.col("installments")).cast("decimal(20,2)"))) \
         .otherwise(units("amount_minor").cast("decimal(20,2)"))
     owed = F.when(credit, rounded("amount_minor")).otherwise(units("amount_minor"))
     coupon = F.when(credit, report_coupon_zeros_kept()).otherwise(report_coupon())
-    return m.select("kind", "settlement_id", F.col("s_sale_id").alias("sale_id"), coupon.alias("coupon"),
+    return m.select("kind", "settlement_id", F.col("s_sale_id").alias("sale_id"), coupon.alias("coupon"), "auth_code",
                     "sale_date", "pay_date", F.col("a_payer_id").alias("payer_id"), "doc_type",
                     i.alias("installment_no"), n.alias("installments"),
                     sale_total.cast("decimal(20,2)").alias("sale_total"), owed.alias("owed"))

@@ -117,6 +117,11 @@ def discover_new_files(files: DataFrame, file_log: DataFrame, as_of, days: int =
                       F.col("modified_at").cast("timestamp").alias("modified_at"))
 
 
+def selected_rows(files: DataFrame, name=None, start=None, end=None, kinds=None) -> DataFrame:
+    """The landing rows, bodies included, of the files that :func:`select_files` picks."""
+    return files.join(select_files(files, name, start, end, kinds).select("file_name"), "file_name", "left_semi")
+
+
 def select_files(files: DataFrame, name=None, start=None, end=None, kinds=None) -> DataFrame:
     """Files by exact physical or logical name, or else by the date in the name; then by kind."""
     d = files.select("file_name", logical_name().alias("_logical"), file_date().alias("file_date"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "feed_files", "file_log", "card_sales", "sale_history", "payouts",
     "payout_history", "coupon_attempts", "erp_payments", "web_orders",
-    "cost_centers", "merchants", "payers",
+    "cost_centers", "merchants", "payers", "payout_commissions", "merchant_rates",
 )
 
 

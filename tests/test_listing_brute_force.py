@@ -114,7 +114,7 @@ def test_enrich_and_close(spark, scale):
     close_best = best_attempts(attempts, ("ENCONTRADO", "PROCESADO"))
     want = Counter()
     if not refused:
-        for s in sales:
+        for s in kept:
             if s.sale_date == day and s.status in ("ENCONTRADO", "PROCESADO") and s.sale_id in close_best:
                 want[(s.sale_id, s.kind, s.sale_date, s.pay_date, s.merchant_id, s.amount_minor, s.installments,
                       s.unique_no, s.auth_code, fields(close_best[s.sale_id].response)[4])] += 1

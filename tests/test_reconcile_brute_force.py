@@ -160,17 +160,17 @@ def test_merge_coupons(spark, scale):
     folder = data_dir(scale)
     t = Tables(spark, folder)
     attempts = t.coupon_attempts.collect()
-    existing = {(a.coupon, a.sale_date) for a in attempts if a.sale_date is not None}
+    existing = {(a.coupon, a.sale_date or a.sale_id) for a in attempts}
     firsts = {}
     for s in t.card_sales.collect():
         c = coupon_of(s)
         if c is None:
             continue
         source = s.kind if valid(s.unique_no) else "CAJA"
-        key = (c, s.sale_date)
+        key = (c, s.sale_date or s.sale_id)  # an undated sale is merged by itself
         if key not in firsts or s.sale_id < firsts[key][0]:
-            firsts[key] = (s.sale_id, source)
-    new = {(sid, c, d, src) for (c, d), (sid, src) in firsts.items() if d is None or (c, d) not in existing}
+            firsts[key] = (s.sale_id, s.sale_date, source)
+    new = {(sid, c, d, src) for (c, k), (sid, d, src) in firsts.items() if (c, k) not in existing}
     merged = jobs.merge_coupons(spark, folder).collect()
     assert len(merged) == len(attempts) + len(new)
     ids = [r.attempt_id for r in merged]
