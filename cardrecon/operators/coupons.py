@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardrecon.config import STATUS_PRIORITY
 from cardrecon.functions.codes import as_number, blank_to_null, is_valid_unique, strip_zeros, trimmed
+from cardrecon.operators.dims import left_join_skipping_nulls
 
 CASH_DESK_SOURCE = "CAJA"
 
@@ -78,7 +79,7 @@ def lookup_erp(df: DataFrame, coupon_col: str, erp_payments: DataFrame, prefix:
     """
     ops = erp_by_operation(erp_payments).select(
         F.col("operation_no").alias("_op"), F.col("payer_id").alias(f"{prefix}payer_id"),
-        F.col("response").alias(f"{prefix}response"))
+        F.col("response").alias(f"{prefix}response"), F.lit(True).alias("_known"))
     keyed = df.withColumn("_coupon_no", as_number(strip_zeros(coupon_col)))
-    out = keyed.join(ops, F.col("_coupon_no") == F.col("_op"), "left")
-    return out.withColumn(f"{prefix}found", F.col("_op").isNotNull()).drop("_coupon_no", "_op")
+    out = left_join_skipping_nulls(keyed, ops, ["_coupon_no"], ["_op"])
+    return out.withColumn(f"{prefix}found", F.col("_known").isNotNull()).drop("_coupon_no", "_known")

@@ -9,7 +9,7 @@ from cardrecon.config import BUCKETS, DEFAULT_EXCLUDED_MERCHANTS, STATUS_PRIORIT
 from cardrecon.functions.codes import effective_merchant, not_excluded
 from cardrecon.functions.text import career_of
 from cardrecon.operators.coupons import best_attempt, min_doc_type_by_operation_text
-from cardrecon.operators.dims import bounded_broadcast, narrow_to
+from cardrecon.operators.dims import bounded_broadcast, left_join_skipping_nulls, narrow_to
 
 SD, FICA = "SD", "FICA"
 
@@ -33,8 +33,8 @@ def attach_erp_context(sales: DataFrame, attempts: DataFrame, erp_payments: Data
                                  coupons, "_op_text").drop("_op_text")
     erp = min_doc_type_by_operation_text(erp_payments)
     centers = bounded_broadcast(cost_centers.select(F.col("cost_center").alias("_cc")).distinct())
-    out = (sales.join(best, F.col("sale_id") == F.col("_b_sale_id"), "left").drop("_b_sale_id")
-           .join(erp, F.col("coupon_clean") == F.col("operation_text"), "left").drop("operation_text")
+    out = sales.join(best, F.col("sale_id") == F.col("_b_sale_id"), "left").drop("_b_sale_id")
+    out = (left_join_skipping_nulls(out, erp, ["coupon_clean"], ["operation_text"])
            .join(centers, F.col("cost_center") == F.col("_cc"), "left")
            .withColumn("in_cost_center", F.col("_cc").isNotNull()).drop("_cc"))
     return out

@@ -9,7 +9,9 @@ from cardrecon.config import CREDIT_PAYOUT, DEBIT_PAYOUT, DEFAULT_DOC_TYPE
 from cardrecon.functions.codes import is_valid_unique, report_coupon, strip_zeros
 from cardrecon.operators.attach import attach_coupon, attach_web_order, resolve_doc_type
 from cardrecon.operators.balances import owed_cumulative, owed_prorata
-from cardrecon.operators.matching import match_pairs, match_payouts
+from cardrecon.operators.matching import MATCH_KEYS, match_pairs, match_payouts, payout_match_keys, sale_match_keys
+
+AUTH_CODE_PARTS = 32
 
 
 def matched_pairs(payouts: DataFrame, sales: DataFrame, mode: str) -> DataFrame:
@@ -20,12 +22,20 @@ def matched_pairs(payouts: DataFrame, sales: DataFrame, mode: str) -> DataFrame:
 def credit_period_pairs(payouts: DataFrame, sales: DataFrame, start, end) -> DataFrame:
     """Unguarded matches of the credit payouts paid in [start, end].
 
-    Auth-code matches carry no date guard here, so the period filter comes first to keep the
-    join output proportional to the period.
+    Auth-code matches carry no date guard here, so the period filter comes first to keep the join output
+    proportional to the period.  All sales with one very common auth code would meet in one task: they are dealt
+    out over ``AUTH_CODE_PARTS`` parts, and the period's few payouts that match by auth code visit each part.
     """
     p = payouts.filter((F.col("kind") == CREDIT_PAYOUT) & F.col("pay_date").between(F.lit(start), F.lit(end)))
-    return (match_payouts(p, sales, "unguarded", sale_columns=("sale_id",))
-            .select("settlement_id", F.col("s_sale_id").alias("sale_id")))
+    lines = payout_match_keys(p, "unguarded").select("settlement_id", *MATCH_KEYS)
+    keyed = sale_match_keys(sales, "unguarded", ("sale_id",))
+    by_auth_code, first = F.col("_m_tag") == "A", F.lit(0).cast("long")
+    visits = F.when(by_auth_code, F.sequence(first, F.lit(AUTH_CODE_PARTS - 1).cast("long"))).otherwise(F.array(first))
+    part = F.when(by_auth_code, F.pmod(F.xxhash64("s_sale_id"), F.lit(AUTH_CODE_PARTS))).otherwise(first)
+    pairs = (lines.withColumn("_part", F.explode(visits)).join(keyed.withColumn("_part", part), [*MATCH_KEYS, "_part"])
+             .select("settlement_id", F.col("s_sale_id").alias("sale_id")))
+    alone = lines.join(keyed.select(*MATCH_KEYS).distinct(), MATCH_KEYS, "left_anti")
+    return pairs.unionByName(alone.select("settlement_id", F.lit(None).cast("long").alias("sale_id")))
 
 
 def coupon_attempts_of_matches(payouts: DataFrame, sales: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from cardrecon.functions.codes import is_numeric, report_coupon, report_coupon_z
 from cardrecon.functions.money import rounded, units
 from cardrecon.functions.text import repair_name
 from cardrecon.operators.attach import attach_coupon, resolve_doc_type
+from cardrecon.operators.dims import left_join_skipping_nulls
 from cardrecon.operators.matching import match_payouts
 from cardrecon.session import reliable_checkpoint
 from cardrecon.sources.export import export_report
@@ -130,7 +131,7 @@ def installment_schedule(payouts: DataFrame, requests: DataFrame, payers: DataFr
                      ((F.col("n") - F.col("installment_no")) * F.col("base_amount")).alias("owed")))
     sched = single.unionByName(multi)
     p = payers.select(F.col("payer_id").alias("_p_id"), F.col("name").alias("_p_name"))
-    sched = sched.join(p, F.col("payer_id") == F.col("_p_id"), "left")
+    sched = left_join_skipping_nulls(sched, p, ["payer_id"], ["_p_id"])
     return sched.select("payer_id", "coupon", F.col("installment_no").cast("int").alias("installment_no"),
                         "installments", F.col("amount").cast("long").alias("amount"), "pay_date",
                         F.col("paid").cast("long").alias("paid"), F.col("owed").cast("long").alias("owed"),

@@ -13,7 +13,7 @@ from cardrecon.functions.formats import card_label
 from cardrecon.functions.money import units
 from cardrecon.functions.text import repair_name, with_response_fields
 from cardrecon.operators.coupons import best_attempt, extract_coupons, lookup_erp
-from cardrecon.operators.dims import narrow_to
+from cardrecon.operators.dims import left_join_skipping_nulls, narrow_to
 from cardrecon.operators.profiles import FICA, SD, attach_erp_context, classify_profile
 
 
@@ -167,7 +167,7 @@ def enrich_customer_names(sales: DataFrame, attempts: DataFrame, payers: DataFra
         F.col("sale_id").alias("_b_sale_id"), "payer_id")
     named = rows.join(best, F.col("sale_id") == F.col("_b_sale_id"), "left")
     p = payers.select(F.col("payer_id").alias("_p_id"), F.col("name").alias("_p_name"))
-    named = named.join(p, F.col("payer_id") == F.col("_p_id"), "left")
+    named = left_join_skipping_nulls(named, p, ["payer_id"], ["_p_id"])
     return named.select("sale_id", "payer_id", repair_name("_p_name").alias("customer_name"))
 
 
@@ -195,7 +195,7 @@ def reconcile_new_sales(sales, attempts, erp, payers) -> DataFrame:
                             .when(validating, F.lit(NOT_FOUND)).otherwise(F.col("status")))
             .withColumn("new_payer", F.when(found, F.col("erp_payer_id")).otherwise(F.col("_b_payer"))))
     p = payers.select(F.col("payer_id").alias("_p_id"), F.col("name").alias("_p_name"))
-    rows = rows.join(p, F.col("new_payer") == F.col("_p_id"), "left")
+    rows = left_join_skipping_nulls(rows, p, ["new_payer"], ["_p_id"])
     return rows.select("sale_id", F.col("new_status").alias("status"), "coupon",
                        F.col("new_payer").alias("payer_id"), repair_name("_p_name").alias("customer_name"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardrecon.config import CREDIT_SALE, NO_DOC_TYPE_LABEL
 from cardrecon.functions.codes import report_coupon, strip_zeros
 from cardrecon.functions.money import exact
+from cardrecon.operators.dims import left_join_skipping_nulls
 
 
 def sales_report(sales: DataFrame, attempts: DataFrame, kind, start, end, dedupe: bool = False) -> DataFrame:
@@ -23,7 +24,7 @@ def sales_report(sales: DataFrame, attempts: DataFrame, kind, start, end, dedupe
     if dedupe:
         rows = rows.dropDuplicates()
         a = a.dropDuplicates()
-    out = rows.join(a, F.col("coupon") == F.col("_a_coupon"), "left")
+    out = left_join_skipping_nulls(rows, a, ["coupon"], ["_a_coupon"])
     installments = F.when(F.col("kind") == CREDIT_SALE, F.coalesce(F.col("installments"), F.lit(1))) \
         .otherwise(F.col("installments"))
     return out.select("sale_id", "sale_date", exact("amount_minor", 15).alias("amount"),

@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cardrecon.operators.matching import match_pairs
+from cardrecon.plans.matched import credit_period_pairs
 
 PAYOUT_DDL = "settlement_id long, kind string, sale_date date, amount_minor long, unique_no string, auth_code string"
 SALE_DDL = "sale_id long, kind string, sale_date date, amount_minor long, unique_no string, auth_code string"
@@ -98,3 +99,14 @@ def test_no_nested_loop_join(spark):
             match_pairs(p, s, mode).explain()
         plan = buf.getvalue()
         assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_a_very_common_auth_code_keeps_every_pair(spark):
+    day = dt.date(2025, 11, 5)
+    sale = "sale_id long, kind string, unique_no string, auth_code string, sale_date date, amount_minor long"
+    sales = spark.createDataFrame([(k, "CCN", None, "000001", day, k) for k in range(300)] * 2 + [(900, "CCN", "0077", "5", day, 1)], sale)
+    lines = [(1, "000", "000001"), (1, "000", "000001"), (2, "77", "000001"), (3, "text", "8"), (4, None, "000001"), (5, "text", None)]
+    payouts = spark.createDataFrame([(i, "LCN", u, a, day, day, 1) for i, u, a in lines],
+                                    "settlement_id long, kind string, unique_no string, auth_code string, sale_date date, pay_date date, amount_minor long")
+    got = Counter(tuple(r) for r in credit_period_pairs(payouts, sales, day, day).collect())
+    assert got == Counter({**{(1, k): 4 for k in range(300)}, (2, 900): 1, (3, None): 1, (4, None): 1, (5, None): 1})
