@@ -5,8 +5,9 @@ whole part of that rate in certain copies, the rest by chance.  For the rest, do
 random odds divided by their inclusion odds, and taken in that order until the source's words are used up,
 which makes the sample's size fixed while each document keeps its own inclusion probability.
 
-Nothing is ranked in one place: a source's cut-off rank is found by narrowing an interval of ranks through
-word sums of 256 steps each, and the last few words are filled with single documents that fit.
+Nothing is ranked in one place: the first document that no longer fits is found by narrowing an interval of
+ranks through word sums of its steps.  It is passed over, and the search goes on among the later documents that
+still fit, until none does.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from cardrecon.operators.ranking import global_position
 from cardrecon.session import reliable_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
-_STEPS, _TURNS, _FILLERS = 256, 3, 8
+_STEPS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -71,51 +72,47 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), limit: fl
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, limit)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = targets.withColumn("whole", F.floor(rate)).withColumn("share", rate - F.col("whole")).withColumn("spare", F.col("share") * F.col("source_size"))
-    plan = reliable_checkpoint(plan.withColumn("low", F.lit(0.0)).withColumn("high", F.lit(1.0)))
-    for _ in range(_TURNS):
+    plan = reliable_checkpoint(plan.select(
+        "*", F.col("spare").alias("most"), F.lit(-1.0).alias("after"), F.lit(0.0).alias("low"), F.lit(1.0).alias("high"),
+        F.expr("cast(array() as array<struct<after:double,before:double,most:double>>)").alias("runs"), (F.col("share") > 0).alias("open")))
+    while not plan.where("open").isEmpty():
         plan = reliable_checkpoint(_narrow(sized, plan, seed))
-    plan = reliable_checkpoint(_fill(sized, plan, seed))
     named = plan.select(F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"),
-                        F.col("whole").alias("_whole"), F.col("share").alias("_share"), F.col("low").alias("_low"), F.col("fillers").alias("_fillers"))
-    taken = F.when(F.col("_share") > 0, (_rank(chosen, F.col("_share"), seed) < F.col("_low")) | F.array_contains("_fillers", F.col("doc_id"))).otherwise(False)
+                        F.col("whole").alias("_whole"), F.col("share").alias("_share"), F.col("runs").alias("_runs"))
+    size = word_count(F.col("text"))
+    spot = F.struct(_rank(chosen, F.col("_share"), seed).alias("rank"), size.alias("size"))
+    within = lambda d: F.exists("_runs", lambda r: (d["rank"] > r["after"]) & (d["rank"] < r["before"]) & (d["size"] <= r["most"]) & ((d["size"] > 0) | (r["after"] < 0)))
+    taken = F.when(F.col("_share") > 0, F.exists(F.array(spot), within)).otherwise(False)
     return (docs.join(bounded_broadcast(named), docs["source"].cast("string").eqNullSafe(F.col("_source")))
-            .withColumn("_size", word_count(F.col("text")))
+            .withColumn("_size", size)
             .withColumn("_copies", (F.col("_whole") + F.coalesce(taken, F.lit(False)).cast("int")).cast("int"))
-            .drop("_source", "_whole", "_share", "_low", "_fillers"))
-
-
-def _ranked(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """Documents of the sources that still take some by chance, with their ranks."""
-    own = plan.where("share > 0").withColumnRenamed("source", "own")
-    return (sized.join(bounded_broadcast(own), F.col("source").eqNullSafe(F.col("own"))).drop("own")
-            .withColumn("rank", _rank(F.col("preference"), F.col("share"), seed)))
+            .drop("_source", "_whole", "_share", "_runs"))
 
 
 def _narrow(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """Move each source's interval of ranks to the step in which its spare words run out."""
-    step = F.least(F.floor((F.col("rank") - F.col("low")) / (F.col("high") - F.col("low")) * _STEPS), F.lit(_STEPS - 1)).cast("int")
-    sums = (_ranked(sized, plan, seed).where("rank >= low and rank < high").groupBy("source", step.alias("step"))
-            .agg(F.sum("size").alias("words"), F.first("spare").alias("spare")))
+    """Move each open source's interval of ranks to the step in which its spare words run out.
+
+    Where that step is a single document, the run of documents taken before it ends, and the next one starts
+    after it with the whole rest of the ranks.  A source closes when all that is left in its interval fits.
+    """
+    own = plan.where("open").select(F.col("source").alias("own"), "share", "spare", "most", "after", "low", "high")
+    ranked = (sized.where("size > 0").join(bounded_broadcast(own), F.col("source").eqNullSafe(F.col("own")))
+              .withColumn("rank", _rank(F.col("preference"), F.col("share"), seed))
+              .where("size <= most and rank > after and rank between low and high"))
+    step = F.least(F.floor((F.col("rank") - F.col("low")) / F.greatest(F.col("high") - F.col("low"), F.lit(1e-300)) * _STEPS), F.lit(_STEPS - 1))
+    sums = (ranked.groupBy("source", step.cast("int").alias("step"))
+            .agg(F.sum("size").alias("words"), F.first("spare").alias("room"), F.min("rank").alias("from"), F.max("rank").alias("to")))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
-    fits = (sums.withColumn("upto", upto).groupBy("source")
-            .agg(F.min(F.when(F.col("upto") > F.col("spare"), F.col("step"))).alias("step"),
-                 F.coalesce(F.max(F.when(F.col("upto") <= F.col("spare"), F.col("upto"))), F.lit(0)).alias("used"))
-            .withColumnRenamed("source", "own"))
-    width = (F.col("high") - F.col("low")) / _STEPS
-    low = F.when(F.col("own_step").isNull(), F.when(F.col("used").isNull(), F.col("low")).otherwise(F.col("high"))).otherwise(F.col("low") + width * F.col("own_step"))
-    high = F.when(F.col("own_step").isNull(), F.col("high")).otherwise(F.col("low") + width * (F.col("own_step") + 1))
-    return (plan.join(fits.withColumnRenamed("step", "own_step"), F.col("source").eqNullSafe(F.col("own")), "left")
-            .select("source", "source_size", "target", "whole", "share", (F.col("spare") - F.coalesce("used", F.lit(0))).alias("spare"), low.alias("low"), high.alias("high")))
-
-
-def _fill(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """Choose single documents for the words still spare: the next few of every size class, largest first."""
-    kind = F.length(F.bin("size"))
-    order = Window.partitionBy("source", "kind").orderBy("rank", "doc_id")
-    few = (_ranked(sized, plan, seed).where("rank >= low and size > 0 and size <= spare").withColumn("kind", kind)
-           .withColumn("n", F.row_number().over(order)).where(F.col("n") <= _FILLERS)
-           .groupBy("source").agg(F.first("spare").alias("spare"), F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("next")))
-    start = F.struct(F.col("spare").alias("spare"), F.expr("cast(array() as array<bigint>)").alias("ids"))
-    take = lambda got, d: F.when(d["size"] <= got["spare"], F.struct((got["spare"] - d["size"]).alias("spare"), F.array_append(got["ids"], d["doc_id"].cast("long")).alias("ids"))).otherwise(got)
-    fillers = few.select(F.col("source").alias("own"), F.aggregate("next", start, take)["ids"].alias("fillers"))
-    return plan.join(fillers, F.col("source").eqNullSafe(F.col("own")), "left").drop("own")
+    full = (sums.withColumn("upto", upto).where("upto > room").groupBy(F.col("source").alias("own"))
+            .agg(F.min(F.struct("step", "from", "to", (F.col("upto") - F.col("words")).alias("used"))).alias("full")))
+    found, single = F.col("full").isNotNull(), F.col("full.from") == F.col("full.to")
+    spare = F.col("spare") - F.coalesce("full.used", F.lit(0))
+    run = F.struct("after", F.coalesce("full.from", F.lit(2.0)).alias("before"), "most")
+    return (plan.join(full, F.col("source").eqNullSafe(F.col("own")), "left")
+            .select("source", "source_size", "target", "whole", "share", spare.alias("spare"),
+                    F.when(single, spare).otherwise(F.col("most")).alias("most"),
+                    F.when(single, F.col("full.from")).otherwise(F.col("after")).alias("after"),
+                    F.coalesce("full.from", "low").alias("low"),
+                    F.when(single, 1.0).otherwise(F.coalesce("full.to", "high")).alias("high"),
+                    F.when(F.col("open") & (single | ~found), F.array_append("runs", run)).otherwise(F.col("runs")).alias("runs"),
+                    (F.col("open") & found).alias("open")))

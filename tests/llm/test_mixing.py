@@ -53,3 +53,14 @@ def test_preference_raises_inclusion(spark):
     mixed = mixing.mix_sources(docs, weights=(1, 1), preference=F.when(F.col("doc_id") % 2 == 1, 4.0).otherwise(1.0)).where("source = 'false'")
     share = {r["odd"]: r["share"] for r in mixed.groupBy((F.col("doc_id") % 2).alias("odd")).agg(F.avg("_copies").alias("share")).collect()}
     assert share[1] > share[0] + 0.1
+
+
+def test_a_very_long_text_does_not_end_the_sample(spark):
+    docs = spark.range(1501).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 0, F.repeat(F.lit("w "), 60_000)).otherwise(F.repeat(F.lit("w "), (F.col("id") % 7 + 17).cast("int"))).alias("text"),
+                                    F.lit("a").alias("source"))
+    docs = docs.union(docs.select(F.col("doc_id") + 5000, "text", F.lit("b")))
+    for seed in range(4):
+        mixed = mixing.mix_sources(docs, weights=(1, 3), seed=seed).where("source = 'a'")
+        taken, target = mixed.agg(F.sum(F.col("_size") * F.col("_copies")), F.first("_target")).first()
+        spare = mixed.where("_copies = 0 and _size > 0").agg(F.min("_size")).first()[0]
+        assert target - spare < taken <= target
