@@ -90,19 +90,31 @@ def near_lines(docs: DataFrame, distinct: DataFrame, distance: int, least: int)
     return close.select(later.alias("later")).select("later.h1", "later.h2").distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, distance: int = 1, least: int = 24) -> DataFrame:
+def _place() -> Column:
+    """A line's place in the order of documents and positions."""
+    return (F.col("doc_id").cast("decimal(20,0)") * F.lit(_POSITIONS).cast("decimal(10,0)") + F.col("position").cast("decimal(10,0)")).cast("decimal(38,0)")
+
+
+def _common_short_lines(docs: DataFrame, least: int, holders: int) -> DataFrame:
+    """Where (doc_id, position) lines of fewer than ``least`` characters repeat an equal one that ``holders`` documents have."""
+    short = _exploded(docs, 1).where(F.length("line") < least).select("h1", "h2", "doc_id", "position", _place().alias("place"))
+    common = short.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count_distinct("doc_id").alias("n")).where(F.col("n") >= holders)
+    return short.join(common, ["h1", "h2"]).where("place <> first").select("doc_id", "position")
+
+
+def remove_repeated_lines(docs: DataFrame, distance: int = 1, least: int = 24, holders: int = 3) -> DataFrame:
     """``docs`` with every line dropped from ``text`` that an earlier line repeats, give or take ``distance`` edits.
 
     ``docs`` needs doc_id (long) and text; all columns are returned, and dropped_lines is added.  Lines end at
     line feeds and are compared without outer blanks.  The first occurrence, by doc_id and then by position,
-    stays.  Lines of fewer than ``least`` characters always stay, since short lines repeat by chance.
+    stays.  Lines of fewer than ``least`` characters repeat by chance, so they are only dropped where they equal an
+    earlier line, blank ones excepted, and at least ``holders`` documents have them.
 
     A null text stays null; a document whose lines all repeat keeps its row with an empty text.  Rows that
     repeat a doc_id are treated alike.  An empty table gives an empty result.
     """
     lines = _exploded(docs, least)
-    place = (F.col("doc_id").cast("decimal(20,0)") * F.lit(_POSITIONS).cast("decimal(10,0)") + F.col("position").cast("decimal(10,0)")).cast("decimal(38,0)")
-    keyed = lines.withColumn("length", F.length("line")).withColumn("place", place)
+    keyed = lines.withColumn("length", F.length("line")).withColumn("place", _place())
     named = _keys(F.col("line"), F.col("length"), distance) + _signatures(F.col("line"), F.col("length"), distance)
     distinct = reliable_checkpoint(
         keyed.select("h1", "h2", "length", "place", *(k.alias(n) for n, k in named)).groupBy("h1", "h2")
@@ -110,7 +122,8 @@ def remove_repeated_lines(docs: DataFrame, distance: int = 1, least: int = 24) -
     near = near_lines(docs, distinct, distance, least).withColumn("near", F.lit(True))
     repeated = distinct.select("h1", "h2", "first", "n").join(near, ["h1", "h2"], "left").where("n > 1 or near")
     drops = (keyed.select("h1", "h2", "doc_id", "position", "place").join(repeated, ["h1", "h2"])
-             .where("near or place <> first").groupBy("doc_id").agg(F.collect_set("position").alias("_drops")))
+             .where("near or place <> first").select("doc_id", "position")
+             .union(_common_short_lines(docs, least, holders)).groupBy("doc_id").agg(F.collect_set("position").alias("_drops")))
     each = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(each) - 1), "_drops")
     text = F.element_at(F.transform(F.array(each), lambda own: F.array_join(F.transform(kept, lambda i: F.get(own, i)), "\n")), 1)
