@@ -8,6 +8,10 @@ Lines that share a segment need not be alike: many lines may hold one phrase.  S
 of the line's eight pieces, at each place to which the edits could move them, and lines only meet if enough
 pieces agree.  Lines travel as hashes: segment keys are computed where the text is read, equal lines are merged before
 anything is shuffled, and text is fetched again only for pairs to verify.
+
+Long lines may also differ in a share of their words.  The same idea serves on words: lines are cut into one more
+run of words than may change, by bands of length.  Within a key all lines first meet the earliest one only, which
+settles most of a large group of near copies, and just the lines that are still open then meet all others.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from cardrecon.session import reliable_checkpoint
 
 _POSITIONS = 1 << 31
 _PIECES = 8
+_BAND = 10
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -90,6 +95,67 @@ def near_lines(docs: DataFrame, distinct: DataFrame, distance: int, least: int)
     return close.select(later.alias("later")).select("later.h1", "later.h2").distinct()
 
 
+def _word_edits(n: Column, share: float) -> Column:
+    """How many of ``n`` words may change, rounded half up."""
+    return F.floor(n * F.lit(share) + 0.5).cast("int")
+
+
+def _word_runs(words: Column, share: float) -> Column:
+    """Keys of a line's runs of words, for its own band of length and those of lines that lack a few of its words.
+
+    A band's lines are cut into runs of one size, one run more than may change.  The first run i before whose end
+    at most i words changed is whole, and has moved by i places at most; only runs at such places count.
+    """
+    n, whole = F.size(words), lambda c: c.cast("int")
+    low = F.greatest(F.lit(1), whole(F.floor((n - _word_edits(n, share)) / _BAND)))
+    shapes = F.transform(F.sequence(low, whole(F.floor(n / _BAND))), lambda b: F.struct(b.alias("band"), _word_edits(b * _BAND + (_BAND - 1), share).alias("edits")))
+    shapes = F.transform(shapes, lambda r: F.struct(r["band"].alias("band"), r["edits"].alias("edits"), whole(F.greatest(F.floor(r["band"] * _BAND / (r["edits"] + 1)), F.lit(1))).alias("size")))
+
+    def keys(r: Column) -> Column:
+        size, edits = r["size"], r["edits"]
+        places = F.filter(F.sequence(F.lit(0), n - size), lambda p: F.ceil(p / (size + 1)) <= F.least(edits, whole(F.floor(p / F.greatest(size - 1, F.lit(1))))))
+        own = lambda p: (r["band"] == F.floor(n / _BAND)) & (p % size == 0) & (p / size <= edits)
+        return F.transform(places, lambda p: F.struct(own(p).alias("own"), F.xxhash64(r["band"], F.slice(words, p + 1, size)).alias("key")))
+    return F.when(n >= _BAND, F.flatten(F.transform(shapes, keys)))
+
+
+def _as_letters(words: Column, seed: int) -> Column:
+    """One character for each word, so that edit distance counts words."""
+    code = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w, F.lit(seed)), F.lit(1 << 20)) + (1 << 16)), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+
+
+def reworded_lines(docs: DataFrame, distinct: DataFrame, share: float, least: int) -> DataFrame:
+    """Hashes (h1, h2) of the lines that differ from an earlier one in at most ``share`` of the shorter one's words."""
+    bound = lambda f: F.element_at(F.transform(F.array(F.split("line", " ")), f), 1)
+    keys = _exploded(docs, least).select("h1", F.explode(bound(lambda w: _word_runs(w, share))).alias("k")).select("h1", "k.*")
+    shared = reliable_checkpoint(keys.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high"), F.max("own").alias("own"))
+                                 .where("own and low <> high").select("key"))
+    met = reliable_checkpoint(narrow_to(keys, shared, "key").join(shared, "key", "left_semi").groupBy("key", "h1").agg(F.max("own").alias("own")))
+    wanted = met.select("h1").distinct()
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))
+    traits = bound(lambda w: F.struct(F.size(w).alias("n"), F.aggregate(w, F.lit(0).cast("long"), lambda odd, x: odd.bitwiseXOR(bit(x))).alias("odd"),
+                                      _as_letters(w, 1).alias("x"), _as_letters(w, 2).alias("y")))
+    lines = narrow_to(_exploded(docs, least), wanted, "h1").select("h1", "line").dropDuplicates(["h1"]).join(wanted, "h1", "left_semi")
+    lines = reliable_checkpoint(lines.select("h1", traits.alias("t")).select("h1", "t.*").join(distinct.select("h1", "h2", "first"), "h1"))
+    entries = reliable_checkpoint(met.join(lines.select("h1", "first", "n", "odd"), "h1").select("key", F.struct("first", "h1", "n", "odd", "own").alias("b")))
+
+    edits = _word_edits(F.least("a.n", "b.n"), share)
+    may_fit = (F.abs(F.col("a.n") - F.col("b.n")) <= edits) & (F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= edits * 2)
+
+    def close(pairs: DataFrame) -> DataFrame:
+        side = lambda x: lines.select(F.col("h1").alias(f"h1_{x}"), F.struct("n", "x", "y", "h1", "h2").alias(x))
+        both = (pairs.where((F.col("a.first") < F.col("b.first")) & may_fit).select(F.col("a.h1").alias("h1_a"), F.col("b.h1").alias("h1_b")).distinct()
+                .join(side("a"), "h1_a").join(side("b"), "h1_b"))
+        near = lambda c: F.call_function("levenshtein", F.col(f"a.{c}"), F.col(f"b.{c}"), edits) >= 0
+        return reliable_checkpoint(both.where(near("x") & near("y")).select("b.h1", "b.h2").distinct())
+
+    settled = close(entries.join(entries.groupBy("key").agg(F.min("b").alias("a")), "key"))
+    still_open = entries.join(settled.select("h1"), F.col("b.h1") == F.col("h1"), "left_anti")
+    others = entries.select("key", F.col("b").alias("a"))
+    return settled.union(close(still_open.join(others, "key").where("a.own or b.own")))
+
+
 def _place() -> Column:
     """A line's place in the order of documents and positions."""
     return (F.col("doc_id").cast("decimal(20,0)") * F.lit(_POSITIONS).cast("decimal(10,0)") + F.col("position").cast("decimal(10,0)")).cast("decimal(38,0)")
@@ -102,7 +168,7 @@ def _common_short_lines(docs: DataFrame, least: int, holders: int) -> DataFrame:
     return short.join(common, ["h1", "h2"]).where("place <> first").select("doc_id", "position")
 
 
-def remove_repeated_lines(docs: DataFrame, distance: int = 1, least: int = 24, holders: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, distance: int = 1, least: int = 24, holders: int = 3, share: float = 0.0) -> DataFrame:
     """``docs`` with every line dropped from ``text`` that an earlier line repeats, give or take ``distance`` edits.
 
     ``docs`` needs doc_id (long) and text; all columns are returned, and dropped_lines is added.  Lines end at
@@ -110,6 +176,9 @@ def remove_repeated_lines(docs: DataFrame, distance: int = 1, least: int = 24, h
     stays.  Lines of fewer than ``least`` characters repeat by chance, so they are only dropped where they equal an
     earlier line, blank ones excepted, and at least ``holders`` documents have them.
 
+    With a ``share``, lines of ten words or more are also dropped if they differ from an earlier one in at most
+    that share of the words, rounded half up; words are what single blanks separate.
+
     A null text stays null; a document whose lines all repeat keeps its row with an empty text.  Rows that
     repeat a doc_id are treated alike.  An empty table gives an empty result.
     """
@@ -119,7 +188,10 @@ def remove_repeated_lines(docs: DataFrame, distance: int = 1, least: int = 24, h
     distinct = reliable_checkpoint(
         keyed.select("h1", "h2", "length", "place", *(k.alias(n) for n, k in named)).groupBy("h1", "h2")
         .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.first("length").alias("length"), *(F.first(n).alias(n) for n, _ in named)))
-    near = near_lines(docs, distinct, distance, least).withColumn("near", F.lit(True))
+    near = near_lines(docs, distinct, distance, least)
+    if share:
+        near = near.union(reworded_lines(docs, distinct, share, least)).distinct()
+    near = near.withColumn("near", F.lit(True))
     repeated = distinct.select("h1", "h2", "first", "n").join(near, ["h1", "h2"], "left").where("n > 1 or near")
     drops = (keyed.select("h1", "h2", "doc_id", "position", "place").join(repeated, ["h1", "h2"])
              .where("near or place <> first").select("doc_id", "position")

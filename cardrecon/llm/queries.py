@@ -12,6 +12,7 @@ from cardrecon.tables import read_table
 
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 LEAST_QUALITY = 0.3
+CHANGED_WORDS = 0.05
 
 
 def vocabulary(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> bpe.Vocabulary:
@@ -84,7 +85,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that earlier documents already hold."""
-    return lines.remove_repeated_lines(read_table(spark, folder, "documents"))
+    return lines.remove_repeated_lines(read_table(spark, folder, "documents"), share=CHANGED_WORDS)
 
 
 def quality_weights(docs: DataFrame, labels: DataFrame):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrecon.llm import bpe, jaccard, lines, mixing, quality
-from cardrecon.llm.queries import LEAST_QUALITY, quality_weights, vocabulary
+from cardrecon.llm.queries import CHANGED_WORDS, LEAST_QUALITY, quality_weights, vocabulary
 from cardrecon.session import checkpoint_dir
 from cardrecon.tables import read_table
 
@@ -25,7 +25,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each line only where it first occurs."""
     changed = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return lines.remove_repeated_lines(docs).withColumn("n_chars", changed).select(docs.columns)
+    return lines.remove_repeated_lines(docs, share=CHANGED_WORDS).withColumn("n_chars", changed).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
