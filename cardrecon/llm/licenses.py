@@ -30,6 +30,9 @@ NOTICES = {
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 }
+#: Words that tell one licence from another: names, versions and conditions.
+MARKS = ("apache mit bsd isc mozilla eclipse gnu gpl lgpl agpl general lesser library affero creative commons cc attribution by "
+         "nc noncommercial sa sharealike nd noderivatives noderivs 0 1 2 3 4 5")
 _BLANK_SIGNS = np.arange(256, dtype=np.uint8)
 _BLANK_SIGNS[[c for c in range(128) if not chr(c).isalnum()]] = ord(" ")
 
@@ -75,7 +78,14 @@ def _longest_rise(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
-def _scanner(notices: list[tuple[str, list[int]]], least: float):
+def _same_marks(pairs: list[tuple[int, int]], text: list[int], notice: list[int], marks: set[int]) -> bool:
+    """Whether all marks of the notice are aligned, and the text has no others between them."""
+    at = [i for i, j in pairs if notice[j] in marks]
+    wanted = sum(w in marks for w in notice)
+    return len(at) == wanted and (not at or sum(w in marks for w in text[at[0]:at[-1] + 1]) == wanted)
+
+
+def _scanner(notices: list[tuple[str, list[int]]], marks: set[int], least: float):
     vocabulary = np.unique(np.array([w for _, words in notices for w in words], np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +96,7 @@ def _scanner(notices: list[tuple[str, list[int]]], least: float):
                 known = np.flatnonzero(vocabulary[spot] == words)
                 out = []
                 for name, notice in notices:
-                    out += _matches(name, notice, words, known, first, least)
+                    out += _matches(name, notice, marks, words, known, first, least)
                 if out:
                     row, *rest, _ = zip(*_best(out))
                     yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(row)), *map(pa.array, rest)],
@@ -94,7 +104,7 @@ def _scanner(notices: list[tuple[str, list[int]]], least: float):
     return run
 
 
-def _matches(name: str, notice: list[int], words: np.ndarray, known: np.ndarray, first: np.ndarray, least: float) -> list[tuple]:
+def _matches(name: str, notice: list[int], marks: set[int], words: np.ndarray, known: np.ndarray, first: np.ndarray, least: float) -> list[tuple]:
     """Aligned regions of one notice: wherever enough of its words stand close together in one text."""
     own = known[np.isin(words[known], np.array(notice, np.uint64))]
     need, reach = max(1, int(np.ceil(least * len(notice) - 1e-9))), len(notice) + len(notice) // 3 + 2
@@ -105,8 +115,9 @@ def _matches(name: str, notice: list[int], words: np.ndarray, known: np.ndarray,
     for at, row in zip(own[dense].tolist(), (np.searchsorted(first, own[dense], "right") - 1).tolist()):
         if at < done:
             continue
-        pairs = align(words[at:min(at + reach, first[row + 1])].tolist(), notice)
-        if len(pairs) >= need:
+        text = words[at:min(at + reach, first[row + 1])].tolist()
+        pairs = align(text, notice)
+        if len(pairs) >= need and _same_marks(pairs, text, notice, marks):
             done = at + pairs[-1][0] + 1
             out.append((row, name, len(pairs) / len(notice), at + pairs[0][0] - int(first[row]), done - 1 - int(first[row]), len(pairs)))
     return out
@@ -128,11 +139,11 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
 
     ``docs`` needs doc_id (long) and text; other columns are ignored.  Words are runs of letters and digits
     without regard to A-Z case, counted from 0.  A notice is reported where at least ``least`` of its words
-    align, each time it occurs; of overlapping notices the one that covers most stays.  Texts without a notice,
+    align, all ``MARKS`` among them and no other mark in between, each time it occurs; of overlapping notices the one that covers most stays.  Texts without a notice,
     null and empty ones among them, give no row.  Repeated rows return repeated rows.
     """
     wordings = [(name, text) for name, texts in notices.items() for text in texts]
     words, first = _words(pa.array([text for _, text in wordings]))
     prepared = [(name, words[a:b].tolist()) for (name, _), a, b in zip(wordings, first[:-1], first[1:]) if b > a]
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(_scanner(prepared, least), "doc_id long, license string, coverage double, first_word long, last_word long"))
+            .mapInArrow(_scanner(prepared, set(_words(pa.array([MARKS]))[0].tolist()), least), "doc_id long, license string, coverage double, first_word long, last_word long"))

@@ -18,3 +18,11 @@ def test_notices(spark):
     got = sorted((r.doc_id, r.first_word, r.license) for r in find_licenses(docs.repartition(2)).collect())
     assert got == [(0, 0, "CC-BY-NC-4.0"), (1, 9000, "Apache-2.0"), (1, 18008, "MIT"), (5, 0, "CC-BY-4.0"), (5, 6, "CC-BY-4.0"), (5, 12, "CC-BY-4.0"), (6, 0, "MIT")]
     assert find_licenses(docs.where("false")).count() == 0
+
+
+def test_other_names_versions_and_conditions(spark):
+    texts = ["Released under the BSD License", "This work is licensed under the GNU General Public License, version 2", "Licensed under CC BY-SA 4.0",
+             "Licensed under CC BY-NC-ND 4.0", "Licensed under the Apache License, Version 1.0", "This work is licensed under the GNU Lesser General Public License, version 3",
+             "This work is licensed under the GNU General Public License, version 3", "CC BY-SA 4.0 text. Licensed under CC BY 4.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(6, "GPL-3.0"), (7, "CC-BY-4.0")]
