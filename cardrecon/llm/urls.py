@@ -38,25 +38,41 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return out
 
 
-def path_templates(pages: DataFrame, depth: int = 4, share: float = 0.05) -> DataFrame:
+def path_templates(pages: DataFrame, depth: int = 4, share: float = 0.05, least: int = 10) -> DataFrame:
     """Add ``template`` to pages with page_id, host and path: the path with rare segments as ``*``.
 
-    A segment stays if at least two pages and ``share`` of the pages at its place in the tree have it, so each
-    place keeps at most 1 / share segments.  Segments beyond ``depth`` become one ``**``.
+    A segment stays if ``least`` pages at its place in the tree have it, which is enough to judge them, or at
+    least two pages and ``share`` of those there.  Segments beyond ``depth`` become one ``**`` where fewer than
+    ``least`` pages of a template go on.
     """
     out = pages.withColumn("_segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
     for level in range(depth):
-        here = F.get("_segments", F.lit(level))
-        counts = out.where(here.isNotNull()).groupBy("host", "template", here.alias("segment")).agg(F.count(F.lit(1)).alias("n"))
-        total = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        stays = (counts.join(total, ["host", "template"]).where((F.col("n") >= 2) & (F.col("n") >= F.col("total") * share))
-                 .select("host", "template", "segment", F.lit(True).alias("_stays")))
-        name = F.when(F.col("_stays"), F.col("segment")).otherwise("*")
-        out = (out.withColumn("segment", here).join(stays, ["host", "template", "segment"], "left")
-               .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name)))
-               .drop("segment", "_stays"))
-    deeper = F.when(F.size("_segments") > depth, "/**").otherwise("")
-    return out.withColumn("template", F.concat("template", deeper)).drop("_segments")
+        out = _split_level(out, level, share, least)
+    level, longer = depth, lambda level: F.size("_segments") > level
+    while True:
+        out = reliable_checkpoint(out)
+        deep = out.where(longer(level)).groupBy("host", "template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+        deep = reliable_checkpoint(deep.select("host", "template", F.lit(True).alias("_deep")))
+        ends = longer(level) & F.col("_deep").isNull()
+        out = (out.join(deep, ["host", "template"], "left").withColumn("_ends", ends).drop("_deep")
+               .withColumn("template", F.when(F.col("_ends"), F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
+               .withColumn("_segments", F.when(F.col("_ends"), F.slice("_segments", 1, level)).otherwise(F.col("_segments"))).drop("_ends"))
+        if deep.isEmpty():
+            return out.drop("_segments")
+        out, level = _split_level(out, level, share, least), level + 1
+
+
+def _split_level(pages: DataFrame, level: int, share: float, least: int) -> DataFrame:
+    """Add the segment at ``level``, or ``*`` for a rare one, to each page's template."""
+    here = F.get("_segments", F.lit(level))
+    counts = pages.where(here.isNotNull()).groupBy("host", "template", here.alias("segment")).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
+    stays = (counts.join(total, ["host", "template"]).where((F.col("n") >= least) | (F.col("n") >= 2) & (F.col("n") >= F.col("total") * share))
+             .select("host", "template", "segment", F.lit(True).alias("_stays")))
+    name = F.when(F.col("_stays"), F.col("segment")).otherwise("*")
+    return (pages.withColumn("segment", here).join(stays, ["host", "template", "segment"], "left")
+            .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name)))
+            .drop("segment", "_stays"))
 
 
 def rejected_templates(pages: DataFrame, limit: float = 0.5, weight: float = 10.0, apart: float = 1.96) -> DataFrame:

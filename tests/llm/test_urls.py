@@ -32,3 +32,13 @@ def test_learnt_templates(spark):
     got = judge_urls(pages.union(pages.limit(1)), RULES, marks).collect()
     assert len(got) == 401
     assert {(r.template, r.verdict) for r in got} == {("/forum/*/view", "block"), ("/news/*/view", "allow"), ("/sport/*/view", "allow")}
+
+
+def test_small_and_deep_sections_are_judged(spark):
+    paths = [f"/s{i % 40}/{i}" for i in range(1200)] + [f"/a/b/c/d/{'bad' if i % 30 == 0 else f'good{i % 30}'}/{i}" for i in range(900)]
+    bad = lambda path: path.startswith("/s7/") or "/bad/" in path
+    pages = spark.createDataFrame([(i, f"http://site.org{path}") for i, path in enumerate(paths)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(bad(path))) for i, path in enumerate(paths)], "page_id long, bad int")
+    got = judge_urls(pages, RULES, labels).collect()
+    assert len(got) == len(paths)
+    assert {r.path for r in got if r.verdict == "block"} == set(filter(bad, paths))
