@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrecon.llm import bpe, jaccard, licenses, lines, mixing, quality, secrets, urls, vectors
+from cardrecon.llm import archives, bpe, codes, jaccard, licenses, lines, mixing, quality, repetitions, secrets, urls, vectors
+from cardrecon.llm.joins import join_by_hot_key
+from cardrecon.session import checkpoint_dir, reliable_checkpoint
 from cardrecon.tables import read_table
 
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
@@ -98,3 +101,33 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     scored = quality.score(docs, quality_weights(docs, read_table(spark, folder, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """How often every document repeats itself in a row, its most repeated run, and digests of all runs and of the text without them."""
+    found = repetitions.find_repetitions(docs)
+    more = lambda best, r: best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"])
+    top = F.reduce("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), lambda best, r: F.when(more(best, r), r).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (found.withColumn("top", top)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+                    F.floor(F.col("top.length") * 1000 / F.col("top.period")).alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all usable vectors, what each loses, and a digest of the codebooks."""
+    coded, digest = codes.compress_vectors(read_table(spark, folder, "embeddings"), vectors.finite(F.col("embedding")))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What a new WARC archive of all pages says about each when read back: size and digest of its payload, and where it is stored."""
+    archive = f"{checkpoint_dir(spark)}/pages-{uuid.uuid4().hex}"
+    archives.write_archive(read_table(spark, folder, "pages"), archive)
+    read = reliable_checkpoint(archives.read_archive(spark, archive).select(
+        "record_id", "record_type", "refers_to", F.col("payload_digest").alias("told"), F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")))
+    stored = read.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
+    revisits = join_by_hot_key(read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest"), stored, "refers_to", "record_id")
+    return (read.where("record_type = 'response'").unionByName(revisits.where("told = payload_digest"))
+            .select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"))

@@ -18,7 +18,8 @@ TILE = 4096
 _FAR = np.iinfo(np.int64).max
 
 
-def _finite(vec: Column) -> Column:
+def finite(vec: Column) -> Column:
+    """Whether a vector has components, and all of them are finite numbers."""
     return vec.isNotNull() & (F.size(vec) > 0) & F.forall(vec, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
 
 
@@ -91,7 +92,7 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     Rows that repeat a vec_id count once.  An empty table gives an empty result.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    ready = (vectors.where(_finite(F.col("embedding"))).withColumn("asked", F.coalesce(is_query, F.lit(False)))
+    ready = (vectors.where(finite(F.col("embedding"))).withColumn("asked", F.coalesce(is_query, F.lit(False)))
              .select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vec"), "asked")
              .where(F.forall("vec", lambda x: F.abs(x) < (1 << 27))))
     n, n_queries = ready.agg(F.count(F.lit(1)), F.count_if("asked")).first()
@@ -194,7 +195,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     An empty table gives an empty result.
     """
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    ready = ids.where(_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
+    ready = ids.where(finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
     n = ready.count()
     tiles = max(1, -(-n // TILE))
     pairs = F.transform(F.sequence(F.lit(0), F.lit(tiles - 1)), lambda u: F.struct(
