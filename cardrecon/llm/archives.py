@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from cardrecon.llm.joins import join_by_hot_key
 
 FRAME_BYTES = 1 << 20
-BUNDLE_BYTES = 1 << 30
 _SKIPPED, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # marks of a frame that readers skip and of a seek table's end
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "urn:x-page:"
@@ -145,14 +144,13 @@ def mark_revisits(records: DataFrame, least: int = 100) -> DataFrame:
     It is null for that record itself, and for payloads of fewer than ``least`` bytes.
     """
     keyed = records.withColumn("_digest", F.when(F.octet_length("payload") >= least, F.sha2("payload", 256)))
-    firsts = (keyed.where("_digest is not null").groupBy("_digest")
-              .agg(F.min("record_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
-    found = join_by_hot_key(keyed, firsts, "_digest", "record_id", "left")
-    return found.withColumn("refers_to", F.when(F.col("record_id") > F.col("_first"), F.col("_first"))).drop("_digest", "_first")
+    digests = keyed.where("_digest is not null").select("record_id", "_digest")
+    firsts = digests.groupBy("_digest").agg(F.min("record_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    revisits = join_by_hot_key(digests, firsts, "_digest", "record_id").where("record_id > refers_to").distinct()
+    return keyed.join(revisits, ["record_id", "_digest"], "left").drop("_digest")
 
 
-def write_archive(pages: DataFrame, folder: str, written_at: datetime | None = None, least: int = 100,
-                  frame_bytes: int = FRAME_BYTES, bundle_bytes: int = BUNDLE_BYTES) -> None:
+def write_archive(pages: DataFrame, folder: str, written_at: datetime | None = None, least: int = 100, frame_bytes: int = FRAME_BYTES) -> None:
     """Write a WARC record for each page into the new folder ``folder``, which all executors must reach.
 
     ``pages`` needs page_id (long), url and html; other columns are ignored.  A null html counts as empty; a null url is
@@ -160,18 +158,15 @@ def write_archive(pages: DataFrame, folder: str, written_at: datetime | None = N
     the smallest page_id; the other pages that have them revisit it.  Repeated rows get a record each.  An empty table gives
     an empty index.
 
-    Pages are dealt by their ids and sorted, and files only get their names when they are complete, so a task that runs again
-    writes the same bundle.  A task holds one frame at a time; a record larger than a frame has one of its own.
+    Each task writes one bundle, sorted by page_id, and names it when it is complete; so a task that runs again writes
+    the same bundle.  It holds one frame at a time; a record larger than a frame has one of its own.
     """
-    spark = pages.sparkSession
     files, root = _file_system(folder)
     files.create_dir(f"{root}/bundles")
     records = pages.select(F.col("page_id").cast("long").alias("record_id"), F.col("url").cast("string").alias("url"),
                            F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-    size = records.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    bundles = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // bundle_bytes))
     when = (written_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    ready = mark_revisits(records, least).repartition(bundles, "record_id").sortWithinPartitions("record_id", "payload", "url")
+    ready = mark_revisits(records, least).sortWithinPartitions("record_id", "payload", "url")
     ready.mapInArrow(_writer(folder, when, frame_bytes), "record_id long, bundle string, frame int, start long, length long").write.parquet(f"{folder}/index")
 
 
