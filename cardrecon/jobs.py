@@ -22,8 +22,9 @@ from cardrecon.operators.balances import flag_period as flag_period_rows
 from cardrecon.operators.coupons import best_attempt, extract_coupons as extract_coupon_rows
 from cardrecon.operators.profiles import attach_erp_context as erp_context, classify_profile as classify
 from cardrecon.operators.profiles import exclude_merchants as exclude, filter_status as filter_sales
-from cardrecon.plans import (accounting, audits, corrections, fees, files, ingest, lifecycle, matched, receivables, reconciliation,
-                             sale_balances, sales as sales_plans, settlement, statements)
+from cardrecon.plans import (accounting, assignment, audits, cases, corrections, coupon_runs, deliveries, fees, files, ingest,
+                             lifecycle, matched, receivables, reconciliation, sale_balances, sale_receipts,
+                             sales as sales_plans, settlement, statements)
 from cardrecon.sources import feeds, landing
 from cardrecon.tables import Tables
 
@@ -577,6 +578,47 @@ def payout_lag_percentiles(spark, folder) -> DataFrame:
     return audits.payout_lag_percentiles(_t(spark, folder).payout_history)
 
 
+def debit_statement_export(spark, folder) -> DataFrame:
+    """Rows of the debit statement export, in file order."""
+    return statements.debit_statement_export(debit_statement(spark, folder))
+
+
+def check_feed_deliveries(spark, folder) -> DataFrame:
+    """Per day and feed: files that came, were loaded, or are incomplete."""
+    t = _t(spark, folder)
+    return deliveries.check_feed_deliveries(t.feed_files, t.file_log)
+
+
+def collections_by_sale_month(spark, folder) -> DataFrame:
+    """How much of each month's sales had been received by the end of every later month."""
+    t = _t(spark, folder)
+    return sale_receipts.collections_by_sale_month(t.sale_history, t.payout_history, FORECAST_AS_OF)
+
+
+def suggest_payout_matches(spark, folder) -> DataFrame:
+    """Unpaid sales that could explain payout lines without a sale."""
+    t = _t(spark, folder)
+    return sale_receipts.suggest_payout_matches(t.payout_history, t.sale_history)
+
+
+def failed_coupon_runs(spark, folder) -> DataFrame:
+    """Merchants' runs of failed coupon attempts."""
+    t = _t(spark, folder)
+    return coupon_runs.failed_coupon_runs(t.coupon_attempts, t.card_sales, t.sale_history)
+
+
+def dispute_cases(spark, folder) -> DataFrame:
+    """Sales, payout lines and attempts that share codes, gathered into cases."""
+    t = _t(spark, folder)
+    return cases.dispute_cases(t.card_sales, t.sale_history, t.payout_history, t.coupon_attempts)
+
+
+def assign_payouts(spark, folder) -> DataFrame:
+    """The single sale that every archived payout line pays."""
+    t = _t(spark, folder)
+    return assignment.assign_payouts(t.payout_history, t.sale_history)
+
+
 # --- Streaming -------------------------------------------------------------------------------
 
 def _fresh_store(spark, job: str):
