@@ -660,6 +660,26 @@ def reconcile_stream(spark, folder) -> DataFrame:
     return store.read("reconcile_log").select("sale_id", "status", "coupon", "payer_id", "customer_name")
 
 
+def overdue_payout_alerts(spark, folder) -> DataFrame:
+    """Sales whose first payout didn't come in time, watched as sales and payout lines stream in."""
+    from cardrecon.streaming.jobs import table_stream
+    from cardrecon.streaming.tracking import current_alerts, watch_payouts
+
+    store, ckpt = _fresh_store(spark, "overdue-payouts")
+    watch_payouts(table_stream(spark, folder, "sale_history"), table_stream(spark, folder, "payout_history"), store, ckpt, FORECAST_AS_OF)
+    return current_alerts(store)
+
+
+def daily_position(spark, folder) -> DataFrame:
+    """Where each sale day's money stands, kept up to date as loads and closes stream in."""
+    from cardrecon.streaming.jobs import table_stream
+    from cardrecon.streaming.tracking import follow_positions
+
+    store, ckpt = _fresh_store(spark, "daily-position")
+    follow_positions(*(table_stream(spark, folder, name) for name in ("card_sales", "sale_history", "payout_history")), store, ckpt, FORECAST_AS_OF)
+    return store.read("daily_position")
+
+
 def payout_match_rate_by_day(spark, folder) -> DataFrame:
     """Matched versus unmatched archived payout lines per pay date and kind."""
     t = _t(spark, folder)

@@ -100,18 +100,21 @@ def journal_entries(postings: DataFrame, day, header: JournalHeader = JournalHea
 
 def deposit_totals(payouts: DataFrame, merchants: DataFrame, start, end,
                    excluded=DEFAULT_EXCLUDED_MERCHANTS) -> DataFrame:
-    """Expected bank deposits per pay date: debit per merchant with bank details, credit as a daily total."""
+    """Expected bank deposits per pay date: debit per merchant with bank details, credit as a daily total.
+
+    Missing amounts add nothing, so a deposit of nothing but those is 0.
+    """
     in_period = F.col("pay_date").between(F.lit(start), F.lit(end))
     debit = (payouts.filter((F.col("kind") == DEBIT_PAYOUT) & in_period & not_excluded("merchant_id", excluded))
              .groupBy("pay_date", "merchant_id")
-             .agg(F.sum(F.col("amount_minor").cast("decimal(20,0)") / F.lit(100)).cast("decimal(30,2)").alias("amount")))
+             .agg(F.coalesce(F.sum(F.col("amount_minor").cast("decimal(20,0)") / F.lit(100)), F.lit(0)).cast("decimal(30,2)").alias("amount")))
     m = bounded_broadcast(merchants.select(F.col("merchant_id").alias("_m_id"), F.col("name").alias("merchant_name"),
                                            "bank", "bank_account"))
     debit = (debit.join(m, F.col("merchant_id") == F.col("_m_id"), "left")
              .select("pay_date", F.lit(DEBIT_PAYOUT).alias("card_type"), "merchant_id", "merchant_name", "bank",
                      "bank_account", "amount"))
     credit = (payouts.filter((F.col("kind") == CREDIT_PAYOUT) & in_period).groupBy("pay_date")
-              .agg(F.sum("amount_minor").alias("_sum"))
+              .agg(F.coalesce(F.sum("amount_minor"), F.lit(0)).alias("_sum"))
               .select("pay_date", F.lit(CREDIT_PAYOUT).alias("card_type"),
                       F.lit(None).cast("long").alias("merchant_id"), F.lit(None).cast("string").alias("merchant_name"),
                       F.lit(None).cast("string").alias("bank"), F.lit(None).cast("string").alias("bank_account"),

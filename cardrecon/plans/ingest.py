@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardrecon.config import CREDIT_SALE, DEBIT_SALE, FEED_KINDS
 from cardrecon.functions.files import is_feed_name, kind_from_name, logical_name
 from cardrecon.operators.coupons import extract_coupons, lookup_erp
+from cardrecon.operators.dims import bounded_broadcast
 from cardrecon.sources.feeds import bad_date_any_kind, parse_lines
 from cardrecon.sources.landing import decoded_text, nonblank_lines
 
@@ -98,8 +99,6 @@ def ingest_report(files: DataFrame, file_log: DataFrame) -> DataFrame:
     return plan_load(files, file_log)[0]
 
 
-
-
 def coupon_report(files: DataFrame, file_log: DataFrame, erp_payments: DataFrame) -> DataFrame:
     """The outcome of loading ``files``, with how many of each file's sales have a coupon and how many the ERP knows.
 
@@ -151,7 +150,7 @@ def _file_offsets(report: DataFrame, kinds) -> DataFrame:
 
 
 def _staged(parsed: dict, report: DataFrame, kinds, id_col: str, base_id: int, loaded_at) -> DataFrame:
-    offsets = F.broadcast(_file_offsets(report, kinds).withColumnRenamed("file_name", "_of"))
+    offsets = bounded_broadcast(_file_offsets(report, kinds).withColumnRenamed("file_name", "_of"))
     out = None
     for k in kinds:
         part = parsed[k].drop("bad_date").withColumn("kind", F.lit(k))
@@ -208,19 +207,57 @@ def load_changes(files: DataFrame, file_log: DataFrame, sales: DataFrame, payout
             "quarantine": quarantine}
 
 
+def _overtaken(store, files: DataFrame, seen_table: str) -> DataFrame | None:
+    """Copies loaded earlier of files of which an older copy arrives only now: (file_name, logical_name), or None.
+
+    Of two copies with one logical name the one modified first counts, whichever arrives first.
+    """
+    if seen_table not in store.tables():
+        return None
+    age = F.struct("modified_at", "file_name")
+    arriving = files.filter(is_feed_name()).groupBy(logical_name().alias("logical_name")).agg(F.min(age).alias("_arriving"))
+    loaded = store.read("load_report").filter(F.col("outcome") != "skipped").select("file_name")
+    overtaken = (store.read(seen_table).join(loaded, "file_name").join(arriving, "logical_name")
+                 .filter(F.col("_arriving") < age).select("file_name", "logical_name"))
+    return None if overtaken.isEmpty() else overtaken
+
+
+def _without_copies(store, copies: DataFrame) -> dict:
+    """The store's tables as if ``copies`` had been skipped: without their rows and log entries.
+
+    A copy's log entry is the last one of its name, and its rows were staged at that entry's time.
+    """
+    log = store.read("file_log")
+    entries = (log.join(copies.select(F.col("logical_name").alias("file_name")), "file_name", "left_semi")
+               .groupBy("file_name").agg(F.max(F.struct("log_id", "loaded_at")).alias("_last")).select("file_name", "_last.*"))
+    staged = entries.select("file_name", "loaded_at")
+    copy = copies.select("file_name")
+    report = store.read("load_report").join(copy.withColumn("_copy", F.lit(True)), "file_name", "left")
+    skipped = {"outcome": F.lit("skipped"), "rows_loaded": F.lit(0).cast("long"), "rows_bad": F.lit(0).cast("long"), "message": F.lit(None).cast("string")}
+    return {"file_log": log.join(entries.select("log_id"), "log_id", "left_anti").select(log.columns),
+            "card_sales": store.read("card_sales").join(staged, ["file_name", "loaded_at"], "left_anti").select(store.read("card_sales").columns),
+            "payouts": store.read("payouts").join(staged, ["file_name", "loaded_at"], "left_anti").select(store.read("payouts").columns),
+            "quarantine": store.read("quarantine").join(copy, "file_name", "left_anti"),
+            "load_report": report.select(*[F.when(F.col("_copy"), skipped[c]).otherwise(F.col(c)).alias(c) if c in skipped else F.col(c) for c in REPORT_COLUMNS])}
+
+
 def load_files(store, files: DataFrame, loaded_at, batch_id: str, seen_table: str | None = None) -> DataFrame:
     """Load landing files into a :class:`cardrecon.store.TableStore` in one commit and return the report.
 
-    The store must hold ``card_sales``, ``payouts`` and ``file_log``.  A batch id already
-    committed is skipped; a file already logged as processed is skipped, so reruns load
-    nothing new.  The report (and, with ``seen_table``, the files seen) is committed too.
+    The store must hold ``card_sales``, ``payouts`` and ``file_log``.  A batch id already committed is skipped; a file already
+    logged as processed is skipped, so reruns load nothing new.  The report (and, with ``seen_table``, the files seen) is
+    committed too.  With ``seen_table``, files may arrive in any order: if a copy of a loaded file turns out to be the older one,
+    it replaces the loaded copy's rows and log entry in the same commit.
     """
     seen = store.read(seen_table) if seen_table and seen_table in store.tables() else None
-    ch = load_changes(files, store.read("file_log"), store.read("card_sales"), store.read("payouts"), loaded_at, seen)
+    overtaken = _overtaken(store, files, seen_table) if seen_table else None
+    replaces = _without_copies(store, overtaken) if overtaken is not None else {}
+    current = lambda name: replaces[name] if name in replaces else store.read(name)
+    ch = load_changes(files, current("file_log"), current("card_sales"), current("payouts"), loaded_at, seen)
     report = ch["report"]
     appends = {"card_sales": ch["sales"], "payouts": ch["payouts"], "file_log": ch["file_log"],
                "quarantine": ch["quarantine"], "load_report": report}
     if seen_table:
         appends[seen_table] = files.select("file_name", logical_name().alias("logical_name"), "modified_at")
-    store.commit(batch_id, appends=appends)
+    store.commit(batch_id, appends=appends, replaces=replaces)
     return report

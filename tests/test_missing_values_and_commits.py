@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardrecon import jobs
 from cardrecon.operators.balances import owed_cumulative, owed_prorata
-from cardrecon.plans import commits
+from cardrecon.plans import accounting, commits
 from cardrecon.store import TableStore
 from cardrecon.tables import read_table
 from tests.conftest import data_dir
@@ -71,3 +71,12 @@ def test_corrections_keep_the_payer_and_apply_once(spark, tmp_path):
     attempts = store.read("coupon_attempts").collect()
     assert [(a.sale_id, a.payer_id, a.response) for a in attempts] == [(1, "1-9", "{}")]
     assert store.read("card_sales").count() == 2
+
+
+def test_deposits_of_missing_amounts_are_nothing(spark):
+    day = dt.date(2025, 11, 3)
+    payouts = spark.createDataFrame([("LDN", day, 5, None), ("LCN", day, 5, None), ("LDN", day, 6, 150), ("LDN", day, 6, None)],
+                                    "kind string, pay_date date, merchant_id long, amount_minor long")
+    merchants = spark.createDataFrame([], "merchant_id long, name string, bank string, bank_account string")
+    got = {(r.card_type, r.merchant_id): float(r.amount) for r in accounting.deposit_totals(payouts, merchants, day, day).collect()}
+    assert got == {("LDN", 5): 0.0, ("LCN", None): 0.0, ("LDN", 6): 1.5}
