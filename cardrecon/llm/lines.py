@@ -9,9 +9,10 @@ of the line's eight pieces, at each place to which the edits could move them, an
 pieces agree.  Lines travel as hashes: segment keys are computed where the text is read, equal lines are merged before
 anything is shuffled, and text is fetched again only for pairs to verify.
 
-Long lines may also differ in a share of their words.  The same idea serves on words: lines are cut into one more
-run of words than may change, by bands of length.  Within a key all lines first meet the earliest one only, which
-settles most of a large group of near copies, and just the lines that are still open then meet all others.
+Long lines may also differ in a share of their words.  Each changed word touches at most three of a line's three-word
+groups, so two such lines share one of their first few groups in the order of a hash.  Within a shared group all lines
+first meet the earliest one only, which settles most of a large group of near copies, and just the lines that are still open
+then meet all others.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from cardrecon.session import reliable_checkpoint
 
 _POSITIONS = 1 << 31
 _PIECES = 8
-_BAND = 10
+_GROUP = 3  # words in a group
+# Small words that turn a line's meaning around, in English, French, German and Spanish.
+NEGATIONS = ("no", "not", "never", "none", "nor", "without", "cannot", "ne", "non", "pas", "jamais", "sans", "nicht", "kein", "keine", "nie", "ohne", "nunca", "sin", "ni")
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -75,12 +78,21 @@ def _exploded(docs: DataFrame, least: int) -> DataFrame:
             .withColumn("h1", F.xxhash64("line")).withColumn("h2", F.xxhash64(F.lit(1), "line")))
 
 
+def _facts(line: Column) -> Column:
+    """A line's numbers and negations in order: lines that differ in them say different things."""
+    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(rf"[0-9]+|(?<![\p{{L}}'])(?:{'|'.join(NEGATIONS)})(?!\p{{L}})|n't(?!\p{{L}})"), F.lit(0)), " ")
+
+
+def _word_count(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def near_lines(docs: DataFrame, distinct: DataFrame, distance: int, least: int) -> DataFrame:
     """Hashes (h1, h2) of the lines within ``distance`` edits of a line that first occurs earlier."""
     names = [c for c in distinct.columns if c.startswith(("own_", "probe_"))]
     seen = lambda n: F.array(*(c for c in distinct.columns if c.startswith(f"sign_{n.split('_')[2]}_")))
     keys = distinct.select("h1", F.explode(F.array(*(
-        F.struct(F.lit(n.startswith("own_")).alias("own"), F.col(n).alias("key"), seen(n).alias("seen")) for n in names))).alias("k")).select("h1", "k.*")
+        F.struct(F.lit(n.startswith("own_")).alias("own"), F.col(n).alias("key"), seen(n).alias("seen")) for n in names))).alias("k")).select("h1", "k.*").where("key is not null")
     own = keys.where("own").select("key", F.col("h1").alias("a"), F.get("seen", F.lit(distance // 2)).alias("sign"))
     pairs = reliable_checkpoint(own.join(keys.select("key", F.col("h1").alias("b"), "seen"), "key")
                                 .where((F.col("a") != F.col("b")) & _alike(F.col("sign"), F.col("seen"), distance))
@@ -90,33 +102,21 @@ def near_lines(docs: DataFrame, distinct: DataFrame, distance: int, least: int)
     lines = reliable_checkpoint(lines.join(wanted, "h1", "left_semi").join(distinct.select("h1", "h2", "first"), "h1"))
     side = lambda x: lines.select(F.col("h1").alias(x), F.struct("line", "first", "h1", "h2").alias(f"line_{x}"))
     close = (pairs.join(side("a"), "a").join(side("b"), "b")
-             .where(F.levenshtein("line_a.line", "line_b.line", distance) >= 0))
+             .where((F.levenshtein("line_a.line", "line_b.line", distance) >= 0) & (_facts(F.col("line_a.line")) == _facts(F.col("line_b.line")))))
     later = F.when(F.col("line_a.first") > F.col("line_b.first"), F.col("line_a")).otherwise(F.col("line_b"))
     return close.select(later.alias("later")).select("later.h1", "later.h2").distinct()
 
 
 def _word_edits(n: Column, share: float) -> Column:
-    """How many of ``n`` words may change, rounded half up."""
-    return F.floor(n * F.lit(share) + 0.5).cast("int")
+    """How many of ``n`` words may change, rounded down."""
+    return F.floor(n * F.lit(share) + 1e-9).cast("int")
 
 
-def _word_runs(words: Column, share: float) -> Column:
-    """Keys of a line's runs of words, for its own band of length and those of lines that lack a few of its words.
-
-    A band's lines are cut into runs of one size, one run more than may change.  The first run i before whose end
-    at most i words changed is whole, and has moved by i places at most; only runs at such places count.
-    """
-    n, whole = F.size(words), lambda c: c.cast("int")
-    low = F.greatest(F.lit(1), whole(F.floor((n - _word_edits(n, share)) / _BAND)))
-    shapes = F.transform(F.sequence(low, whole(F.floor(n / _BAND))), lambda b: F.struct(b.alias("band"), _word_edits(b * _BAND + (_BAND - 1), share).alias("edits")))
-    shapes = F.transform(shapes, lambda r: F.struct(r["band"].alias("band"), r["edits"].alias("edits"), whole(F.greatest(F.floor(r["band"] * _BAND / (r["edits"] + 1)), F.lit(1))).alias("size")))
-
-    def keys(r: Column) -> Column:
-        size, edits = r["size"], r["edits"]
-        places = F.filter(F.sequence(F.lit(0), n - size), lambda p: F.ceil(p / (size + 1)) <= F.least(edits, whole(F.floor(p / F.greatest(size - 1, F.lit(1))))))
-        own = lambda p: (r["band"] == F.floor(n / _BAND)) & (p % size == 0) & (p / size <= edits)
-        return F.transform(places, lambda p: F.struct(own(p).alias("own"), F.xxhash64(r["band"], F.slice(words, p + 1, size)).alias("key")))
-    return F.when(n >= _BAND, F.flatten(F.transform(shapes, keys)))
+def _word_groups(words: Column, share: float) -> Column:
+    """The first hashes of a line's groups of words: one more than the changes it may have can touch."""
+    at = F.sequence(F.lit(1), F.size(words) - (_GROUP - 1))
+    hashes = F.array_sort(F.array_distinct(F.transform(at, lambda i: F.xxhash64(F.get(words, i - 1), F.get(words, i), F.get(words, i + 1)))))
+    return F.slice(hashes, F.lit(1), _word_edits(F.size(words), share) * _GROUP + 1)
 
 
 def _as_letters(words: Column, seed: int) -> Column:
@@ -128,17 +128,20 @@ def _as_letters(words: Column, seed: int) -> Column:
 def reworded_lines(docs: DataFrame, distinct: DataFrame, share: float, least: int) -> DataFrame:
     """Hashes (h1, h2) of the lines that differ from an earlier one in at most ``share`` of the shorter one's words."""
     bound = lambda f: F.element_at(F.transform(F.array(F.split("line", " ")), f), 1)
-    keys = _exploded(docs, least).select("h1", F.explode(bound(lambda w: _word_runs(w, share))).alias("k")).select("h1", "k.*")
-    shared = reliable_checkpoint(keys.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high"), F.max("own").alias("own"))
-                                 .where("own and low <> high").select("key"))
-    met = reliable_checkpoint(narrow_to(keys, shared, "key").join(shared, "key", "left_semi").groupBy("key", "h1").agg(F.max("own").alias("own")))
+    long_lines = lambda: _exploded(docs, least).where((_word_edits(_word_count(F.col("line")), share) > 0) & (_word_count(F.col("line")) >= _GROUP))
+    groups = reliable_checkpoint(long_lines().select("h1", bound(lambda w: _word_groups(w, share)).alias("keys")).groupBy("h1").agg(F.first("keys").alias("keys")))
+    keys = groups.select("h1", F.explode("keys").alias("key"))
+    shared = reliable_checkpoint(keys.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low <> high").select("key"))
+    met = reliable_checkpoint(narrow_to(keys, shared, "key").join(shared, "key", "left_semi"))
     wanted = met.select("h1").distinct()
     bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))
     traits = bound(lambda w: F.struct(F.size(w).alias("n"), F.aggregate(w, F.lit(0).cast("long"), lambda odd, x: odd.bitwiseXOR(bit(x))).alias("odd"),
                                       _as_letters(w, 1).alias("x"), _as_letters(w, 2).alias("y")))
-    lines = narrow_to(_exploded(docs, least), wanted, "h1").select("h1", "line").dropDuplicates(["h1"]).join(wanted, "h1", "left_semi")
-    lines = reliable_checkpoint(lines.select("h1", traits.alias("t")).select("h1", "t.*").join(distinct.select("h1", "h2", "first"), "h1"))
-    entries = reliable_checkpoint(met.join(lines.select("h1", "first", "n", "odd"), "h1").select("key", F.struct("first", "h1", "n", "odd", "own").alias("b")))
+    lines = narrow_to(long_lines(), wanted, "h1").select("h1", "line").dropDuplicates(["h1"]).join(wanted, "h1", "left_semi")
+    lines = reliable_checkpoint(lines.select("h1", traits.alias("t"), F.xxhash64(_facts(F.col("line"))).alias("facts")).select("h1", "t.*", "facts")
+                                .join(distinct.select("h1", "h2", "first"), "h1"))
+    # Lines that differ in a number or a negation never match, so they needn't meet.
+    entries = reliable_checkpoint(met.join(lines.select("h1", "first", "n", "odd", "facts"), "h1").select("key", "facts", F.struct("first", "h1", "n", "odd").alias("b")))
 
     edits = _word_edits(F.least("a.n", "b.n"), share)
     may_fit = (F.abs(F.col("a.n") - F.col("b.n")) <= edits) & (F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= edits * 2)
@@ -150,10 +153,10 @@ def reworded_lines(docs: DataFrame, distinct: DataFrame, share: float, least: in
         near = lambda c: F.call_function("levenshtein", F.col(f"a.{c}"), F.col(f"b.{c}"), edits) >= 0
         return reliable_checkpoint(both.where(near("x") & near("y")).select("b.h1", "b.h2").distinct())
 
-    settled = close(entries.join(entries.groupBy("key").agg(F.min("b").alias("a")), "key"))
+    settled = close(entries.join(entries.groupBy("key", "facts").agg(F.min("b").alias("a")), ["key", "facts"]))
     still_open = entries.join(settled.select("h1"), F.col("b.h1") == F.col("h1"), "left_anti")
-    others = entries.select("key", F.col("b").alias("a"))
-    return settled.union(close(still_open.join(others, "key").where("a.own or b.own")))
+    others = entries.select("key", "facts", F.col("b").alias("a"))
+    return settled.union(close(still_open.join(others, ["key", "facts"])))
 
 
 def _place() -> Column:
@@ -176,8 +179,8 @@ def remove_repeated_lines(docs: DataFrame, distance: int = 1, least: int = 24, h
     stays.  Lines of fewer than ``least`` characters repeat by chance, so they are only dropped where they equal an
     earlier line, blank ones excepted, and at least ``holders`` documents have them.
 
-    With a ``share``, lines of ten words or more are also dropped if they differ from an earlier one in at most
-    that share of the words, rounded half up; words are what single blanks separate.
+    With a ``share``, lines are also dropped if they differ from an earlier one in at most that share of the words, rounded
+    down; words are what single blanks separate.  Lines that differ in a number or a negation never count as near.
 
     A null text stays null; a document whose lines all repeat keeps its row with an empty text.  Rows that
     repeat a doc_id are treated alike.  An empty table gives an empty result.
@@ -185,6 +188,8 @@ def remove_repeated_lines(docs: DataFrame, distance: int = 1, least: int = 24, h
     lines = _exploded(docs, least)
     keyed = lines.withColumn("length", F.length("line")).withColumn("place", _place())
     named = _keys(F.col("line"), F.col("length"), distance) + _signatures(F.col("line"), F.col("length"), distance)
+    if share:  # an edit changes two words at most, so lines that may have that many words changed are compared by words only
+        named = [(n, F.when(_word_edits(_word_count(F.col("line")), share) < 2 * distance, k)) for n, k in named]
     distinct = reliable_checkpoint(
         keyed.select("h1", "h2", "length", "place", *(k.alias(n) for n, k in named)).groupBy("h1", "h2")
         .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.first("length").alias("length"), *(F.first(n).alias(n) for n, _ in named)))
