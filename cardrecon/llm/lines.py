@@ -9,7 +9,7 @@ of the line's eight pieces, at each place to which the edits could move them, an
 pieces agree.  Lines travel as hashes: segment keys are computed where the text is read, equal lines are merged before
 anything is shuffled, and text is fetched again only for pairs to verify.
 
-Long lines may also differ in a share of their words.  Each changed word touches at most three of a line's three-word
+Long lines may also differ in a share of their words.  Each changed word touches at most five of a line's five-word
 groups, so two such lines share one of their first few groups in the order of a hash.  Within a shared group all lines
 first meet the earliest one only, which settles most of a large group of near copies, and just the lines that are still open
 then meet all others.
@@ -25,7 +25,7 @@ from cardrecon.session import reliable_checkpoint
 
 _POSITIONS = 1 << 31
 _PIECES = 8
-_GROUP = 3  # words in a group
+_GROUP = 5  # words in a group
 # Small words that turn a line's meaning around, in English, French, German and Spanish.
 NEGATIONS = ("no", "not", "never", "none", "nor", "without", "cannot", "ne", "non", "pas", "jamais", "sans", "nicht", "kein", "keine", "nie", "ohne", "nunca", "sin", "ni")
 
@@ -115,7 +115,7 @@ def _word_edits(n: Column, share: float) -> Column:
 def _word_groups(words: Column, share: float) -> Column:
     """The first hashes of a line's groups of words: one more than the changes it may have can touch."""
     at = F.sequence(F.lit(1), F.size(words) - (_GROUP - 1))
-    hashes = F.array_sort(F.array_distinct(F.transform(at, lambda i: F.xxhash64(F.get(words, i - 1), F.get(words, i), F.get(words, i + 1)))))
+    hashes = F.array_sort(F.array_distinct(F.transform(at, lambda i: F.xxhash64(*(F.get(words, i + (k - 1)) for k in range(_GROUP))))))
     return F.slice(hashes, F.lit(1), _word_edits(F.size(words), share) * _GROUP + 1)
 
 
