@@ -9,6 +9,7 @@ heap over the word's linked bytes, and remembered for the following texts.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -120,24 +121,44 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
+class _Remembered:
+    """Ids of the words seen so far, one after another in one array: word k has ids ``start[k]`` to ``start[k + 1]``."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.number: dict[str, int] = {}
+        self.ids, self.start = array("i"), array("q", [0])
+
+    def add(self, words: list[str]) -> None:
+        found = self.vocabulary.whole.find(row_hashes(pa.array(words, pa.large_string())))
+        for word, at, token in zip(words, found.tolist(), self.vocabulary.ids[found].tolist()):
+            self.ids.append(token) if at >= 0 else self.ids.extend(self.vocabulary.merge(word.encode()))
+            self.start.append(len(self.ids))
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+
+    def encode(self, texts: list[list[str]]) -> pa.ListArray:
+        """The ids of each text's words, gathered at once."""
+        sizes = np.cumsum([0, *map(len, texts)])
+        words = np.fromiter(map(self.number.__getitem__, chain.from_iterable(texts)), np.int64, sizes[-1])
+        start = np.frombuffer(self.start, np.int64)
+        first, count = start[words], start[words + 1] - start[words]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        ids = np.frombuffer(self.ids, np.int32)[np.repeat(first - ends[:-1], count) + np.arange(ends[-1])] if len(words) else np.zeros(0, np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends[sizes].astype(np.int32)), pa.array(ids))
+
+
 def _encoder(shared, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, split = shared.value, regex.compile(pattern).findall
-        known: dict[str, tuple[int, ...]] = {}
+        split, known = regex.compile(pattern).findall, _Remembered(shared.value)
         for batch in batches:
             for rows in slices(batch, "text"):
                 words = [split(text or "") for text in rows.column("text").to_pylist()]
-                new = list(set(chain.from_iterable(words)).difference(known))
+                new = list(set(chain.from_iterable(words)).difference(known.number))
                 if new:
-                    found = vocabulary.whole.find(row_hashes(pa.array(new, pa.large_string())))
-                    ids = vocabulary.ids[found].tolist()
-                    known.update((w, (i,) if f >= 0 else vocabulary.merge(w.encode())) for w, f, i in zip(new, found.tolist(), ids))
-                flat = [list(chain.from_iterable(map(known.__getitem__, own))) for own in words]
-                offsets = np.cumsum([0, *map(len, flat)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.fromiter(chain.from_iterable(flat), np.int32, offsets[-1])))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), ids], ["doc_id", "ids"])
-                if len(known) > _REMEMBERED:
-                    known.clear()
+                    known.add(new)
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), known.encode(words)], ["doc_id", "ids"])
+                if len(known.number) > _REMEMBERED:
+                    known = _Remembered(shared.value)
     return run
 
 

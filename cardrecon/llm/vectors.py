@@ -70,7 +70,8 @@ def _search_cell(k: int, block: int):
                     if floor is None:
                         lead = alive[np.argpartition(score, -k)[-k:]]
                         floor = (rows[lead] @ q[i]).min()
-                    stay = score + q_rest[j, i] * c_rest[j, alive] * (1 + 1e-9) + 1 >= floor
+                    rounding = 1 + (np.abs(score) + abs(float(floor))) * 2.0 ** -50
+                    stay = score + q_rest[j, i] * c_rest[j, alive] * (1 + 1e-9) + rounding >= floor
                     alive, score = alive[stay], score[stay]
                 best = np.lexsort((c_ids[alive], -score))[:k]
                 out[0].append(np.full(len(best), own)), out[1].append(c_ids[alive[best]]), out[2].append(score[best])
@@ -87,14 +88,14 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     rank (from 1), vec_id and score; ties go to the smaller vec_id, and a query with fewer than k others
     returns all of them.
 
-    Vectors that are null or empty or hold null or non-finite components take no part; nor do components
-    whose scaled value passes 2^27, as scores must fit a long.  Vectors of different lengths aren't compared.
+    Vectors that are null or empty or hold null or non-finite components take no part; nor do those with a scaled
+    component of 2^31 / sqrt(length) or more, whose scores might not fit a long.  Vectors of different lengths aren't compared.
     Rows that repeat a vec_id count once.  An empty table gives an empty result.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     ready = (vectors.where(finite(F.col("embedding"))).withColumn("asked", F.coalesce(is_query, F.lit(False)))
              .select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vec"), "asked")
-             .where(F.forall("vec", lambda x: F.abs(x) < (1 << 27))))
+             .where(F.forall("vec", lambda x: F.abs(x) < F.lit(2.0 ** 31) / F.sqrt(F.size("vec")))))
     n, n_queries = ready.agg(F.count(F.lit(1)), F.count_if("asked")).first()
     c_tiles, q_tiles = max(1, -(-n // TILE)), max(1, -(-n_queries // TILE))
     sides = ready.select("vec_id", "vec", F.size("vec").alias("dim"), F.explode(F.concat(

@@ -21,7 +21,8 @@ def test_stages_pass_documents_on(spark, tmp_path):
         kept[name] = [r.doc_id for r in step.select("doc_id").collect()]
     first, lines, similar, mixed = kept.values()
     assert set(range(130)) <= set(first) and len(set(first) & set(range(130, 170))) <= 2
-    assert sorted(lines) == sorted(first)
+    # Near copies of one-line documents lose that line, and with it their row.
+    assert set(range(120)) <= set(lines) <= set(first) and not set(range(170, 172)) & set(lines)
     assert 0 in similar and not set(range(121, 130)) & set(similar) - {120}
     assert set(mixed) <= set(similar)
     out = corpus_pipeline.run(spark, str(tmp_path))
