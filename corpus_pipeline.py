@@ -23,9 +23,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line only where it first occurs."""
+    """Keep each line only where it first occurs, and drop documents that have no text left."""
     changed = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return lines.remove_repeated_lines(docs, share=CHANGED_WORDS).withColumn("n_chars", changed).select(docs.columns)
+    left = lines.remove_repeated_lines(docs, share=CHANGED_WORDS).where(F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", changed).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
