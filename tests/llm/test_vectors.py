@@ -62,8 +62,8 @@ def test_empty_tables(spark):
 
 def test_large_components_take_part(spark):
     rows = [(0, [1.0, 1.0]), (1, [600000.0, 1.0]), (2, [1.0, 3.0]), (3, [-4e6, 2.0]), (4, [4e6, 2.0])]
-    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = [(r.query_id, r.vec_id, r.score) for r in nearest_by_product(vectors, F.col("vec_id").isin(0, 4)).orderBy("query_id", "rank").collect()]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = [(r.query_id, r.vec_id, r.score) for r in vectors.nearest_by_product(table, F.col("vec_id").isin(0, 4)).orderBy("query_id", "rank").collect()]
     product = lambda a, b: sum(int(256 * x) * int(256 * y) for x, y in zip(a, b))
     assert found == [(q, i, product(rows[q][1], rows[i][1])) for q in (0, 4)
                      for i in sorted({0, 1, 2, 3, 4} - {q}, key=lambda i: (-product(rows[q][1], rows[i][1]), i))]
