@@ -147,11 +147,13 @@ def reworded_lines(docs: DataFrame, distinct: DataFrame, share: float, least: in
     may_fit = (F.abs(F.col("a.n") - F.col("b.n")) <= edits) & (F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= edits * 2)
 
     def close(pairs: DataFrame) -> DataFrame:
-        side = lambda x: lines.select(F.col("h1").alias(f"h1_{x}"), F.struct("n", "x", "y", "h1", "h2").alias(x))
-        both = (pairs.where((F.col("a.first") < F.col("b.first")) & may_fit).select(F.col("a.h1").alias("h1_a"), F.col("b.h1").alias("h1_b")).distinct()
-                .join(side("a"), "h1_a").join(side("b"), "h1_b"))
-        near = lambda c: F.call_function("levenshtein", F.col(f"a.{c}"), F.col(f"b.{c}"), edits) >= 0
-        return reliable_checkpoint(both.where(near("x") & near("y")).select("b.h1", "b.h2").distinct())
+        found = pairs.where((F.col("a.first") < F.col("b.first")) & may_fit).select(F.col("a.h1").alias("h1_a"), F.col("b.h1").alias("h1_b")).distinct()
+        for c in ("x", "y"):  # the second letters are only fetched for the few pairs that the first ones leave
+            side = lambda name: lines.select(F.col("h1").alias(f"h1_{name}"), F.col("n").alias(f"n_{name}"), F.col(c).alias(f"letters_{name}"))
+            allowed = _word_edits(F.least("n_a", "n_b"), share)
+            near = F.call_function("levenshtein", F.col("letters_a"), F.col("letters_b"), allowed) >= 0
+            found = reliable_checkpoint(found.join(side("a"), "h1_a").join(side("b"), "h1_b").where(near).select("h1_a", "h1_b"))
+        return reliable_checkpoint(lines.join(found.select(F.col("h1_b").alias("h1")).distinct(), "h1", "left_semi").select("h1", "h2"))
 
     settled = close(entries.join(entries.groupBy("key", "facts").agg(F.min("b").alias("a")), ["key", "facts"]))
     still_open = entries.join(settled.select("h1"), F.col("b.h1") == F.col("h1"), "left_anti")
