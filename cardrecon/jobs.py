@@ -645,6 +645,17 @@ def ingest_stream(spark, folder) -> DataFrame:
     return store.read("load_report").select(*ingest.REPORT_COLUMNS)
 
 
+def load_new_payouts(spark, folder) -> DataFrame:
+    """The daily payout run into a fresh store: what each new payout file brings, and how much of it has a sale."""
+    from cardrecon.plans.commits import load_new_payouts as run
+
+    t = _t(spark, folder)
+    store, _ = _fresh_store(spark, "payout-run")
+    # A payout run stages no sales, so the store starts without any.
+    store.commit("seed", replaces={"file_log": t.file_log, "card_sales": t.card_sales.limit(0), "payouts": t.payouts})
+    return run(store, t.feed_files, t.sale_history, LOAD_AS_OF, "payout-run")
+
+
 def reconcile_stream(spark, folder) -> DataFrame:
     """Per-sale outcome of running the post-load follow-up incrementally over the staged sales."""
     from cardrecon.streaming.jobs import reconcile_stream as run

@@ -16,7 +16,8 @@ from cardrecon.functions.codes import strip_zeros
 from cardrecon.functions.files import logical_name
 from cardrecon.operators.coupons import ATTEMPT_COLUMNS
 from cardrecon.operators.profiles import FICA, SD
-from cardrecon.plans import ingest, lifecycle, reconciliation
+from cardrecon.plans import ingest, lifecycle, matched, reconciliation
+from cardrecon.plans.files import files_after_high_water
 from cardrecon.session import reliable_checkpoint
 from cardrecon.sources import landing
 
@@ -186,3 +187,23 @@ def load_selected_files(store, files: DataFrame, loaded_at, batch_id: str, name=
     if not new.isEmpty():
         reconcile_new_sales(store, f"{batch_id}-follow-up-v{store.version()}", new)
     return report
+
+
+def load_new_payouts(store, files: DataFrame, sales: DataFrame, as_of, batch_id: str) -> DataFrame:
+    """Load the payout files dated after the last loaded one of their kind, and report the money each brings.
+
+    One row per chosen file: its outcome, lines and amount, and how many lines and how much of the amount belong to a
+    sale of ``sales``.  Rows and log entries are committed together, so a repeated run chooses no loaded file again;
+    without a new file nothing is committed.
+    """
+    log = store.read("file_log")
+    chosen = files.join(files_after_high_water(files, log, as_of).select("file_name"), "file_name", "left_semi")
+    last_id = store.read("payouts").agg(F.max("settlement_id")).first()[0] or 0
+    nothing_new = chosen.select("file_name").isEmpty()
+    report = ingest.ingest_report(chosen, log) if nothing_new else ingest.load_files(store, chosen, as_of, batch_id)
+    new = store.read("payouts").filter(F.col("settlement_id") > last_id).withColumnRenamed("file_name", "logical_name")
+    money = matched.matched_money(new, sales, "logical_name")
+    loaded = F.col("outcome") == "processed"
+    figure = lambda c: F.when(loaded, F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c)
+    return (report.join(money, "logical_name", "left")
+            .select("file_name", "kind", "outcome", "rows_loaded", *map(figure, ("amount_minor", "matched_lines", "matched_minor"))))

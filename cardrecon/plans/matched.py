@@ -9,6 +9,7 @@ from cardrecon.config import CREDIT_PAYOUT, DEBIT_PAYOUT, DEFAULT_DOC_TYPE
 from cardrecon.functions.codes import is_valid_unique, report_coupon, strip_zeros
 from cardrecon.operators.attach import attach_coupon, attach_web_order, resolve_doc_type
 from cardrecon.operators.balances import owed_cumulative, owed_prorata
+from cardrecon.operators.dims import narrow_to
 from cardrecon.operators.matching import MATCH_KEYS, match_pairs, match_payouts, payout_match_keys, sale_match_keys
 
 AUTH_CODE_PARTS = 32
@@ -46,6 +47,20 @@ def coupon_attempts_of_matches(payouts: DataFrame, sales: DataFrame, attempts: D
                       F.col("a_payer_id").alias("payer_id"), F.col("a_response").alias("response"))
 
 
+def matched_money(payouts: DataFrame, sales: DataFrame, by: str) -> DataFrame:
+    """The amount of payout lines per ``by``, and the count and amount of those that match at least one sale.
+
+    Lines are summed per match key before the join and sales are reduced to their keys, so a common key costs
+    one row on each side.  NULL amounts add nothing.
+    """
+    summed = (payout_match_keys(payouts, "fallback_guarded").groupBy(by, *MATCH_KEYS)
+              .agg(F.count(F.lit(1)).alias("_lines"), F.coalesce(F.sum("amount_minor"), F.lit(0)).alias("_minor")))
+    sold = narrow_to(sale_match_keys(sales, "fallback_guarded", ()), summed, MATCH_KEYS).distinct().withColumn("_sold", F.lit(True))
+    if_sold = lambda c: F.sum(F.when(F.col("_sold"), F.col(c)).otherwise(0))
+    return summed.join(sold, MATCH_KEYS, "left").groupBy(by).agg(
+        F.sum("_minor").alias("amount_minor"), if_sold("_lines").alias("matched_lines"), if_sold("_minor").alias("matched_minor"))
+
+
 def web_orders_of_payouts(payouts: DataFrame, web_orders: DataFrame) -> DataFrame:
     out = attach_web_order(payouts.select("settlement_id", "unique_no"), web_orders)
     return out.select("settlement_id", F.col("w_session_id").alias("session_id"),
