@@ -1,8 +1,8 @@
 """Judging urls by listed rules, and the rest by a tree of path templates learnt from labelled pages.
 
-For every host, path segments that few of its pages share become wildcards, level by level, which leaves
-one template for each kind of page.  Templates that differ in one branch and whose pages are not measurably
-better or worse are merged.  A template is rejected when its smoothed share of bad labelled pages is high.
+For every host, path segments that few of its pages share become wildcards, which leaves one template for each
+kind of page.  Templates that differ in one branch, at any level, and whose pages are not measurably better or
+worse are merged.  A template is rejected when its smoothed share of bad labelled pages is high.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrecon.operators.dims import bounded_broadcast
 from cardrecon.session import reliable_checkpoint
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -39,60 +40,51 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def path_templates(pages: DataFrame, depth: int = 4, share: float = 0.05, least: int = 10) -> DataFrame:
-    """Add ``template`` to pages with page_id, host and path: the path with rare segments as ``*``.
+    """``pages`` (page_id, host and path) with ``template``: the path with variable segments as ``*``.
 
-    A segment stays if ``least`` pages at its place in the tree have it, which is enough to judge them, or at
-    least two pages and ``share`` of those there.  Segments beyond ``depth`` become one ``**`` where fewer than
-    ``least`` pages of a template go on.
+    A segment stays if ``least`` pages of its host have it at its level, which is enough to judge them, or at least
+    two pages and ``share`` of those that reach the level.  Wildcards beyond ``depth`` that no such segment follows
+    become one ``**``.  All levels are counted together, so deep paths cost no more passes than flat ones.
     """
-    out = pages.withColumn("_segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
-    for level in range(depth):
-        out = _split_level(out, level, share, least)
-    level, longer = depth, lambda level: F.size("_segments") > level
-    while True:
-        out = reliable_checkpoint(out)
-        deep = out.where(longer(level)).groupBy("host", "template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
-        deep = reliable_checkpoint(deep.select("host", "template", F.lit(True).alias("_deep")))
-        ends = longer(level) & F.col("_deep").isNull()
-        out = (out.join(deep, ["host", "template"], "left").withColumn("_ends", ends).drop("_deep")
-               .withColumn("template", F.when(F.col("_ends"), F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
-               .withColumn("_segments", F.when(F.col("_ends"), F.slice("_segments", 1, level)).otherwise(F.col("_segments"))).drop("_ends"))
-        if deep.isEmpty():
-            return out.drop("_segments")
-        out, level = _split_level(out, level, share, least), level + 1
-
-
-def _split_level(pages: DataFrame, level: int, share: float, least: int) -> DataFrame:
-    """Add the segment at ``level``, or ``*`` for a rare one, to each page's template."""
-    here = F.get("_segments", F.lit(level))
-    counts = pages.where(here.isNotNull()).groupBy("host", "template", here.alias("segment")).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
-    stays = (counts.join(total, ["host", "template"]).where((F.col("n") >= least) | (F.col("n") >= 2) & (F.col("n") >= F.col("total") * share))
-             .select("host", "template", "segment", F.lit(True).alias("_stays")))
-    name = F.when(F.col("_stays"), F.col("segment")).otherwise("*")
-    return (pages.withColumn("segment", here).join(stays, ["host", "template", "segment"], "left")
-            .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name)))
-            .drop("segment", "_stays"))
+    rows = reliable_checkpoint(pages.select("page_id", "host", "path")).withColumn("_row", F.monotonically_increasing_id())
+    segments = rows.select("*", F.posexplode_outer(F.filter(F.split("path", "/"), lambda s: s != "")).alias("level", "segment"))
+    counts = segments.where("level is not null").groupBy("host", "level", "segment").agg(F.count(F.lit(1)).alias("n"))
+    counts = reliable_checkpoint(counts.where("n > 1").unionByName(counts.where("n = 1").groupBy("host", "level").agg(F.sum("n").alias("n")), allowMissingColumns=True))
+    total = counts.groupBy("host", "level").agg(F.sum("n").alias("total"))
+    stays = (counts.where("segment is not null").join(total, ["host", "level"]).where((F.col("n") >= least) | (F.col("n") >= F.col("total") * share))
+             .select("host", "level", "segment", F.lit(True).alias("_stays")))
+    first = F.coalesce("level", F.lit(0)) == 0  # only a page's first segment carries its other columns
+    named = segments.join(bounded_broadcast(stays), ["host", "level", "segment"], "left").select(
+        "_row", F.when(first, F.struct("page_id", "host", "path")).alias("page"),
+        F.when(F.col("level").isNotNull(), F.struct("level", F.when(F.col("_stays"), F.col("segment")).otherwise("*").alias("name"))).alias("part"))
+    out = named.groupBy("_row").agg(F.max("page").alias("page"), F.array_sort(F.collect_list("part")).alias("parts"))
+    names = F.col("parts.name")
+    after = F.array_position(F.reverse(F.transform(names, lambda s: s != "*")), True)  # 1 if the last segment stays, 0 if none does
+    kept = F.greatest(F.lit(depth), F.when(after > 0, F.size(names) - after + 1).otherwise(0)).cast("int")
+    shown = F.concat(F.slice(names, F.lit(1), kept), F.when(F.size(names) > kept, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>")))
+    return out.select("page.*", F.array_join(F.transform(shown, lambda s: F.concat(F.lit("/"), s)), "").alias("template"))
 
 
 def rejected_templates(pages: DataFrame, limit: float = 0.5, weight: float = 10.0, apart: float = 1.96) -> DataFrame:
     """Templates (host, template) whose labelled pages are mostly bad.
 
-    ``pages`` has host, template and bad (null where unlabelled).  A template's first segment is its branch.
-    Branches whose share of bad pages lies within ``apart`` standard errors of all such branches together
-    are judged by their common counts.  ``weight`` pages at the table's overall share smooth each judgement.
+    ``pages`` has host, template and bad (null where unlabelled).  Templates that differ in one segment, at any level,
+    are branches of one place.  A branch whose share of bad pages lies within ``apart`` standard errors of all branches
+    there is judged by their common counts, at the place with the most labelled pages.  ``weight`` pages at the
+    table's overall share smooth each judgement.
     """
-    own = (pages.where("bad is not null").groupBy("host", "template")
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("n_bad"))
-           .withColumn("trunk", F.regexp_replace("template", "^/[^/]*", "/*")))
-    own = reliable_checkpoint(own)
+    own = reliable_checkpoint(pages.where("bad is not null").groupBy("host", "template").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("n_bad")))
     usual = own.agg(F.sum("n_bad") / F.sum("n")).first()[0] or 0.0
-    pooled = own.groupBy("host", "trunk").agg(F.sum("n").alias("all_n"), F.sum("n_bad").alias("all_bad"))
+    parts = F.split("template", "/")
+    others = F.transform(parts, lambda s, i: F.when(i == F.col("level"), "*").otherwise(s))
+    placed = (own.withColumn("level", F.explode(F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))))
+              .withColumn("place", F.xxhash64(others)))
+    pooled = placed.groupBy("host", "level", "place").agg(F.sum("n").alias("all_n"), F.sum("n_bad").alias("all_bad"))
     joint = F.col("all_bad") / F.col("all_n")
     alike = F.abs(F.col("n_bad") / F.col("n") - joint) <= apart * F.sqrt(joint * (1 - joint) / F.col("n")) + 1e-12
-    smooth = lambda bad, n: (bad + weight * usual) / (n + weight)
-    judged = own.join(pooled, ["host", "trunk"])
-    return judged.where(F.when(alike, smooth(F.col("all_bad"), F.col("all_n"))).otherwise(smooth(F.col("n_bad"), F.col("n"))) >= limit).select("host", "template")
+    counts = F.coalesce(F.max(F.when(alike, F.struct("all_n", "all_bad"))), F.first(F.struct(F.col("n").alias("all_n"), F.col("n_bad").alias("all_bad"))))
+    judged = placed.join(pooled, ["host", "level", "place"]).groupBy("host", "template").agg(counts.alias("by"))
+    return judged.where((F.col("by.all_bad") + weight * usual) / (F.col("by.all_n") + weight) >= limit).select("host", "template")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labels: DataFrame, depth: int = 4, share: float = 0.05,

@@ -42,3 +42,18 @@ def test_small_and_deep_sections_are_judged(spark):
     got = judge_urls(pages, RULES, labels).collect()
     assert len(got) == len(paths)
     assert {r.path for r in got if r.verdict == "block"} == set(filter(bad, paths))
+
+
+def test_alike_branches_are_judged_together_at_any_level(spark):
+    paths = [f"/{top}/{top}{i % 20}/{i}/item" for i in range(240) for top in ("deals", "news")]
+    pages = spark.createDataFrame([(i, f"http://site.org{path}") for i, path in enumerate(paths)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, int("/deals/" in path)) for i, path in enumerate(paths) if i < 80], "page_id long, bad int")
+    got = judge_urls(pages, RULES, labels).collect()
+    assert len({r.template for r in got}) == 40  # two labelled pages for each template are too few to judge it alone
+    assert {r.path for r in got if r.verdict == "block"} == {p for p in paths if "/deals/" in p}
+
+
+def test_very_deep_paths(spark):
+    pages = spark.range(12).select(F.col("id").alias("page_id"), F.concat(F.lit("http://trap.org"), F.repeat(F.lit("/again"), 500), F.lit("/"), "id").alias("url"))
+    got = judge_urls(pages, RULES, pages.select("page_id", F.lit(1).alias("bad"))).collect()
+    assert {(r.template, r.verdict) for r in got} == {("/again" * 500 + "/**", "block")}
