@@ -1,4 +1,4 @@
-"""Finding licence notices in texts by patience alignment.
+"""Finding licence notices and whole licence texts by patience alignment.
 
 A text region that holds enough of a notice's words is aligned with the notice: words that occur once on
 both sides are anchors, the longest increasing run of anchors is kept, and the gaps between them are aligned
@@ -16,20 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrecon.llm.license_texts import NOTICES, TEXTS
 from cardrecon.llm.words import slices, text_bytes, word_hashes
 
-#: Licence notices as they stand in files and pages, several wordings for some licences.
-NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "MIT": ("Released under the MIT License", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-}
 #: Words that tell one licence from another: names, versions and conditions.
 MARKS = ("apache mit bsd isc mozilla eclipse gnu gpl lgpl agpl general lesser library affero creative commons cc attribution by "
          "nc noncommercial sa sharealike nd noderivatives noderivs 0 1 2 3 4 5")
@@ -85,8 +74,10 @@ def _same_marks(pairs: list[tuple[int, int]], text: list[int], notice: list[int]
     return len(at) == wanted and (not at or sum(w in marks for w in text[at[0]:at[-1] + 1]) == wanted)
 
 
-def _scanner(notices: list[tuple[str, list[int]]], marks: set[int], least: float):
-    vocabulary = np.unique(np.array([w for _, words in notices for w in words], np.uint64))
+def _scanner(notices: list[tuple[str, list[int], set[int]]], least: float):
+    """Finds notices, given as (licence, words, marks), in batches of texts."""
+    vocabulary = np.unique(np.array([w for _, words, _ in notices for w in words], np.uint64))
+    uses = [np.isin(vocabulary, np.array(words, np.uint64)) for _, words, _ in notices]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,9 +85,9 @@ def _scanner(notices: list[tuple[str, list[int]]], marks: set[int], least: float
                 words, first = _words(rows.column("text"))
                 spot = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
                 known = np.flatnonzero(vocabulary[spot] == words)
-                out = []
-                for name, notice in notices:
-                    out += _matches(name, notice, marks, words, known, first, least)
+                spot, out = spot[known], []
+                for (name, notice, marks), used in zip(notices, uses):
+                    out += _matches(name, notice, marks, words, known[used[spot]], first, least)
                 if out:
                     row, *rest, _ = zip(*_best(out))
                     yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(row)), *map(pa.array, rest)],
@@ -104,9 +95,8 @@ def _scanner(notices: list[tuple[str, list[int]]], marks: set[int], least: float
     return run
 
 
-def _matches(name: str, notice: list[int], marks: set[int], words: np.ndarray, known: np.ndarray, first: np.ndarray, least: float) -> list[tuple]:
-    """Aligned regions of one notice: wherever enough of its words stand close together in one text."""
-    own = known[np.isin(words[known], np.array(notice, np.uint64))]
+def _matches(name: str, notice: list[int], marks: set[int], words: np.ndarray, own: np.ndarray, first: np.ndarray, least: float) -> list[tuple]:
+    """Aligned regions of one notice: wherever enough of its words, which stand at ``own``, are close together in one text."""
     need, reach = max(1, int(np.ceil(least * len(notice) - 1e-9))), len(notice) + len(notice) // 3 + 2
     if len(own) < need:
         return []
@@ -134,16 +124,20 @@ def _best(matches: list[tuple]) -> list[tuple]:
     return sorted(kept, key=lambda m: (m[0], m[3]))
 
 
-def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, least: float = 0.8) -> DataFrame:
-    """Every licence notice in every text: doc_id, license, coverage, first_word, last_word.
+def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, texts: Mapping[str, tuple[str, ...]] = TEXTS,
+                  least: float = 0.8) -> DataFrame:
+    """Every licence notice and licence text in every document: doc_id, license, coverage, first_word, last_word.
 
     ``docs`` needs doc_id (long) and text; other columns are ignored.  Words are runs of letters and digits
-    without regard to A-Z case, counted from 0.  A notice is reported where at least ``least`` of its words
-    align, all ``MARKS`` among them and no other mark in between, each time it occurs; of overlapping notices the one that covers most stays.  Texts without a notice,
-    null and empty ones among them, give no row.  Repeated rows return repeated rows.
+    without regard to A-Z case, counted from 0.  A wording is reported where at least ``least`` of its words
+    align, each time it occurs.  Of ``notices``, all ``MARKS`` must be among them, with no other mark in between; ``texts``
+    are long enough to be told by their coverage.  Of overlapping wordings the one that covers most words stays, and of
+    equals the one that is covered best.  Documents without a licence, null and empty ones among them, give no row.
+    Repeated rows return repeated rows.
     """
-    wordings = [(name, text) for name, texts in notices.items() for text in texts]
-    words, first = _words(pa.array([text for _, text in wordings]))
-    prepared = [(name, words[a:b].tolist()) for (name, _), a, b in zip(wordings, first[:-1], first[1:]) if b > a]
+    marks = set(_words(pa.array([MARKS]))[0].tolist())
+    wordings = [(name, text, telling) for known, telling in ((notices, marks), (texts, set())) for name, several in known.items() for text in several]
+    words, first = _words(pa.array([text for _, text, _ in wordings]))
+    prepared = [(name, words[a:b].tolist(), telling) for (name, _, telling), a, b in zip(wordings, first[:-1], first[1:]) if b > a]
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(_scanner(prepared, set(_words(pa.array([MARKS]))[0].tolist()), least), "doc_id long, license string, coverage double, first_word long, last_word long"))
+            .mapInArrow(_scanner(prepared, least), "doc_id long, license string, coverage double, first_word long, last_word long"))

@@ -1,5 +1,6 @@
 """Licence notices with gaps, repeats and look-alikes."""
 
+from cardrecon.llm.license_texts import TEXTS
 from cardrecon.llm.licenses import align, find_licenses
 
 
@@ -25,4 +26,25 @@ def test_other_names_versions_and_conditions(spark):
              "Licensed under CC BY-NC-ND 4.0", "Licensed under the Apache License, Version 1.0", "This work is licensed under the GNU Lesser General Public License, version 3",
              "This work is licensed under the GNU General Public License, version 3", "CC BY-SA 4.0 text. Licensed under CC BY 4.0"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(6, "GPL-3.0"), (7, "CC-BY-4.0")]
+    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [
+        (1, "GPL-2.0"), (2, "CC-BY-SA-4.0"), (3, "CC-BY-NC-ND-4.0"), (5, "LGPL-3.0"), (6, "GPL-3.0"), (7, "CC-BY-4.0")]
+
+
+def test_relatives_are_told_apart_by_their_whole_texts(spark):
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "0BSD", "Unlicense"]
+    numbered = lambda text: text.replace("Redistributions of", "1. Redistributions of").replace("Redistributions in", "2. Redistributions in").replace("Neither the", "3. Neither the")
+    rows = [f"Copyright (c) 2019, Some Made Up Authors. {numbered(TEXTS[name][-1]).replace('COPYRIGHT HOLDER', 'REGENTS')} Then the code follows." for name in names]
+    rows.append(TEXTS["BSD"][0])
+    got = find_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate([*names, "BSD"]))
+    assert all(r.coverage > 0.95 for r in got)
+
+
+def test_program_headers_and_titles(spark):
+    header = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+              "Foundation{} either version {} of the License, or (at your option) any later version.")
+    rows = {"GPL-2.0": header.format("program", ";", "General Public License", ";", "2"), "GPL-3.0": header.format("program", ":", "General Public License", ",", "3"),
+            "LGPL-2.1": header.format("library", ";", "Lesser General Public License", ";", "2.1"), "AGPL-3.0": header.format("program", ":", "Affero General Public License", ",", "3"),
+            "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n Copyright (C) 2007 Free Software Foundation, Inc."}
+    docs = spark.createDataFrame(list(enumerate(rows.values())), "doc_id long, text string")
+    assert [r.license for r in find_licenses(docs).orderBy("doc_id").collect()] == list(rows)
