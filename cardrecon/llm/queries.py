@@ -82,7 +82,7 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every licence notice in the documents."""
+    """Every licence notice and licence text in the documents."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
 
 
