@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+from decimal import Decimal
 
 from cardrecon import jobs
 from cardrecon.session import checkpoint_dir
@@ -28,3 +29,17 @@ def test_positions_of_many_files(spark, tmp_path):
     before = glob.glob(f"{checkpoint_dir(spark)}/daily-position-*/stream/commits")
     assert [tuple(r) for r in jobs.daily_position(spark, str(tmp_path)).collect()] == [(DAY, "CCN", 30, 300, 20, 200, 100, 0)]
     assert micro_batches(spark, "daily-position", before) == [1]
+
+
+def test_follow_up_of_many_files(spark, tmp_path):
+    at = dt.datetime(2025, 11, 2)
+    write(spark, tmp_path, "card_sales", [(i, "CCN", DAY, 10, f"31{i:04}", None, "PENDIENTE", at, None, "CCN_02112025_01.dat", at) for i in range(20)],
+          f"{SALE}, unique_no string, auth_code string, status string, status_at timestamp, customer_name string, file_name string, loaded_at timestamp", files=5)
+    write(spark, tmp_path, "coupon_attempts", [], "attempt_id long, sale_id long, coupon string, coupon_clean string, sale_date date, coupon_source string, "
+          "state string, payer_id string, response string")
+    write(spark, tmp_path, "erp_payments", [(Decimal(310003), "ZA", "1-9", None)], "operation_no decimal(38,0), erp_doc_type string, payer_id string, response string")
+    write(spark, tmp_path, "payers", [("1-9", "ANA")], "payer_id string, name string")
+    before = glob.glob(f"{checkpoint_dir(spark)}/reconcile-stream-*/stream/commits")
+    got = {r.sale_id: (r.status, r.customer_name) for r in jobs.reconcile_stream(spark, str(tmp_path)).collect()}
+    assert got == {i: ("ENCONTRADO", "ANA") if i == 3 else ("NO EXISTE", "No encontrado") for i in range(20)}
+    assert micro_batches(spark, "reconcile-stream", before) == [1]
