@@ -3,13 +3,14 @@
 import datetime as dt
 import gzip
 
+import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardrecon.plans.ingest import ingest_report
 from cardrecon.sources.feeds import parse_feed
-from cardrecon.sources.landing import detect_file_kind, read_framed_lines
+from cardrecon.sources.landing import detect_file_kind, gunzip_batches, read_framed_lines
 from cardrecon.sources.layouts import LAYOUTS
 
 FEED_DDL = "file_name string, modified_at timestamp, size_bytes long, body binary"
@@ -88,3 +89,10 @@ def test_framing_and_outcomes(spark):
     kinds = {r.file_name: (r.kind_strict, r.rejected) for r in detect_file_kind(files).collect()}
     assert kinds["LCN_01122025_a.dat"] == ("LCN", False)
     assert kinds["CDN_03122025_c.dat.gz"] == (None, True)
+
+
+def test_gzipped_files_are_handed_on_one_at_a_time():
+    bodies = [gzip.compress(b"one"), b"not gzip", None, gzip.compress(b"two")]
+    batch = pa.RecordBatch.from_pydict({"file_name": ["a", "b", "c", "d"], "body": pa.array(bodies, pa.binary())})
+    assert [b.to_pydict() for b in gunzip_batches(1)([batch])] == [
+        {"file_name": ["a"], "body": [b"one"]}, {"file_name": ["b"], "body": [None]}, {"file_name": ["c"], "body": [None]}, {"file_name": ["d"], "body": [b"two"]}]
