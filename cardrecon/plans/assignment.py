@@ -14,9 +14,10 @@ without forming their pairs.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,51 +46,72 @@ def _apart(a: str, b: str) -> Column:
     return F.when((F.col(a) == _NONE) | (F.col(b) == _NONE), F.lit(_FAR)).otherwise(F.abs(F.col(a) - F.col(b)))
 
 
-def _settle(rows: pd.DataFrame) -> pd.DataFrame:
+def _ranked(sales: dict[int, dict[int, list[int]]], day: int, amount: int) -> Iterator[tuple[int, int, int]]:
+    """(days, difference, sale_id) of a group's sales as a line ranks them, found outwards from its own amount on each day."""
+    apart = lambda a, b: _FAR if _NONE in (a, b) else abs(a - b)
+
+    def walk(days: int, by_amount: dict[int, list[int]], amounts: list[int]) -> Iterator[tuple[int, int, int]]:
+        return ((days, apart(value, amount), sale) for value in amounts for sale in by_amount[value])
+
+    parts = []
+    for sale_day, by_amount in sales.items():
+        days, values = apart(sale_day, day), list(by_amount)  # in order, a missing amount first
+        if amount == _NONE:
+            parts.append(iter(sorted((days, _FAR, sale) for own in by_amount.values() for sale in own)))
+            continue
+        at, known = bisect_left(values, amount), int(values[0] == _NONE)
+        parts += [walk(days, by_amount, part) for part in (values[at:], values[known:at][::-1], values[:known])]
+    return heapq.merge(*parts)
+
+
+def _settle(rows: pa.Table) -> pa.Table:
     """The best line for each installment of a group's sales: always take the highest-ranked pair that is left.
 
-    Lines with equal date and amount rank alike but for their ids, so they queue up behind one entry.
+    Lines with equal date and amount rank alike but for their ids, so they queue up behind one entry.  What a sale refuses
+    to one line it refuses to all later ones of the queue, so each queue goes through its sales once.
     """
-    lines, sales = rows[rows.settlement_id != _NONE], rows[rows.settlement_id == _NONE]
-    ids, dates, amounts = (sales[c].to_numpy(np.int64) for c in ("sale_id", "day", "amount"))
-    group, out = rows.match_group.iloc[0], []
+    group, out = rows["match_group"][0].as_py(), []
     by_auth_code = group.split(" ")[1] == "A"
-
-    def apart(values: np.ndarray, value: int) -> np.ndarray:
-        return np.where((values == _NONE) | (value == _NONE), _FAR, np.abs(values - value))
-
-    for number, own in lines.groupby("installment_no"):
-        free = np.ones(len(ids), bool)
-        queues = {alike: sorted(ids_, reverse=True) for alike, ids_ in own.groupby(["day", "amount"]).settlement_id.apply(list).items()}
-        bars = {row: (b["by_auth_code"], b["days"], b["difference"], b["settlement_id"])
-                for row, held in enumerate(sales.held) for b in held if b["installment_no"] == number}
+    lines, sales, bars = {}, {}, {}
+    for day, amount, line, number, sale, held in zip(*(rows[c].to_pylist() for c in ("day", "amount", "settlement_id", "installment_no", "sale_id", "held"))):
+        if line != _NONE:
+            lines.setdefault(number, {}).setdefault((day, amount), []).append(line)
+            continue
+        sales.setdefault(day, {}).setdefault(amount, []).append(sale)
+        for b in held:
+            bars[b["installment_no"], sale] = (b["by_auth_code"], b["days"], b["difference"], b["settlement_id"])
+    sales = {day: {amount: sorted(by_amount[amount]) for amount in sorted(by_amount)} for day, by_amount in sales.items()}
+    n_sales = len({sale for by_amount in sales.values() for own in by_amount.values() for sale in own})
+
+    for number, queues in lines.items():
+        taken, heads = set(), {}
+        for own in queues.values():
+            own.sort(reverse=True)
+        ranked = {alike: _ranked(sales, *alike) for alike in queues}
 
         def best(alike: tuple[int, int]) -> tuple | None:
-            if not queues[alike]:
-                return None
-            line, days, difference = int(queues[alike][-1]), apart(dates, alike[0]), apart(amounts, alike[1])
-            open_to = free.copy()
-            for row, bar in bars.items():
-                open_to[row] &= (by_auth_code, days[row], difference[row], line) < bar
-            left = np.flatnonzero(open_to)
-            if not len(left):
+            if not queues[alike] or len(taken) == n_sales:
                 return None
-            first = left[np.lexsort((ids[left], difference[left], days[left]))[0]]
-            return int(days[first]), int(difference[first]), int(ids[first]), line, alike
+            line, head = queues[alike][-1], heads.get(alike) or next(ranked[alike], None)
+            while head and (head[2] in taken or (number, head[2]) in bars and (by_auth_code, *head[:2], line) >= bars[number, head[2]]):
+                head = next(ranked[alike], None)
+            heads[alike] = head
+            return head and (*head, line, alike)
 
         waiting = [b for b in map(best, queues) if b]
         heapq.heapify(waiting)
         while waiting:
             days, difference, sale, line, alike = heapq.heappop(waiting)
-            if free[ids == sale].any():
-                out.append((number, days, difference, sale, line))
-                free[ids == sale] = False
+            if sale not in taken:
+                out.append((group, number, by_auth_code, days, difference, sale, line))
+                taken.add(sale)
                 queues[alike].pop()
             again = best(alike)
             if again:
                 heapq.heappush(waiting, again)
-    offers = pd.DataFrame(out, columns=["installment_no", "days", "difference", "sale_id", "settlement_id"])
-    return offers.assign(match_group=group, by_auth_code=by_auth_code)[[c.split()[0] for c in _OFFER_SCHEMA.split(", ")]]
+    types = {"string": pa.string(), "int": pa.int32(), "boolean": pa.bool_(), "long": pa.int64()}
+    schema = pa.schema([(name, types[kind]) for name, kind in (c.split() for c in _OFFER_SCHEMA.split(", "))])
+    return pa.Table.from_pylist([dict(zip(schema.names, offer)) for offer in out], schema)
 
 
 def _settled_groups(lines: DataFrame, sales: DataFrame, held: DataFrame) -> DataFrame:
@@ -97,11 +119,10 @@ def _settled_groups(lines: DataFrame, sales: DataFrame, held: DataFrame) -> Data
     bars = held.groupBy("match_group", "sale_id").agg(F.collect_list(F.struct("installment_no", "by_auth_code", "days", "difference", "settlement_id")).alias("held"))
     own_sales = (sales.join(lines.select("match_group").distinct(), "match_group", "left_semi").join(bars, ["match_group", "sale_id"], "left")
                  .withColumn("held", F.coalesce(F.col("held").cast(_BAR), F.array().cast(_BAR))))
-    # No column may hold nulls: pandas would turn its ids into floats.
     none = F.lit(_NONE).cast("long")
     rows = (lines.select("match_group", "day", "amount", "settlement_id", "installment_no", none.alias("sale_id"), F.array().cast(_BAR).alias("held"))
             .unionByName(own_sales.withColumn("settlement_id", none).withColumn("installment_no", F.lit(0))))
-    return reliable_checkpoint(rows.groupBy("match_group").applyInPandas(_settle, _OFFER_SCHEMA))
+    return reliable_checkpoint(rows.groupBy("match_group").applyInArrow(_settle, _OFFER_SCHEMA))
 
 
 def assign_payouts(payouts: DataFrame, sales: DataFrame) -> DataFrame:
@@ -128,7 +149,11 @@ def assign_payouts(payouts: DataFrame, sales: DataFrame) -> DataFrame:
     only = sales.select("match_group", "sale_id", F.col("day").alias("s_day"), F.col("amount").alias("s_amount"))
     offers = reliable_checkpoint(lines.where("candidates = 1").join(only, "match_group").groupBy("match_group", "installment_no")
                                  .agg(F.min(rank).alias("offer")).select("match_group", "installment_no", "offer.*"))
-    contested = lines.where("candidates > 1")
+    # Only sales of groups with several can be refused an offer that leads to another; all others are decided at once.
+    contested = reliable_checkpoint(lines.where("candidates > 1"))
+    sales = reliable_checkpoint(sales.join(contested.select("match_group").distinct(), "match_group", "left_semi"))
+    decided = offers.join(sales.select("sale_id").distinct(), "sale_id", "left_anti").groupBy("sale_id", "installment_no").agg(F.min(F.struct(*_OFFER)).alias("best"))
+    offers = reliable_checkpoint(offers.join(sales.select("sale_id").distinct(), "sale_id", "left_semi").select(*offers.columns))
     held = payouts.sparkSession.createDataFrame([], _OFFER_SCHEMA)
     turn = _settled_groups(contested, sales, held)
     while True:
@@ -143,5 +168,5 @@ def assign_payouts(payouts: DataFrame, sales: DataFrame) -> DataFrame:
         held = reliable_checkpoint(bars.agg(F.min(F.struct(*_OFFER)).alias("best")).select("match_group", "installment_no", "best.*"))
         offers = judged.drop("taken", "best").join(again, "match_group", "left_anti")
         turn = _settled_groups(contested.join(again, "match_group", "left_semi"), sales, held)
-    pays = judged.where("taken").select("settlement_id", "sale_id")
+    pays = judged.where("taken").select("settlement_id", "sale_id").unionByName(decided.select("best.settlement_id", "sale_id"))
     return lines.join(pays, "settlement_id", "left").select("settlement_id", "kind", "installment_no", "amount_minor", "sale_id", "candidates")

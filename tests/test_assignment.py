@@ -1,13 +1,14 @@
 """One sale for every payout line, compared with taking all pairs in order of rank."""
 
 import datetime as dt
+import itertools
 import random
 import re
 
 import pytest
 
 from cardrecon import jobs
-from cardrecon.plans.assignment import assign_payouts
+from cardrecon.plans.assignment import _FAR, _NONE, _ranked, assign_payouts
 from cardrecon.tables import Tables
 from tests.conftest import data_dir
 
@@ -88,6 +89,17 @@ def test_many_alike_under_one_auth_code(spark):
     assert by_amount == {100: 1000, 101: 1000, 102: 0} and paid[0][3] == 0 and paid[2997][3] == 999 and paid[1][3] == 1000
 
 
+def test_sales_come_in_order_of_rank():
+    rnd = random.Random(1)
+    apart = lambda a, b: _FAR if _NONE in (a, b) else abs(a - b)
+    for _ in range(50):
+        rows = [(rnd.choice([_NONE, 1, 2, 4]), rnd.choice([_NONE, 10, 20, 25, 30]), sale) for sale in range(12)]
+        by_day = {day: {a: [r[2] for r in own if r[1] == a] for a in sorted({r[1] for r in own})}
+                  for day, own in ((d, [r for r in rows if r[0] == d]) for d in {r[0] for r in rows})}
+        for day, amount in itertools.product([_NONE, 2, 3], [_NONE, 5, 20, 22, 40]):
+            assert list(_ranked(by_day, day, amount)) == sorted((apart(d, day), apart(a, amount), sale) for d, a, sale in rows)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_whole_tables(spark, scale):
     t = Tables(spark, data_dir(scale))
