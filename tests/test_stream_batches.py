@@ -43,3 +43,14 @@ def test_follow_up_of_many_files(spark, tmp_path):
     got = {r.sale_id: (r.status, r.customer_name) for r in jobs.reconcile_stream(spark, str(tmp_path)).collect()}
     assert got == {i: ("ENCONTRADO", "ANA") if i == 3 else ("NO EXISTE", "No encontrado") for i in range(20)}
     assert micro_batches(spark, "reconcile-stream", before) == [1]
+
+
+def test_alerts_of_many_files(spark, tmp_path):
+    codes = "unique_no string, auth_code string"
+    write(spark, tmp_path, "sale_history", [(i, "CCN", DAY, 10, DAY, 7, f"31{i:04}", None) for i in range(20)], f"{SALE}, pay_date date, merchant_id long, {codes}", files=5)
+    write(spark, tmp_path, "payout_history", [(i, "LCN", DAY, 10, f"31{i:04}", None, dt.datetime(2025, 11, 5 + i % 2)) for i in range(10)],
+          f"settlement_id long, kind string, sale_date date, amount_minor long, {codes}, loaded_at timestamp", files=5)
+    before = glob.glob(f"{checkpoint_dir(spark)}/overdue-payouts-*/stream/commits")
+    got = {r.sale_id: r.resolved_date for r in jobs.overdue_payout_alerts(spark, str(tmp_path)).collect()}
+    assert got == {i: dt.date(2025, 11, 6) if i < 10 else None for i in range(20) if i >= 10 or i % 2}
+    assert micro_batches(spark, "overdue-payouts", before) == [1]
