@@ -6,6 +6,8 @@ from decimal import Decimal
 
 from cardrecon import jobs
 from cardrecon.session import checkpoint_dir
+from cardrecon.store import TableStore
+from cardrecon.streaming import tracking
 
 SALE = "sale_id long, kind string, sale_date date, amount_minor long"
 DAY = dt.date(2025, 11, 1)
@@ -54,3 +56,12 @@ def test_alerts_of_many_files(spark, tmp_path):
     got = {r.sale_id: r.resolved_date for r in jobs.overdue_payout_alerts(spark, str(tmp_path)).collect()}
     assert got == {i: dt.date(2025, 11, 6) if i < 10 else None for i in range(20) if i >= 10 or i % 2}
     assert micro_batches(spark, "overdue-payouts", before) == [1]
+
+
+def test_keys_of_large_batches_are_not_broadcast(spark, tmp_path):
+    """Earlier rows are looked up by a broadcast for a few new keys only; both ways find the same rows."""
+    store = TableStore.create(spark, str(tmp_path), {"seen": spark.range(5, 15)})
+    for new, broadcast in ((10, True), (20_000, False)):
+        known = tracking._known(store, "seen", spark.range(new), "id")
+        assert ("strategy=broadcast" in known._jdf.queryExecution().optimizedPlan().toString()) == broadcast
+        assert sorted(r.id for r in known.collect()) == list(range(5, min(new, 15)))
