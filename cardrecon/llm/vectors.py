duplicate_vectors: compare vectors with one matrix product

Symptom: grouping near-duplicate vectors spent most of its CPU time in Python, far more than the products need.
Evidence: a profile of one pair of tiles showed 0.34 of 0.47 s in about ten passes over all 16.7 million cosines, which scaled them and worked out each one's error bound.
Fix: two more columns carry the error bound, so one product gives the most each cosine can be; only rows that may have links get a second look. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 296 -> 217 s, shuffle 0.37 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 71 -> 68 MB; at 6 GB of input CPU 9397 -> 2473 s, shuffle 26.21 -> 15.54 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 105 -> 43 s, peak JVM execution memory of a task 369 -> 252 MB; with hot keys, at 0.6 GB of input CPU 272 -> 242 s, shuffle 0.26 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 71 -> 70 MB.

@@ -113,32 +113,36 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
 
 # --- near-duplicates ----------------------------------------------------------------------------------
 
-def _quantised(m: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Int8 codes of unit vectors (held as float32, in which their products are exact), each vector's step,
-    the length of what rounding left out, and the length of the rounded vector."""
-    step = np.abs(m).max(1) / 127
-    codes = np.rint(m / step[:, None]).astype(np.int8).astype(np.float32)
-    back = codes * step[:, None]
-    return codes, step, np.linalg.norm(m - back, axis=1), np.linalg.norm(back, axis=1)
+def _quantised(m: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit vectors rounded to int8 codes times their step, the length of what rounding left out, and the length of the
+    rounded vector."""
+    step = np.abs(m).max(1)[:, None] / 127
+    back = (np.rint(m / step).astype(np.int8) * step).astype(np.float32)
+    return back, np.linalg.norm(m - back, axis=1), np.linalg.norm(back, axis=1)
 
 
 def _links(x: np.ndarray, y: np.ndarray, least: float, rows: int = 512):
-    """Yields (first row, boolean matrix) of the pairs of x and y with cosine >= least.
+    """Yields (row numbers, boolean matrix) of the pairs of x and y with cosine >= least; rows without any may be left out.
 
-    The codes' product misses the cosine by no more than err_x * |y| + err_y; pairs that this bound
-    leaves open are computed again in double precision.
+    The rounded vectors' product misses the cosine by no more than err_x * |y| + err_y.  Two more columns hold this bound,
+    so that one matrix product gives the most that each cosine can be, and with their signs turned the least.  The least
+    is only worked out for rows that need it; pairs that both leave open are computed again in double precision.
     """
-    cx, sx, ex, _ = _quantised(x)
-    cy, sy, ey, ny = _quantised(y)
+    bx, ex, _ = _quantised(x)
+    by, ey, ny = _quantised(y)
+    ey += (x.shape[1] + 8) * 2.0 ** -23  # float32 sums round too
+    bound = np.column_stack([ex, np.ones(len(x))]).astype(np.float32)
+    most, sure = np.hstack([bx, bound]), np.hstack([bx, -bound])
+    columns = np.column_stack([by, ny, ey]).astype(np.float32).T
     for a in range(0, len(x), rows):
-        near = (cx[a:a + rows] @ cy.T) * sx[a:a + rows, None] * sy
-        slack = ex[a:a + rows, None] * ny + ey + 1e-6
-        linked = near - slack >= least
-        i, j = np.nonzero(~linked & (near + slack >= least))
+        near = most[a:a + rows] @ columns >= least
+        some = np.flatnonzero(near.any(1))
+        linked = sure[a + some] @ columns >= least
+        i, j = np.nonzero(near[some] & ~linked)
         for k in range(0, len(i), 1 << 16):
             p, q = i[k:k + (1 << 16)], j[k:k + (1 << 16)]
-            linked[p, q] = np.einsum("ij,ij->i", x[a + p], y[q]) >= least
-        yield a, linked
+            linked[p, q] = np.einsum("ij,ij->i", x[a + some[p]], y[q]) >= least
+        yield a + some, linked
 
 
 def _tile_pair(least: float):
@@ -157,13 +161,14 @@ def _tile_pair(least: float):
             m = _matrix(p, "embedding").astype(np.float64)
             m = m / np.abs(m).max(1)[:, None]
             unit.append(m / np.linalg.norm(m, axis=1)[:, None])
-        linked = np.concatenate([m for _, m in _links(unit[0], unit[1], least)])
+        rows, linked = map(np.concatenate, zip(*_links(unit[0], unit[1], least)))
         if same:
-            np.fill_diagonal(linked, False)
-        n = [linked.sum(1), linked.sum(0)]
+            linked[np.arange(len(rows)), rows] = False
+        n = [np.zeros(len(ids[0]), np.int64), linked.sum(0)]
+        n[0][rows] = linked.sum(1)
         low = [np.where(n[0] > 0, ids[0], _FAR), np.where(n[1] > 0, ids[1], _FAR)]
         active = [np.flatnonzero(n[0]), np.flatnonzero(n[1])]
-        sub = linked[np.ix_(active[0], active[1])]
+        sub = linked[np.ix_(n[0][rows] > 0, active[1])]
         x, y = low[0][active[0]], low[1][active[1]]
         while len(x):
             y2 = np.minimum(y, _least_linked(sub.T, x))

@@ -39,6 +39,22 @@ def test_near_duplicates(spark, monkeypatch, tile):
     assert got == {i: (len(links.get(i, ())), group[i], group[i] == i) for i, _ in data}
 
 
+def test_links_are_exact_and_skip_rows_without_any():
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((3000, 24))
+    x[:400] = x[0] + rng.normal(0, 0.22, (400, 24)) * np.abs(x[0]).mean()  # around the least cosine
+    x[-1] = [1000.0] + [1.0] * 23
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y = x[:600]
+    found = list(vectors._links(x, y, 0.95))
+    want = np.einsum("id,jd->ij", x, y) >= 0.95
+    got = np.zeros_like(want)
+    for rows, linked in found:
+        got[rows] = linked
+    assert (got == want).all() and 0 < want[:400, :400].mean() < 1
+    assert sum(len(rows) for rows, _ in found) < 1000
+
+
 @pytest.mark.parametrize("tile", [4096, 9])
 def test_search(spark, monkeypatch, tile):
     monkeypatch.setattr(vectors, "TILE", tile)
