cash_forecast: shuffle only the columns and rows it needs

Symptom: the forecast shuffled six times as many MB as it read.
Evidence: whole payout lines were shuffled twice (93 and 45 MB) to drop repeated rows, and whole sales were shuffled under both match keys and then once more beside their matches (95 MB).
Fix: reported installments are a set per key, so repeated lines need no dropping there; elsewhere only the needed columns travel, with the row's id and a digest that tells rows apart which differ in other columns. Sales keep their row through the join, so they aren't added again after it. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 782 -> 549 s, shuffle 2.64 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.57 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 2730 -> 1702 s, shuffle 16.00 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.43 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 745 -> 597 s, shuffle 2.63 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.57 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -9,3 +9,12 @@ from pyspark.sql import functions as F
 def col(c) -> Column:
     """Accept a column name or a Column."""
     return F.col(c) if isinstance(c, str) else c
+
+
+def digest(columns) -> Column:
+    """A number that tells rows apart by these columns; a NULL differs from every value.
+
+    With a row's id beside it, it stands for the whole row: two rows of one id that differ have the same digest in one
+    of 2^64 cases.
+    """
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns])

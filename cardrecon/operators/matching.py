@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from cardrecon.config import CREDIT_PAYOUT, CREDIT_SALE, DEBIT_PAYOUT, DEBIT_SALE
 from cardrecon.functions.codes import is_valid_unique, strip_zeros, trimmed
+from cardrecon.functions.columns import digest
 
 MODES = {
     # mode: (guard on U, guard on A)
@@ -126,19 +127,23 @@ def match_payouts(payouts: DataFrame, sales: DataFrame, mode: str = "fallback_gu
     return left_join_skipping_nulls(left, right, MATCH_KEYS).drop(*MATCH_KEYS)
 
 
-def sales_with_key_facts(sales: DataFrame, facts_by_key: DataFrame, facts, mode: str) -> DataFrame:
+def sales_with_key_facts(sales: DataFrame, facts_by_key: DataFrame, facts, mode: str, columns) -> DataFrame:
     """Each different sale row once, with the facts known under its unique number and under its auth code.
 
-    ``facts_by_key`` has one row per match key; fact ``x`` comes back as ``unique_x`` and ``auth_x``, NULL where
-    there is none.  A payout line has one key only, so no line counts under both.
+    ``columns`` are the sale columns to return, with sale_id among them.  Only they are shuffled; a digest of the row
+    still tells sales apart that differ in others.  ``facts_by_key`` has one row per match key; fact ``x`` comes back as
+    ``unique_x`` and ``auth_x``, NULL where there is none.  A payout line has one key only, so no line counts under both.
     """
-    columns = sales.columns
-    met = (sale_match_keys(sales, mode, columns).join(facts_by_key, MATCH_KEYS)
-           .select(*[F.col(f"s_{c}").alias(c) for c in columns], "_m_tag", *facts))
-    rows = sales.withColumn("_m_tag", F.lit(None).cast("string")).unionByName(met, allowMissingColumns=True)
+    sales, columns = sales.withColumn("_row", digest(sales.columns)), [*columns, "_row"]
+    # A sale's row under its unique number stays without facts too, so only sales that may have no such row are added.
+    met = (sale_match_keys(sales, mode, columns).join(facts_by_key.withColumn("_met", F.lit(True)), MATCH_KEYS, "left")
+           .where((F.col("_m_tag") == "U") | F.col("_met")).select(*[F.col(f"s_{c}").alias(c) for c in columns], "_m_tag", *facts))
+    unique = F.when(F.col("kind").isin(CREDIT_SALE, DEBIT_SALE), strip_zeros("unique_no"))
+    others = sales.where(unique.isNull() | F.col("sale_date").isNull() | F.col("amount_minor").isNull()).select(*columns)
+    rows = met.unionByName(others, allowMissingColumns=True)
     # Repeated sale rows bring the same facts, so the greatest is the only one.
     return rows.groupBy(*columns).agg(*[F.max(F.when(F.col("_m_tag") == tag, F.col(x))).alias(f"{name}_{x}")
-                                        for tag, name in (("U", "unique"), ("A", "auth")) for x in facts])
+                                        for tag, name in (("U", "unique"), ("A", "auth")) for x in facts]).drop("_row")
 
 
 def match_doc_types(payouts: DataFrame, sales: DataFrame, mode: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrecon.config import CREDIT_PAYOUT, CREDIT_SALE, DEBIT_PAYOUT, DEBIT_SALE
+from cardrecon.functions.columns import digest
 from cardrecon.functions.money import truncated_share
 from cardrecon.operators.matching import MATCH_KEYS, payout_match_keys, sale_match_keys, sales_with_key_facts
 
@@ -33,8 +34,8 @@ def sale_payout_balance(sales: DataFrame, payouts: DataFrame, as_of) -> DataFram
              .withColumn("shared_lines", F.when(F.col("_shared"), F.col("lines")).otherwise(F.lit(0))).drop("_shared"))
     facts = ["lines", "shared_lines", "paid_minor", "pending_minor"]
     both = [(F.coalesce(f"unique_{c}", F.lit(0)) + F.coalesce(f"auth_{c}", F.lit(0))).alias(c) for c in facts]
-    return (sales_with_key_facts(sales, lines, facts, MODE)
-            .select("sale_id", "kind", "merchant_id", "sale_date", "amount_minor", *both)
+    columns = ["sale_id", "kind", "merchant_id", "sale_date", "amount_minor"]
+    return (sales_with_key_facts(sales, lines, facts, MODE, columns).select(*columns, *both)
             .withColumn("difference_minor", F.col("amount_minor") - F.col("paid_minor") - F.col("pending_minor")))
 
 
@@ -44,17 +45,18 @@ def cash_forecast(sales: DataFrame, payouts: DataFrame, as_of) -> DataFrame:
     A sale's installments fall due monthly from its pay date.  Money whose month is unknown, or was due by
     ``as_of`` and never reported, stands in a row without a month.
     """
-    lines = payouts.distinct()
-    announced = (lines.filter(F.col("pay_date").isNull() | (F.col("pay_date") > F.lit(as_of)))
-                 .groupBy(F.trunc("pay_date", "month").alias("month"), "kind")
+    announced = (payouts.filter(F.col("pay_date").isNull() | (F.col("pay_date") > F.lit(as_of)))
+                 .select("settlement_id", digest(payouts.columns).alias("_row"), F.trunc("pay_date", "month").alias("month"), "kind", "amount_minor")
+                 .distinct().groupBy("month", "kind")
                  .agg(_total(F.col("amount_minor")).alias("announced_minor"), F.lit(0).cast("long").alias("unreported_minor")))
 
     number = F.coalesce("installment_no", F.lit(1))
-    reported = (payout_match_keys(lines, MODE).dropna(subset=MATCH_KEYS).filter(number.between(1, MOST_INSTALLMENTS))
+    reported = (payout_match_keys(payouts, MODE).dropna(subset=MATCH_KEYS).filter(number.between(1, MOST_INSTALLMENTS))
                 .groupBy(*MATCH_KEYS).agg(F.collect_set(number).alias("numbers")))
     several = (F.col("kind") == CREDIT_SALE) & F.col("installments").between(1, MOST_INSTALLMENTS)
     none = F.array().cast("array<int>")
-    expected = (sales_with_key_facts(sales.filter(F.col("kind").isin(CREDIT_SALE, DEBIT_SALE)), reported, ["numbers"], MODE)
+    expected = (sales_with_key_facts(sales.filter(F.col("kind").isin(CREDIT_SALE, DEBIT_SALE)), reported, ["numbers"], MODE,
+                                     ["sale_id", "kind", "pay_date", "amount_minor", "installments"])
                 .withColumn("n", F.when(several, F.col("installments")).otherwise(F.lit(1)))
                 .withColumn("seen", F.concat(F.coalesce("unique_numbers", none), F.coalesce("auth_numbers", none)))
                 .withColumn("number", F.explode(F.array_except(F.sequence(F.lit(1), F.col("n")), F.col("seen"))))
