sale_payout_balance: drop repeated payout lines without shuffling whole rows

Symptom: the balance shuffled more than five times as many MB as it read.
Evidence: 93 of 221 MB were whole payout lines, shuffled to drop repeated ones; most of the rest were whole sales on their way to their lines and back.
Fix: payout lines travel as id, match key, amount, whether they are paid, and a digest of the row that keeps lines apart which differ elsewhere. Sales already travel with the needed columns only, since the change to cash_forecast. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 669 -> 636 s, shuffle 2.38 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 478 -> 537 MB; at 6 GB of input CPU 2511 -> 2071 s, shuffle 14.50 -> 8.14 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 675 -> 578 s, shuffle 2.37 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 478 -> 537 MB.

@@ -25,9 +25,10 @@ def sale_payout_balance(sales: DataFrame, payouts: DataFrame, as_of) -> DataFram
     shared when its key belongs to sales with different ids; it then counts in full for each of them.
     """
     paid = F.coalesce(F.col("pay_date") <= F.lit(as_of), F.lit(False))
-    lines = (payout_match_keys(payouts.distinct(), MODE).dropna(subset=MATCH_KEYS).groupBy(*MATCH_KEYS)
-             .agg(F.count(F.lit(1)).alias("lines"), _total(F.when(paid, F.col("amount_minor"))).alias("paid_minor"),
-                  _total(F.when(~paid, F.col("amount_minor"))).alias("pending_minor")))
+    lines = (payout_match_keys(payouts.withColumn("_row", digest(payouts.columns)), MODE).dropna(subset=MATCH_KEYS)
+             .select("settlement_id", "_row", *MATCH_KEYS, "amount_minor", paid.alias("paid")).distinct().groupBy(*MATCH_KEYS)
+             .agg(F.count(F.lit(1)).alias("lines"), _total(F.when(F.col("paid"), F.col("amount_minor"))).alias("paid_minor"),
+                  _total(F.when(~F.col("paid"), F.col("amount_minor"))).alias("pending_minor")))
     owners = (sale_match_keys(sales, MODE, ("sale_id",)).groupBy(*MATCH_KEYS)
               .agg((F.min("s_sale_id") < F.max("s_sale_id")).alias("_shared")))
     lines = (lines.join(owners, MATCH_KEYS)

@@ -48,7 +48,7 @@ def test_forecast_counts_rows_repeated_whole_once(tables):
                    (dt.date(2025, 12, 1), "LCN"): (0, 4 * 200), (dt.date(2026, 1, 1), "LCN"): (0, 6 * 200)}
 
 
-@pytest.mark.parametrize("report", [cash_forecast])
+@pytest.mark.parametrize("report", [sale_payout_balance, cash_forecast])
 def test_unused_columns_are_not_shuffled(tables, report):
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
