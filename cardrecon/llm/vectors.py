duplicate_vectors: copy vectors to fewer tiles

Symptom: most of the JVM's time in grouping near-duplicate vectors went into copying, shuffling and handing over the same vectors.
Evidence: every vector is shuffled once per tile: 666,666 rows and 124 MB for 51,282 vectors.
Fix: tiles of a large table hold twice as many vectors. A pair of tiles needs no more memory than before, as double-precision copies are made for few rows at a time and links are kept only for rows that may have some. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 296 -> 217 s, shuffle 0.37 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 71 -> 68 MB; at 6 GB of input CPU 9397 -> 2473 s, shuffle 26.21 -> 15.54 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 105 -> 43 s, peak JVM execution memory of a task 369 -> 252 MB; with hot keys, at 0.6 GB of input CPU 272 -> 242 s, shuffle 0.26 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 71 -> 70 MB.

@@ -113,36 +113,56 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
 
 # --- near-duplicates ----------------------------------------------------------------------------------
 
-def _quantised(m: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit vectors rounded to int8 codes times their step, the length of what rounding left out, and the length of the
-    rounded vector."""
-    step = np.abs(m).max(1)[:, None] / 127
-    back = (np.rint(m / step).astype(np.int8) * step).astype(np.float32)
-    return back, np.linalg.norm(m - back, axis=1), np.linalg.norm(back, axis=1)
+def _unit(m: np.ndarray) -> np.ndarray:
+    """The rows of m at length 1, in double precision."""
+    m = m.astype(np.float64)
+    m /= np.abs(m).max(1)[:, None]
+    m /= np.linalg.norm(m, axis=1)[:, None]
+    return m
 
 
-def _links(x: np.ndarray, y: np.ndarray, least: float, rows: int = 512):
+def _rounded(m: np.ndarray, left: bool, rows: int = 512) -> np.ndarray:
+    """The rows of m at length 1, rounded to int8 codes times their step, with two columns that bound the error.
+
+    A left and a right row's product misses the cosine by no more than err_left * |right| + err_right, where err is the
+    length of what rounding left out.  The two columns add just that, so the whole product is the most the cosine can be.
+    """
+    out = np.ones((len(m), m.shape[1] + 2), np.float32)
+    for a in range(0, len(m), rows):
+        unit, part = _unit(m[a:a + rows]), out[a:a + rows]
+        step = np.abs(unit).max(1)[:, None] / 127
+        part[:, :-2] = np.rint(unit / step).astype(np.int8) * step
+        err = np.linalg.norm(unit - part[:, :-2], axis=1)
+        if left:
+            part[:, -2] = err
+        else:
+            part[:, -2] = np.linalg.norm(part[:, :-2], axis=1)
+            part[:, -1] = err + m.shape[1] * 2.0 ** -23 + 1e-6  # float32 sums round too
+    return out
+
+
+def _links(x: np.ndarray, y: np.ndarray, least: float, rows: int = 128):
     """Yields (row numbers, boolean matrix) of the pairs of x and y with cosine >= least; rows without any may be left out.
 
-    The rounded vectors' product misses the cosine by no more than err_x * |y| + err_y.  Two more columns hold this bound,
-    so that one matrix product gives the most that each cosine can be, and with their signs turned the least.  The least
-    is only worked out for rows that need it; pairs that both leave open are computed again in double precision.
+    One matrix product gives the most that each cosine can be.  The least it can be is only worked out for rows that may
+    have links, and pairs that both leave open are computed in double precision.
     """
-    bx, ex, _ = _quantised(x)
-    by, ey, ny = _quantised(y)
-    ey += (x.shape[1] + 8) * 2.0 ** -23  # float32 sums round too
-    bound = np.column_stack([ex, np.ones(len(x))]).astype(np.float32)
-    most, sure = np.hstack([bx, bound]), np.hstack([bx, -bound])
-    columns = np.column_stack([by, ny, ey]).astype(np.float32).T
+    left, right = _rounded(x, True), _rounded(y, False).T
     for a in range(0, len(x), rows):
-        near = most[a:a + rows] @ columns >= least
+        near = left[a:a + rows] @ right >= least
         some = np.flatnonzero(near.any(1))
-        linked = sure[a + some] @ columns >= least
-        i, j = np.nonzero(near[some] & ~linked)
-        for k in range(0, len(i), 1 << 16):
-            p, q = i[k:k + (1 << 16)], j[k:k + (1 << 16)]
-            linked[p, q] = np.einsum("ij,ij->i", x[a + some[p]], y[q]) >= least
-        yield a + some, linked
+        sure = left[a + some]
+        sure[:, -2:] *= -1
+        linked = sure @ right >= least
+        some, still = a + some, near[some] & ~linked
+        columns = np.flatnonzero(still.any(0))
+        i, j = np.nonzero(still[:, columns])
+        if len(i):
+            own, other, most = _unit(x[some]), _unit(y[columns]), max(1, (1 << 21) // x.shape[1])
+            for k in range(0, len(i), most):
+                p, q = i[k:k + most], j[k:k + most]
+                linked[p, columns[q]] = np.einsum("ij,ij->i", own[p], other[q]) >= least
+        yield some, linked
 
 
 def _tile_pair(least: float):
@@ -156,23 +176,18 @@ def _tile_pair(least: float):
         ids = [p.column("vec_id").to_numpy() for p in parts]
         if not len(ids[0]) or not len(ids[1]):
             return pa.table({"vec_id": np.zeros(0, np.int64), "towards": np.zeros(0, np.int64), "n": np.zeros(0, np.int64)})
-        unit = []
-        for p in parts:
-            m = _matrix(p, "embedding").astype(np.float64)
-            m = m / np.abs(m).max(1)[:, None]
-            unit.append(m / np.linalg.norm(m, axis=1)[:, None])
-        rows, linked = map(np.concatenate, zip(*_links(unit[0], unit[1], least)))
-        if same:
-            linked[np.arange(len(rows)), rows] = False
-        n = [np.zeros(len(ids[0]), np.int64), linked.sum(0)]
-        n[0][rows] = linked.sum(1)
-        low = [np.where(n[0] > 0, ids[0], _FAR), np.where(n[1] > 0, ids[1], _FAR)]
+        n, found = [np.zeros(len(i), np.int64) for i in ids], [*_links(*[_matrix(p, "embedding") for p in parts], least)]
+        for rows, linked in found:
+            if same:
+                linked[np.arange(len(rows)), rows] = False
+            n[0][rows] = linked.sum(1)
+            n[1] += linked.sum(0)
         active = [np.flatnonzero(n[0]), np.flatnonzero(n[1])]
-        sub = linked[np.ix_(n[0][rows] > 0, active[1])]
-        x, y = low[0][active[0]], low[1][active[1]]
+        for k, (rows, linked) in enumerate(found):
+            found[k] = linked[np.ix_(n[0][rows] > 0, active[1])]
+        x, y = ids[0][active[0]], ids[1][active[1]]
         while len(x):
-            y2 = np.minimum(y, _least_linked(sub.T, x))
-            x2 = np.minimum(x, _least_linked(sub, y2))
+            x2, y2 = _lowered(x, y, found)
             if same:
                 x2 = y2 = np.minimum(x2, y2)
             if (x2 == x).all() and (y2 == y).all():
@@ -181,12 +196,19 @@ def _tile_pair(least: float):
         sides = (0,) if same else (0, 1)
         return pa.table({"vec_id": np.concatenate([ids[s][active[s]] for s in sides]),
                          "towards": np.concatenate([(x, y)[s] for s in sides]),
-                         "n": np.concatenate([n[s][active[s]] for s in sides]).astype(np.int64)})
+                         "n": np.concatenate([n[s][active[s]] for s in sides])})
     return run
 
 
-def _least_linked(linked: np.ndarray, values: np.ndarray, rows: int = 512) -> np.ndarray:
-    return np.concatenate([np.where(linked[a:a + rows], values, _FAR).min(1) for a in range(0, len(linked), rows)])
+def _lowered(x: np.ndarray, y: np.ndarray, blocks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers x of rows and y of columns, each lowered to the least that it is linked to; blocks hold the rows' links in order."""
+    x, a = x.copy(), 0
+    for linked in filter(len, blocks):
+        own = x[a:a + len(linked)]
+        own[:] = np.minimum(own, np.where(linked, y, _FAR).min(1))
+        y = np.minimum(y, np.where(linked, own[:, None], _FAR).min(0))
+        a += len(linked)
+    return x, y
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
@@ -203,10 +225,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     ready = ids.where(finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
     n = ready.count()
-    tiles = max(1, -(-n // TILE))
+    # Vectors are shuffled once per tile, so tiles are large; small tables have smaller ones, to share the work among more tasks.
+    tiles = max(1, -(-n // (2 * TILE)), min(8, -(-n // TILE)))
     pairs = F.transform(F.sequence(F.lit(0), F.lit(tiles - 1)), lambda u: F.struct(
         F.least(u, F.col("tile")).alias("i"), F.greatest(u, F.col("tile")).alias("j"), (F.col("tile") > u).cast("int").alias("side")))
-    cells = ready.withColumn("tile", _tile(n).cast("int")).select("vec_id", "embedding", F.size("embedding").alias("dim"), F.explode(pairs).alias("at"))
+    cells = (ready.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int"))
+             .select("vec_id", "embedding", F.size("embedding").alias("dim"), F.explode(pairs).alias("at")))
     found = reliable_checkpoint(cells.select("vec_id", "embedding", "dim", "at.*").groupBy("dim", "i", "j")
                                 .applyInArrow(_tile_pair(least), "vec_id long, towards long, n long"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("towards").alias("b")))

@@ -55,6 +55,16 @@ def test_links_are_exact_and_skip_rows_without_any():
     assert sum(len(rows) for rows, _ in found) < 1000
 
 
+def test_few_copies_of_vectors_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE", 9)
+    seen = []
+    monkeypatch.setattr(vectors, "reliable_checkpoint", lambda df: seen.append(df) or df.localCheckpoint())
+    df = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(360)], "vec_id long, embedding array<double>")
+    vectors.near_duplicate_vectors(df)
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "pmod(xxhash64(vec_id" in plan and ", 20) as int) AS tile" in plan  # one copy per tile; not 40
+
+
 @pytest.mark.parametrize("tile", [4096, 9])
 def test_search(spark, monkeypatch, tile):
     monkeypatch.setattr(vectors, "TILE", tile)
